@@ -2,8 +2,11 @@
 
 ``from_json`` with a fixed struct schema decodes JSON escapes and reads
 prices as exact decimals.  A text is a valid payload only when it is one
-JSON object; ``json_object_keys`` returns NULL for anything else (broken
-text, arrays, scalars), which separates invalid payloads from ``{}``.
+JSON object and nothing else.  Spark's JSON functions stop reading after
+the first value, so validity combines three built-in checks: the strict
+variant parser accepts the text, ``json_object_keys`` says it is an object,
+and the text wrapped in brackets is an array of exactly one element (which
+rejects trailing content such as ``{}}``).
 """
 
 from __future__ import annotations
@@ -24,7 +27,12 @@ def _col(c: Column | str) -> Column:
 def is_json_object(text: Column | str = "metadata") -> Column:
     """True when the text is one JSON object, False when not, NULL for NULL."""
     t = _col(text)
-    return F.when(t.isNotNull(), F.json_object_keys(t).isNotNull())
+    strict = (
+        F.try_parse_json(t).isNotNull()
+        & F.json_object_keys(t).isNotNull()
+        & F.coalesce(F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1, F.lit(False))
+    )
+    return F.when(t.isNotNull(), F.coalesce(strict, F.lit(False)))
 
 
 def metadata_state(text: Column | str = "metadata") -> Column:
