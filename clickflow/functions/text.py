@@ -88,7 +88,7 @@ def parse_percent(c: Column | str) -> Column:
     divided by 100; text that is already a bare number is divided too.
     """
     stripped = F.regexp_replace(F.trim(_col(c)), r"%$", "")
-    return F.try_cast(F.trim(stripped), "double") / F.lit(100.0)
+    return F.trim(stripped).try_cast("double") / F.lit(100.0)
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
