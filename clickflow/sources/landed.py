@@ -42,7 +42,7 @@ PARSED_COLUMNS = [
 
 
 def read_landed_files(spark: SparkSession, folder: str, landed_at: Column | None = None) -> DataFrame:
-    """Landed CSV files as numbered lines.
+    """Landed CSV files as numbered lines carrying their header.
 
     Each file is read whole (a landed batch is a bounded file) and split
     into lines, so line numbers are exact.  ``landed_at`` defaults to the
@@ -50,33 +50,57 @@ def read_landed_files(spark: SparkSession, folder: str, landed_at: Column | None
     """
     files = spark.read.format("text").option("wholetext", "true").load(folder).select(
         F.col("_metadata.file_path").alias("file_name"),
-        (landed_at if landed_at is not None else F.col("_metadata.file_modification_time"))
-        .cast(TimestampNTZType())
-        .alias("landed_at"),
-        F.split(F.regexp_replace("value", r"\n$", ""), "\n").alias("_lines"),
+        (landed_at if landed_at is not None else F.col("_metadata.file_modification_time")).alias("landed_at"),
+        "value",
     )
-    return files.select(
-        "file_name", F.posexplode("_lines").alias("_pos", "line"), "landed_at"
-    ).select("file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line", "landed_at")
+    return file_lines(files)
 
 
 def _split(line: Column) -> Column:
     return F.from_csv(line, _CSV_SCHEMA, _CSV_OPTIONS)
 
 
+def _strip_cr(c: Column) -> Column:
+    return F.regexp_replace(c, "\r$", "")
+
+
+def file_lines(files: DataFrame) -> DataFrame:
+    """Whole files ``(file_name, landed_at, value)`` as numbered lines with their header.
+
+    The result carries ``_header``, the text of the file's first line, so
+    lines can be parsed without joining back to the header.
+    """
+    split = files.select(
+        "file_name",
+        F.col("landed_at").cast(TimestampNTZType()).alias("landed_at"),
+        F.split(F.regexp_replace("value", "\n$", ""), "\n").alias("_lines"),
+    )
+    return split.select(
+        "file_name", "landed_at", F.col("_lines")[0].alias("_header"), F.posexplode("_lines").alias("_pos", "line")
+    ).select("file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line", "landed_at", "_header")
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Every data line with its fields bound by header name and a ``problem``.
 
     ``problem`` is NULL for a good line; otherwise one of ``fields``
     (not exactly nine fields, an open quote included), ``timestamp``,
     ``user_id`` or ``metadata``.  Blank lines and header lines give no row.
+    The header of each file is its line 1, joined in by file name.
     """
-    clean = lines.select(*[c for c in LINE_COLUMNS], F.regexp_replace("line", "\r$", "").alias("_text"))
-    headers = clean.where(F.col("line_no") == 1).select(
-        "file_name", _split(F.col("_text")).alias("_h")
+    headers = lines.where(F.col("line_no") == 1).select("file_name", F.col("line").alias("_header"))
+    return parse_with_header(lines.where(F.col("line_no") > 1).join(headers, "file_name", "left"))
+
+
+def parse_with_header(lines: DataFrame) -> DataFrame:
+    """As ``parse_lines``, for lines that already carry their file's ``_header`` text."""
+    clean = lines.where(F.col("line_no") > 1).select(
+        *LINE_COLUMNS,
+        _strip_cr(F.col("line")).alias("_text"),
+        F.when(F.col("_header").isNotNull(), _split(_strip_cr(F.col("_header")))).alias("_h"),
     )
-    data = clean.where((F.col("line_no") > 1) & (F.trim(F.col("_text")) != ""))
-    joined = data.join(headers, "file_name", "left").withColumn("_r", _split(F.col("_text")))
+    data = clean.where(F.trim(F.col("_text")) != "")
+    joined = data.withColumn("_r", _split(F.col("_text")))
 
     def field(name: str) -> Column:
         expr = None
