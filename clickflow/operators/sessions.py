@@ -151,11 +151,16 @@ def gap_sessions(
     )
 
 
-def _ordered_page_rows(events: DataFrame) -> DataFrame:
-    """Per non-NULL session, one row per event_id: its first-arriving copy."""
+ALL_REMAINING = ["user_id", "event_time", "page", "action", "device", "traffic_source", "metadata"]
+
+
+def _ordered_page_rows(events: DataFrame, tie: list[str] = ALL_REMAINING) -> DataFrame:
+    """Per non-NULL session, one row per event_id: its first-arriving copy.
+
+    Copies arriving together are told apart by ``tie`` (NULL after values).
+    """
     rows = events.where(F.col("session_id").isNotNull())
-    rest = ["user_id", "event_time", "page", "action", "device", "traffic_source", "metadata"]
-    order = F.struct(F.col("ingested_at"), *[x for c in rest for x in (F.col(c).isNull(), F.col(c))])
+    order = F.struct(F.col("ingested_at"), *[x for c in tie for x in (F.col(c).isNull(), F.col(c))])
     return (
         rows.groupBy("session_id", "event_id")
         .agg(F.min_by(F.struct("event_time", "page"), order).alias("_k"))
@@ -294,3 +299,41 @@ def ordered_funnel(events: DataFrame, spec: FunnelSpec) -> DataFrame:
         safe_rate("sessions", "all_sessions").alias("conversion_rate"),
         F.when(prev.isNotNull(), safe_rate(prev - F.col("sessions"), prev)).alias("drop_rate_from_previous"),
     )
+
+
+PATH_SEPARATOR = " > "
+
+
+def top_session_paths(events: DataFrame, k: int = 20, bucket_minutes: int = DEFAULT_BUCKET_MINUTES) -> DataFrame:
+    """The ``k`` most common collapsed page paths, with their converting sessions.
+
+    Consecutive equal pages are collapsed by comparing each event with its
+    predecessor (``consecutive_pairs``, split by time bucket), so only the
+    rows where the page changes are gathered per session to spell its path.
+    The top-k is an ordered limit (per-partition top-k, then a merge).
+    """
+    rows = _ordered_page_rows(events, tie=["page"])
+    paired = consecutive_pairs(rows, "session_id", ["event_time", "event_id"], ["page", "event_id"], bucket_minutes)
+    heads = paired.where(F.col("prev_event_id").isNull() | ~F.col("prev_page").eqNullSafe(F.col("page")))
+    paths = heads.groupBy("session_id").agg(
+        F.array_join(
+            F.transform(F.array_sort(F.collect_list(F.struct("event_time", "event_id", "page"))), lambda x: x["page"]),
+            PATH_SEPARATOR,
+        ).alias("path")
+    )
+    converted = (
+        events.where(F.col("session_id").isNotNull())
+        .groupBy("session_id")
+        .agg(F.bool_or(is_purchase()).alias("_c"))
+    )
+    per_path = (
+        paths.join(converted, "session_id")
+        .groupBy("path")
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("sessions"),
+            F.count_if("_c").cast("long").alias("converting_sessions"),
+        )
+    )
+    top = per_path.orderBy(F.desc("sessions"), F.asc("path")).limit(k)
+    w = Window.orderBy(F.desc("sessions"), F.asc("path"))
+    return top.select(F.row_number().over(w).cast("int").alias("rank"), "path", "sessions", "converting_sessions")

@@ -42,6 +42,10 @@ def page_absorption_probability_report(spark: SparkSession, root: str) -> DataFr
     return ss.page_absorption_probability(_events(spark, root))
 
 
+def top_session_paths_report(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    return ss.top_session_paths(_events(spark, root), k)
+
+
 def ordered_funnel_report(spark: SparkSession, root: str) -> DataFrame:
     return ss.ordered_funnel(_events(spark, root), _spec(spark, root))
 
@@ -226,3 +230,29 @@ SELECT w.cohort_week, w.week_offset, active_users::BIGINT AS active_users, cohor
   active_users / cohort_size AS retention
 FROM w JOIN z USING (cohort_week)
 """
+
+TOP_SESSION_PATHS_SQL = """
+WITH k AS (
+  SELECT session_id, event_id, event_time, page FROM (
+    SELECT *, row_number() OVER (PARTITION BY session_id, event_id ORDER BY ingested_at, page NULLS LAST) AS rn
+    FROM click_events WHERE session_id IS NOT NULL)
+  WHERE rn = 1),
+o AS (
+  SELECT *, lag(page) OVER (PARTITION BY session_id ORDER BY event_time, event_id) AS prev,
+    lag(event_id) OVER (PARTITION BY session_id ORDER BY event_time, event_id) AS prev_id
+  FROM k),
+p AS (
+  SELECT session_id, string_agg(page, ' > ' ORDER BY event_time, event_id) AS path
+  FROM o WHERE prev_id IS NULL OR prev IS DISTINCT FROM page GROUP BY 1),
+c AS (
+  SELECT session_id, bool_or(page = 'payment_page' AND action = 'purchase') AS conv
+  FROM click_events WHERE session_id IS NOT NULL GROUP BY 1),
+g AS (
+  SELECT path, count(*) AS sessions, count(*) FILTER (WHERE conv) AS converting_sessions
+  FROM p JOIN c USING (session_id) GROUP BY 1)
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY sessions DESC, path) AS INT) AS rank, path,
+    sessions::BIGINT AS sessions, converting_sessions::BIGINT AS converting_sessions
+  FROM g)
+WHERE rank <= 20
+"""
