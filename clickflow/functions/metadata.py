@@ -2,11 +2,11 @@
 
 ``from_json`` with a fixed struct schema decodes JSON escapes and reads
 prices as exact decimals.  A text is a valid payload only when it is one
-JSON object and nothing else.  Spark's JSON functions stop reading after
-the first value, so validity combines three built-in checks: the strict
-variant parser accepts the text, ``json_object_keys`` says it is an object,
-and the text wrapped in brackets is an array of exactly one element (which
-rejects trailing content such as ``{}}``).
+JSON object and nothing else.  Spark's JSON reader stops after the first
+value, so the text is checked wrapped in brackets: as a JSON array it must
+hold exactly one non-NULL object, which rejects trailing content such as
+``{}}`` as well as arrays, scalars and empty text.  Single quotes and NaN,
+which the reader would otherwise tolerate, are switched off.
 """
 
 from __future__ import annotations
@@ -18,6 +18,9 @@ from clickflow.model import METADATA_SCHEMA
 
 VALID = "valid"
 INVALID = "invalid"
+# Any object fits this schema; only the shape of the text is checked.
+_PROBE_SCHEMA = "array<struct<_probe:string>>"
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _col(c: Column | str) -> Column:
@@ -27,11 +30,8 @@ def _col(c: Column | str) -> Column:
 def is_json_object(text: Column | str = "metadata") -> Column:
     """True when the text is one JSON object, False when not, NULL for NULL."""
     t = _col(text)
-    strict = (
-        F.try_parse_json(t).isNotNull()
-        & F.json_object_keys(t).isNotNull()
-        & F.coalesce(F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1, F.lit(False))
-    )
+    wrapped = F.from_json(F.concat(F.lit("["), t, F.lit("]")), _PROBE_SCHEMA, _STRICT)
+    strict = (F.size(wrapped) == 1) & wrapped[0].isNotNull()
     return F.when(t.isNotNull(), F.coalesce(strict, F.lit(False)))
 
 
