@@ -3,6 +3,7 @@
 from clickflow.functions.metadata import (
     computed_total,
     decode_metadata,
+    encode_metadata,
     is_json_object,
     line_amount,
     metadata_state,
@@ -24,6 +25,7 @@ from clickflow.functions.text import (
 __all__ = [
     "computed_total",
     "decode_metadata",
+    "encode_metadata",
     "device_label",
     "dollars",
     "grouped_count",

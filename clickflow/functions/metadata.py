@@ -63,3 +63,9 @@ def computed_total(products: Column) -> Column:
         F.lit(0).cast("decimal(18,2)"),
         lambda acc, p: (acc + p["product_price"] * p["quantity"]).cast("decimal(18,2)"),
     )
+
+
+def encode_metadata(payload: Column | str) -> Column:
+    """A decoded payload back to JSON text; absent (NULL) fields are left out, so
+    a payload with no fields becomes ``{}``."""
+    return F.to_json(_col(payload))

@@ -163,19 +163,13 @@ def funnel_specs(steps: DataFrame) -> dict[str, FunnelSpec]:
     The table is configuration, so it is read to the driver, but only up to
     ``MAX_STAGES`` rows; a larger table is rejected rather than collected.
     """
-    rows = (
-        steps.select("funnel_name", "stage_index", "stage_label", "page", "action")
-        .distinct()
-        .limit(MAX_STAGES + 1)
-        .collect()
-    )
+    rows = steps.select("funnel_name", "stage_index", "stage_label", "page", "action").limit(MAX_STAGES + 1).collect()
     if len(rows) > MAX_STAGES:
         raise ValueError(f"funnel_steps holds more than {MAX_STAGES} stages")
+    rows = list(dict.fromkeys(tuple(r) for r in rows))
     by_name: dict[str, list[Stage]] = {}
-    for r in rows:
-        by_name.setdefault(r.funnel_name, []).append(
-            Stage(int(r.stage_index), r.stage_label, r.page, r.action)
-        )
+    for funnel_name, stage_index, stage_label, page, action in rows:
+        by_name.setdefault(funnel_name, []).append(Stage(int(stage_index), stage_label, page, action))
     specs = {}
     for name, stages in by_name.items():
         stages.sort(key=lambda s: s.index)

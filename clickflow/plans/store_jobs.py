@@ -77,6 +77,24 @@ def event_store_export_report(spark: SparkSession, root: str) -> DataFrame:
     return csv_store.read_events_csv(spark, out)
 
 
+def read_events_csv_report(spark: SparkSession, root: str) -> DataFrame:
+    """Write the event store as a headed CSV folder and read it back as typed events."""
+    out = os.path.join(storage.work_dir(spark, "csv-read"), "events")
+    csv_store.append_events_csv(tables.click_events(spark, root), out)
+    return csv_store.read_events(spark, out)
+
+
+def append_events_csv_report(spark: SparkSession, root: str) -> DataFrame:
+    """Append the event store to a new CSV folder in two arrival batches; read it all back."""
+    events = tables.click_events(spark, root)
+    out = os.path.join(storage.work_dir(spark, "csv-append"), "events")
+    first_arrival = events.agg(F.min("ingested_at")).scalar()
+    cut = F.timestamp_add("DAY", F.lit(15), first_arrival)
+    csv_store.append_events_csv(events.where(F.col("ingested_at") < cut), out)
+    csv_store.append_events_csv(events.where(~(F.col("ingested_at") < cut) | F.col("ingested_at").isNull()), out)
+    return csv_store.read_events(spark, out)
+
+
 # --- merge of landed events into the store ----------------------------------
 
 
@@ -291,3 +309,11 @@ SELECT events::BIGINT AS events, sessions::BIGINT AS sessions, ps::BIGINT AS pur
   (SELECT transition FROM top) AS top_transition
 FROM s WHERE events > 0
 """
+
+READ_EVENTS_CSV_SQL = """
+SELECT event_id, session_id, user_id, event_time, page, action, device, traffic_source, metadata,
+  CAST(NULL AS TIMESTAMP) AS ingested_at
+FROM click_events
+"""
+
+APPEND_EVENTS_CSV_SQL = READ_EVENTS_CSV_SQL

@@ -124,3 +124,29 @@ def test_export_round_trips_through_the_landed_parser(spark, folder):
     got = sorted(tuple(r) for r in back.select(*cols).collect())
     want = sorted(tuple(r) for r in events.select(*cols).collect())
     assert got == want
+
+
+def test_missing_source_reads_as_empty_only_when_asked(spark):
+    missing = os.path.join(tempfile.mkdtemp(prefix="clickflow-missing-"), "none")
+    assert csv_store.read_events(spark, missing, missing_ok=True).count() == 0
+    with pytest.raises(Exception):
+        csv_store.read_events(spark, missing).count()
+
+
+def test_bad_timestamp_text_is_an_error(spark):
+    folder = tempfile.mkdtemp(prefix="clickflow-junk-")
+    # A made-up event whose time is junk.
+    with open(os.path.join(folder, "part.csv"), "w") as f:
+        f.write(",".join(["event_id", "session_id", "user_id", "timestamp", "page", "action", "device",
+                          "traffic_source", "metadata"]) + "\n")
+        f.write("e1,s1,1,junk,homepage,page_view,mobile,direct,{}\n")
+    with pytest.raises(Exception):
+        csv_store.read_events(spark, folder).collect()
+
+
+def test_encode_metadata_leaves_out_absent_fields(spark):
+    from clickflow.functions import decode_metadata, encode_metadata
+
+    df = spark.createDataFrame([("{}",), ('{"product_id": 7, "junk": 1}',)], "metadata string")
+    out = [r[0] for r in df.select(encode_metadata(decode_metadata("metadata"))).collect()]
+    assert out == ["{}", '{"product_id":7}']
