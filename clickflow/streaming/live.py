@@ -419,3 +419,30 @@ def ingest_landed_stream(
         bad.writeStream.format("parquet").option("path", quarantine_path).outputMode("append"), checkpoint + "/bad", trigger
     )
     return q1, q2
+
+
+# --- scheduled batch reports ------------------------------------------------------
+
+
+def schedule_reports(
+    spark: SparkSession,
+    store: str,
+    spec: FunnelSpec,
+    root: str,
+    checkpoint: str,
+    seconds: int = 60,
+) -> StreamingQuery:
+    """Rerun the batch report job over the whole event store as new event files land.
+
+    A processing-time trigger checks every ``seconds``; a trigger that saw
+    new files recomputes the four reports from all stored events (the batch
+    job, with its shared session rollup) and publishes them under the
+    trigger's batch id, so a replayed trigger is skipped.
+    """
+    from clickflow.plans.store_jobs import run_reports
+
+    def rerun(batch: DataFrame, batch_id: int) -> None:
+        run_reports(spark.read.schema(EVENT_SCHEMA).parquet(store), spec, root, run_id=_version(batch_id))
+
+    arrivals = read_event_stream(spark, store).select("event_id")
+    return _start(arrivals.writeStream.foreachBatch(rerun), checkpoint, {"processingTime": f"{seconds} seconds"})

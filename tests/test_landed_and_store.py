@@ -150,3 +150,33 @@ def test_encode_metadata_leaves_out_absent_fields(spark):
     df = spark.createDataFrame([("{}",), ('{"product_id": 7, "junk": 1}',)], "metadata string")
     out = [r[0] for r in df.select(encode_metadata(decode_metadata("metadata"))).collect()]
     assert out == ["{}", '{"product_id":7}']
+
+
+def test_report_run_publishes_and_empty_input_writes_nothing(spark, folder):
+    from clickflow.model import PURCHASE_JOURNEY
+
+    out = tempfile.mkdtemp(prefix="clickflow-reports-")
+    events = tables.click_events(spark, folder)
+    summary = store_jobs.run_reports(events, PURCHASE_JOURNEY, out).first()
+    assert summary.events == events.count()
+    funnel = store_jobs.read_report(spark, out, "funnel").collect()
+    assert len(funnel) == 8 and funnel[0].Drop_Rate_to_Next == "N/A"
+    assert store_jobs.run_reports(events.limit(0), PURCHASE_JOURNEY, out).count() == 0
+    assert store_jobs.read_report(spark, out, "bottlenecks").count() == 7
+    with pytest.raises(FileNotFoundError):
+        store_jobs.read_report(spark, tempfile.mkdtemp(prefix="clickflow-none-"), "funnel")
+
+
+def test_scheduled_reports_publish_after_a_trigger(spark, folder):
+    from clickflow.model import PURCHASE_JOURNEY
+    from clickflow.streaming.live import schedule_reports
+
+    work = tempfile.mkdtemp(prefix="clickflow-schedule-")
+    store = os.path.join(work, "store")
+    tables.click_events(spark, folder).write.parquet(store)
+    q = schedule_reports(spark, store, PURCHASE_JOURNEY, os.path.join(work, "out"), os.path.join(work, "ck"), 1)
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    assert store_jobs.read_report(spark, os.path.join(work, "out"), "funnel").count() == 8
