@@ -3,7 +3,8 @@
 Outputs that are "replaced" (a CSV export, the four reports, a streaming
 snapshot) are never deleted in place.  Each write goes to a fresh folder,
 and only after Spark's own job commit succeeded is a row appended to a small
-commit table (``<root>/_commits``).  Readers take the latest committed
+commit table of that output (``<root>/<name>/_commits``); outputs of other
+names never share a commit table, so they can be written concurrently.  Readers take the latest committed
 folder.  A failed or replayed write therefore never exposes partial data,
 nothing written earlier is removed, and writing the same ``version`` twice
 (a replayed micro-batch) is skipped.
@@ -44,9 +45,9 @@ def new_version() -> str:
     return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
-def _commits(spark: SparkSession, root: str) -> DataFrame | None:
+def _commits(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(os.path.join(root, COMMITS))
+        return spark.read.parquet(os.path.join(root, name, COMMITS))
     except AnalysisException as e:
         if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
             return None
@@ -54,7 +55,7 @@ def _commits(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def committed(spark: SparkSession, root: str, name: str, version: str) -> bool:
-    c = _commits(spark, root)
+    c = _commits(spark, root, name)
     if c is None:
         return False
     return c.where((F.col("name") == name) & (F.col("version") == version)).limit(1).count() > 0
@@ -65,12 +66,12 @@ def commit(spark: SparkSession, root: str, name: str, version: str, path: str) -
         [(name, version, path, datetime.now(timezone.utc).replace(tzinfo=None))],
         "name string, version string, path string, committed_at timestamp_ntz",
     )
-    row.coalesce(1).write.mode("append").parquet(os.path.join(root, COMMITS))
+    row.coalesce(1).write.mode("append").parquet(os.path.join(root, name, COMMITS))
 
 
 def latest_path(spark: SparkSession, root: str, name: str) -> str | None:
     """Folder of the latest committed version of ``name``, or None."""
-    c = _commits(spark, root)
+    c = _commits(spark, root, name)
     if c is None:
         return None
     row = c.where(F.col("name") == name).orderBy(F.desc("version")).select("path").limit(1).collect()
@@ -109,7 +110,7 @@ def read_latest(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
 
 def read_all(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
     """Every committed version of ``name`` together (an append-only log)."""
-    c = _commits(spark, root)
+    c = _commits(spark, root, name)
     if c is None:
         return spark.createDataFrame([], schema)
     paths = [r.path for r in c.where(F.col("name") == name).select("path").distinct().collect()]
