@@ -137,12 +137,23 @@ def human_funnel(events: DataFrame, spec: FunnelSpec, max_events: int = 1000, ma
     return with_rates(counts).select(*FUNNEL_COLUMNS, "removed_sessions")
 
 
+def row_fingerprint(columns: list[str]) -> Column:
+    """SHA-256 of a row's values (NULLs distinguished from any value), as 32 bytes.
+
+    Two rows get the same fingerprint exactly when their values are equal,
+    barring a SHA-256 collision; it lets rows be grouped without shuffling
+    their full text.
+    """
+    text = F.to_json(F.struct(*[F.col(c) for c in columns]), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
+    return F.unhex(F.sha2(text, 256))
+
+
 def event_quality_profile(events: DataFrame) -> DataFrame:
     """One row of data-quality counts over the event store.
 
-    One shuffle: rows are hash-partitioned by event_id, which both the
-    distinct-row count (grouping on all columns, event_id among them) and
-    the distinct-event_id count can use without another exchange.
+    Repeats are counted in two partially aggregated steps keyed by event_id
+    and a fingerprint of the other nine columns, so the shuffle carries 32
+    bytes per distinct row instead of its full text (metadata can be large).
     """
     known_device = F.col("device").isin(DEVICES)
     known_source = F.col("traffic_source").isin(TRAFFIC_SOURCES)
@@ -160,25 +171,27 @@ def event_quality_profile(events: DataFrame) -> DataFrame:
         "clock_ahead": F.col("event_time") > F.col("ingested_at"),
         "late": F.timestamp_diff("MICROSECOND", F.col("event_time"), F.col("ingested_at")) > late_micros,
     }
-    distinct_rows = (
-        events.repartition("event_id")
-        .groupBy(*EVENT_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    n = F.col("n")
-    per_event = distinct_rows.groupBy("event_id").agg(
-        F.sum(n).alias("n"),
+    rest = [c for c in EVENT_COLUMNS if c != "event_id"]
+    flagged = events.select(
+        "event_id",
+        row_fingerprint(rest).alias("_fp"),
+        *[F.coalesce(c, F.lit(False)).cast("long").alias(k) for k, c in indicators.items()],
+    )
+    per_row = flagged.groupBy("event_id", "_fp").agg(
+        F.count(F.lit(1)).alias("n"), *[F.sum(k).alias(k) for k in indicators]
+    )
+    per_event = per_row.groupBy("event_id").agg(
+        F.sum("n").alias("n"),
         F.count(F.lit(1)).alias("d"),
-        *[F.sum(F.when(F.coalesce(c, F.lit(False)), n).otherwise(0)).alias(k) for k, c in indicators.items()],
+        *[F.sum(k).alias(k) for k in indicators],
     )
-    out = per_event.agg(
+    return per_event.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("row_count"),
         *[F.coalesce(F.sum(k), F.lit(0)).cast("long").alias(k) for k in list(indicators)[:9]],
         F.coalesce(F.sum(F.col("n") - F.col("d")), F.lit(0)).cast("long").alias("repeated_rows"),
         F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("repeated_event_ids"),
         *[F.coalesce(F.sum(k), F.lit(0)).cast("long").alias(k) for k in ["clock_ahead", "late"]],
     )
-    return out
 
 
 def late_arrival_profile(events: DataFrame) -> DataFrame:
