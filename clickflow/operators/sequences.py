@@ -86,3 +86,23 @@ def consecutive_pairs(
         (F.col("_last_in") & F.col("_last_bucket")).alias("is_last"),
     )
     return out if with_last else out.drop("is_last")
+
+
+def running_position(
+    rows: DataFrame, key: str, order: Sequence[str], minutes: int = DEFAULT_BUCKET_MINUTES
+) -> DataFrame:
+    """Adds ``position``: each row's 1-based place in ``order`` within ``key``.
+
+    Rows are counted per (key, bucket); a window over those counts gives the
+    rows before each bucket, and ``row_number`` inside the bucket adds the
+    rest, so no window holds more than one bucket of one key.
+    """
+    b = rows.withColumn("_bucket", time_bucket(order[0], minutes))
+    counts = b.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    w_b = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(key, "_bucket", F.coalesce(F.sum("_n").over(w_b), F.lit(0)).alias("_before"))
+    w_in = Window.partitionBy(key, "_bucket").orderBy(*order)
+    numbered = b.withColumn("_in", F.row_number().over(w_in)).join(offsets, [key, "_bucket"])
+    return numbered.withColumn("position", (F.col("_before") + F.col("_in")).cast("long")).drop(
+        "_bucket", "_in", "_before"
+    )

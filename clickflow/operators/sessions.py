@@ -18,7 +18,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from clickflow.functions.text import safe_rate, seconds_between
 from clickflow.model import FunnelSpec, Stage
-from clickflow.operators.sequences import DEFAULT_BUCKET_MINUTES, consecutive_pairs, time_bucket
+from clickflow.operators.sequences import DEFAULT_BUCKET_MINUTES, consecutive_pairs, running_position, time_bucket
 from clickflow.operators.segments import is_purchase
 
 END = "end"
@@ -308,32 +308,54 @@ def top_session_paths(events: DataFrame, k: int = 20, bucket_minutes: int = DEFA
     """The ``k`` most common collapsed page paths, with their converting sessions.
 
     Consecutive equal pages are collapsed by comparing each event with its
-    predecessor (``consecutive_pairs``, split by time bucket), so only the
-    rows where the page changes are gathered per session to spell its path.
-    The top-k is an ordered limit (per-partition top-k, then a merge).
+    predecessor, and each remaining page gets its position in the session
+    (both split by time bucket, so a huge session spreads over many tasks).
+    Sessions are grouped by a fingerprint of their (position, page) pairs
+    -- two 64-bit hash sums and the length, summed by a partial aggregate --
+    so no session's path is ever gathered just to be compared.  Only the
+    candidate groups (the top ``k`` by sessions and any tied with the k-th)
+    have their path spelled out, from one representative session each.
     """
     rows = _ordered_page_rows(events, tie=["page"])
     paired = consecutive_pairs(rows, "session_id", ["event_time", "event_id"], ["page", "event_id"], bucket_minutes)
-    heads = paired.where(F.col("prev_event_id").isNull() | ~F.col("prev_page").eqNullSafe(F.col("page")))
-    paths = heads.groupBy("session_id").agg(
-        F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.struct("event_time", "event_id", "page"))), lambda x: x["page"]),
-            PATH_SEPARATOR,
-        ).alias("path")
+    heads = paired.where(F.col("prev_event_id").isNull() | ~F.col("prev_page").eqNullSafe(F.col("page"))).select(
+        "session_id", "event_time", "event_id", "page"
+    )
+    placed = running_position(heads, "session_id", ["event_time", "event_id"], bucket_minutes)
+    h1 = F.xxhash64(F.col("position"), F.col("page")).cast("decimal(38,0)")
+    h2 = F.xxhash64(F.col("page"), F.col("position"), F.lit("path")).cast("decimal(38,0)")
+    per_session = placed.groupBy("session_id").agg(
+        F.count(F.lit(1)).alias("_len"), F.sum(h1).alias("_fp1"), F.sum(h2).alias("_fp2")
     )
     converted = (
         events.where(F.col("session_id").isNotNull())
         .groupBy("session_id")
         .agg(F.bool_or(is_purchase()).alias("_c"))
     )
-    per_path = (
-        paths.join(converted, "session_id")
-        .groupBy("path")
+    groups = (
+        per_session.join(converted, "session_id")
+        .groupBy("_len", "_fp1", "_fp2")
         .agg(
             F.count(F.lit(1)).cast("long").alias("sessions"),
             F.count_if("_c").cast("long").alias("converting_sessions"),
+            F.min("session_id").alias("_rep"),
+        )
+    )
+    kth = groups.orderBy(F.desc("sessions")).limit(k).agg(F.min("sessions")).scalar()
+    candidates = groups.where(F.col("sessions") >= kth)
+    spelled = (
+        placed.join(candidates.select(F.col("_rep").alias("session_id")), "session_id", "left_semi")
+        .groupBy("session_id")
+        .agg(
+            F.array_join(
+                F.transform(F.array_sort(F.collect_list(F.struct("position", "page"))), lambda x: x["page"]),
+                PATH_SEPARATOR,
+            ).alias("path")
         )
     )
-    top = per_path.orderBy(F.desc("sessions"), F.asc("path")).limit(k)
+    named = candidates.join(spelled, candidates["_rep"] == spelled["session_id"]).select(
+        "path", "sessions", "converting_sessions"
+    )
+    top = named.orderBy(F.desc("sessions"), F.asc("path")).limit(k)
     w = Window.orderBy(F.desc("sessions"), F.asc("path"))
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "path", "sessions", "converting_sessions")
