@@ -20,6 +20,7 @@ from clickflow.functions.text import safe_rate, seconds_between
 from clickflow.model import FunnelSpec, Stage
 from clickflow.operators.sequences import DEFAULT_BUCKET_MINUTES, consecutive_pairs, running_position, time_bucket
 from clickflow.operators.segments import is_purchase
+from clickflow.sources.storage import checkpoint_dir
 
 END = "end"
 CONFIRMATION = "order_confirmation"
@@ -265,11 +266,27 @@ def ordered_funnel(events: DataFrame, spec: FunnelSpec) -> DataFrame:
     """
     rows = events.where(F.col("session_id").isNotNull())
     all_sessions = rows.agg(F.count_distinct("session_id").alias("n"))
+    # The stage events are read once and checkpointed (reliably, to the
+    # shared checkpoint folder): every round reads them, and the plan of the
+    # later rounds would otherwise repeat the whole scan.
+    checkpoint_dir(events.sparkSession)
+    any_stage = F.lit(False)
+    for s in spec.stages:
+        any_stage = any_stage | s.matches()
+    matched = rows.where(any_stage).select(
+        "session_id",
+        "event_time",
+        F.inline(
+            F.array(*[F.struct(F.when(s.matches(), F.lit(s.index)).alias("_stage")) for s in spec.stages])
+        ),
+    ).where(F.col("_stage").isNotNull()).distinct().checkpoint()
     stage_times = {
-        s.index: rows.where(s.matches()).select("session_id", "event_time").distinct() for s in spec.stages
+        s.index: matched.where(F.col("_stage") == s.index).select("session_id", "event_time") for s in spec.stages
     }
     first = spec.stages[0]
-    reached = stage_times[first.index].groupBy("session_id").agg(F.min("event_time").alias("t"))
+    # Each round is checkpointed too, so round k reads round k-1's result
+    # instead of recomputing every earlier round.
+    reached = stage_times[first.index].groupBy("session_id").agg(F.min("event_time").alias("t")).checkpoint()
     counts = [reached.agg(F.count(F.lit(1)).alias("sessions")).select(F.lit(first.index).alias("stage_index"), "sessions")]
     for s in spec.stages[1:]:
         reached = (
@@ -278,6 +295,7 @@ def ordered_funnel(events: DataFrame, spec: FunnelSpec) -> DataFrame:
             .where(F.col("event_time") >= F.col("t"))
             .groupBy("session_id")
             .agg(F.min("event_time").alias("t"))
+            .checkpoint()
         )
         counts.append(reached.agg(F.count(F.lit(1)).alias("sessions")).select(F.lit(s.index).alias("stage_index"), "sessions"))
     out = counts[0]

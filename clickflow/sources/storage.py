@@ -24,20 +24,25 @@ from pyspark.sql import functions as F
 COMMITS = "_commits"
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one job's outputs under the cluster's checkpoint folder.
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    The folder comes from ``spark.checkpoint.dir`` (shared storage on a
-    cluster).  Only a local session without that setting gets a private
-    temporary folder, which is then also used as its checkpoint folder.
+    Only a local session without that setting gets a private temporary
+    folder, which then becomes its checkpoint folder too.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs")
         base = tempfile.mkdtemp(prefix="clickflow-")
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
-    return f"{base.rstrip('/')}/clickflow/{name}-{new_version()}"
+    return base
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one job's outputs under the cluster's checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/clickflow/{name}-{new_version()}"
 
 
 def new_version() -> str:
