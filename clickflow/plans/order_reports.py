@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickflow.model import funnel_spec
 from clickflow.operators import orders as od
 from clickflow.operators import quality as qa
-from clickflow.sources import tables
+from clickflow.sources import storage, tables
 
 
 def _events(spark: SparkSession, root: str) -> DataFrame:
@@ -15,7 +15,10 @@ def _events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def metadata_decode_report(spark: SparkSession, root: str) -> DataFrame:
-    return od.metadata_decode(_events(spark, root))
+    """Decoded payloads of every event; invalid texts are also written to a quarantine."""
+    events = _events(spark, root)
+    storage.write_version(od.invalid_metadata(events), storage.work_dir(spark, "metadata"), "quarantine")
+    return od.metadata_decode(events)
 
 
 def order_totals_report(spark: SparkSession, root: str) -> DataFrame:
@@ -372,7 +375,10 @@ FROM b GROUP BY 1, 2
 
 
 def event_dedup_report(spark: SparkSession, root: str) -> DataFrame:
-    return qa.event_dedup(_events(spark, root))
+    """Write the deduplicated store (a new committed version) and read it back."""
+    out = storage.work_dir(spark, "dedup")
+    storage.write_version(qa.event_dedup(_events(spark, root)), out, "events")
+    return storage.read_latest(spark, out, "events")
 
 
 EVENT_DEDUP_SQL = """
