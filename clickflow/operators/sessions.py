@@ -377,3 +377,44 @@ def top_session_paths(events: DataFrame, k: int = 20, bucket_minutes: int = DEFA
     top = named.orderBy(F.desc("sessions"), F.asc("path")).limit(k)
     w = Window.orderBy(F.desc("sessions"), F.asc("path"))
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "path", "sessions", "converting_sessions")
+
+
+def stage_dwell_times(events: DataFrame, spec: FunnelSpec, accuracy: int = 10_000) -> DataFrame:
+    """Per adjacent stage pair: sessions that went on to the next stage, and how long it took.
+
+    A session's time at a stage is its first matching event.  For each pair
+    (i, i+1) the sessions reaching i+1 at or after i give the elapsed
+    seconds; the median and 90th percentile come from Spark's quantile
+    sketch (rank error 1/``accuracy``).  One aggregate per session, then one
+    global aggregate over sessions -- no per-pair shuffle.
+    """
+    firsts = (
+        events.where(F.col("session_id").isNotNull())
+        .groupBy("session_id")
+        .agg(*[F.min(F.when(s.matches(), F.col("event_time"))).alias(f"_t{s.index}") for s in spec.stages])
+    )
+    pairs = list(zip(spec.stages, spec.stages[1:]))
+
+    def took(a, b):
+        ta, tb = F.col(f"_t{a.index}"), F.col(f"_t{b.index}")
+        return F.when(tb >= ta, seconds_between(ta, tb))
+
+    stats = firsts.agg(
+        *[F.count(took(a, b)).alias(f"_n{a.index}") for a, b in pairs],
+        *[F.percentile_approx(took(a, b), [0.5, 0.9], accuracy).alias(f"_q{a.index}") for a, b in pairs],
+    )
+    rows = F.inline(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(a.index).cast("int").alias("stage_index"),
+                    F.lit(f"{a.label} → {b.label}").alias("transition"),
+                    F.col(f"_n{a.index}").cast("long").alias("sessions"),
+                    F.col(f"_q{a.index}")[0].alias("median_seconds"),
+                    F.col(f"_q{a.index}")[1].alias("p90_seconds"),
+                )
+                for a, b in pairs
+            ]
+        )
+    )
+    return stats.select(rows)

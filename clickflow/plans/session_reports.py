@@ -46,6 +46,10 @@ def top_session_paths_report(spark: SparkSession, root: str, k: int = 20) -> Dat
     return ss.top_session_paths(_events(spark, root), k)
 
 
+def stage_dwell_times_report(spark: SparkSession, root: str) -> DataFrame:
+    return ss.stage_dwell_times(_events(spark, root), _spec(spark, root))
+
+
 def ordered_funnel_report(spark: SparkSession, root: str) -> DataFrame:
     return ss.ordered_funnel(_events(spark, root), _spec(spark, root))
 

@@ -103,3 +103,19 @@ def test_repeated_and_shuffled_rows_change_nothing(spark, root):
     a = sorted(tuple(r) for r in fn.funnel(events, PURCHASE_JOURNEY).collect())
     b = sorted(tuple(r) for r in fn.funnel(noisy, PURCHASE_JOURNEY).collect())
     assert a == b
+
+
+def test_stage_dwell_times_within_rank_error(spark, root):
+    events = tables.click_events(spark, root)
+    got = {r.stage_index: r for r in sessions.stage_dwell_times(events, PURCHASE_JOURNEY).collect()}
+    assert sorted(got) == list(range(1, 8))
+    firsts = duckdb.sql(f"""
+        SELECT session_id,
+          min(event_time) FILTER (WHERE page = 'homepage' AND action = 'page_view') AS a,
+          min(event_time) FILTER (WHERE page = 'category_page' AND action = 'page_view') AS b
+        FROM '{root}/click_events.parquet' WHERE session_id IS NOT NULL GROUP BY 1""").fetchall()
+    d = np.array([(b - a).total_seconds() for _, a, b in firsts if a is not None and b is not None and b >= a])
+    row = got[1]
+    assert row.sessions == len(d)
+    for q, v in ((0.5, row.median_seconds), (0.9, row.p90_seconds)):
+        assert (d < v).mean() <= q + 0.01 and (d <= v).mean() >= q - 0.01
