@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COMMITS = "_commits"
+DATA = "data"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -66,10 +67,10 @@ def committed(spark: SparkSession, root: str, name: str, version: str) -> bool:
     return c.where((F.col("name") == name) & (F.col("version") == version)).limit(1).count() > 0
 
 
-def commit(spark: SparkSession, root: str, name: str, version: str, path: str) -> None:
+def commit(spark: SparkSession, root: str, name: str, version: str, path: str, attempt: str = "") -> None:
     row = spark.createDataFrame(
-        [(name, version, path, datetime.now(timezone.utc).replace(tzinfo=None))],
-        "name string, version string, path string, committed_at timestamp_ntz",
+        [(name, version, attempt, path, datetime.now(timezone.utc).replace(tzinfo=None))],
+        "name string, version string, attempt string, path string, committed_at timestamp_ntz",
     )
     row.coalesce(1).write.mode("append").parquet(os.path.join(root, name, COMMITS))
 
@@ -96,9 +97,10 @@ def write_version(
         version = new_version()
     elif committed(spark, root, name, version):
         return None
-    path = os.path.join(root, name, f"version={version}", uuid.uuid4().hex)
+    attempt = "a" + uuid.uuid4().hex
+    path = os.path.join(root, name, DATA, f"version=v{version}", f"attempt={attempt}")
     df.write.format(fmt).options(**options).save(path)
-    commit(spark, root, name, version, path)
+    commit(spark, root, name, version, path, attempt)
     return path
 
 
@@ -114,11 +116,17 @@ def read_latest(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
 
 
 def read_all(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
-    """Every committed version of ``name`` together (an append-only log)."""
+    """Every committed version of ``name`` together (an append-only log).
+
+    The data folder is read as one partitioned table and kept to the
+    committed (version, attempt) pairs by a semi-join with the commit table,
+    so neither the number of versions nor an abandoned attempt reaches the
+    driver or the result.
+    """
+    empty = spark.createDataFrame([], schema)
     c = _commits(spark, root, name)
     if c is None:
-        return spark.createDataFrame([], schema)
-    paths = [r.path for r in c.where(F.col("name") == name).select("path").distinct().collect()]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+        return empty
+    data = spark.read.schema(empty.schema).parquet(os.path.join(root, name, DATA))
+    done = c.select(F.concat(F.lit("v"), F.col("version")).alias("version"), "attempt")
+    return data.join(done, ["version", "attempt"], "left_semi").select(*empty.columns)
