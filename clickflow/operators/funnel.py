@@ -91,7 +91,8 @@ def count_flags(
     )
 
 
-def _stage_rows(spec: FunnelSpec, names: dict[tuple[str, str], str]) -> Column:
+def stage_rows(spec: FunnelSpec, names: dict[tuple[str, str], str]) -> Column:
+    """A generator turning one row of per-pair counts into one row per stage."""
     col_of = {pair: _count(i) for i, pair in enumerate(names)}
     return F.inline(
         F.array(
@@ -115,7 +116,7 @@ def stage_counts(
     """Long form: (``by``..., rows, all_sessions, stage_index, stage, sessions)."""
     flags, names = session_flags(events, spec, by)
     totals = count_flags(flags, names, by)
-    return totals.select(*by, "rows", "all_sessions", _stage_rows(spec, names))
+    return totals.select(*by, "rows", "all_sessions", stage_rows(spec, names))
 
 
 def with_rates(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:

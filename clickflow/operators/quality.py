@@ -9,7 +9,7 @@ from clickflow.functions.metadata import is_json_object
 from clickflow.functions.repair import is_impossible, repaired_action
 from clickflow.functions.text import seconds_between
 from clickflow.model import DEVICES, EVENT_COLUMNS, TRAFFIC_SOURCES, FunnelSpec
-from clickflow.operators.funnel import FUNNEL_COLUMNS, _stage_rows, session_flags, with_rates
+from clickflow.operators.funnel import FUNNEL_COLUMNS, stage_rows, session_flags, with_rates
 
 MICROS_PER_HOUR = 3_600_000_000
 
@@ -133,7 +133,7 @@ def human_funnel(events: DataFrame, spec: FunnelSpec, max_events: int = 1000, ma
             for i, n in enumerate(names.values())
         ],
     )
-    counts = totals.where(F.col("rows") > 0).select("all_sessions", "removed_sessions", _stage_rows(spec, names))
+    counts = totals.where(F.col("rows") > 0).select("all_sessions", "removed_sessions", stage_rows(spec, names))
     return with_rates(counts).select(*FUNNEL_COLUMNS, "removed_sessions")
 
 

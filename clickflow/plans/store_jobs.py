@@ -219,7 +219,7 @@ def run_reports(events: DataFrame, spec: FunnelSpec, root: str, run_id: str | No
             F.sum("_rows").alias("_rows"), *[F.bool_or(n).alias(n) for n in names.values()]
         )
         totals = fn.count_flags(per_session, names)
-        counts = totals.select("rows", "all_sessions", fn._stage_rows(spec, names))
+        counts = totals.select("rows", "all_sessions", fn.stage_rows(spec, names))
         funnel = fn.with_rates(counts).select(*fn.FUNNEL_COLUMNS)
         trans = fn.transitions(funnel)
         purchase_flag = names[(PURCHASE_PAGE, PURCHASE_ACTION)]

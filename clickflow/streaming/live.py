@@ -31,6 +31,7 @@ from pyspark.sql.types import (
 )
 
 from clickflow.functions.metadata import decode_metadata
+from clickflow.functions.text import safe_rate
 from clickflow.model import EVENT_COLUMNS, EVENT_SCHEMA, FunnelSpec
 from clickflow.operators import funnel as fn
 from clickflow.operators import kpis, segments
@@ -345,7 +346,7 @@ def reports_from_counts(spark: SparkSession, counts: DataFrame, spec: FunnelSpec
         F.col("kind").alias("dimension"), F.col("k1").alias("segment_value"), F.col("k2").alias("measure"), "sessions"
     )
     seg = segment_count_table(seg_rows).withColumn(
-        "conversion_rate", fn.safe_rate("conversions", "sessions")
+        "conversion_rate", safe_rate("conversions", "sessions")
     )
     layout = segments.segment_layout(seg)
     return {
