@@ -151,9 +151,10 @@ def row_fingerprint(columns: list[str]) -> Column:
 def event_quality_profile(events: DataFrame) -> DataFrame:
     """One row of data-quality counts over the event store.
 
-    Repeats are counted in two partially aggregated steps keyed by event_id
-    and a fingerprint of the other nine columns, so the shuffle carries 32
-    bytes per distinct row instead of its full text (metadata can be large).
+    Repeats are counted by event_id and a fingerprint of the other nine
+    columns, so the single shuffle (hash-partitioned by event_id, which both
+    groupings then reuse) carries 32 bytes per row instead of its full text
+    (metadata can be large).
     """
     known_device = F.col("device").isin(DEVICES)
     known_source = F.col("traffic_source").isin(TRAFFIC_SOURCES)
@@ -176,7 +177,7 @@ def event_quality_profile(events: DataFrame) -> DataFrame:
         "event_id",
         row_fingerprint(rest).alias("_fp"),
         *[F.coalesce(c, F.lit(False)).cast("long").alias(k) for k, c in indicators.items()],
-    )
+    ).repartition("event_id")
     per_row = flagged.groupBy("event_id", "_fp").agg(
         F.count(F.lit(1)).alias("n"), *[F.sum(k).alias(k) for k in indicators]
     )
