@@ -138,14 +138,15 @@ def human_funnel(events: DataFrame, spec: FunnelSpec, max_events: int = 1000, ma
 
 
 def row_fingerprint(columns: list[str]) -> Column:
-    """SHA-256 of a row's values (NULLs distinguished from any value), as 32 bytes.
+    """A 128-bit fingerprint of a row's values: two seeded 64-bit hashes.
 
-    Two rows get the same fingerprint exactly when their values are equal,
-    barring a SHA-256 collision; it lets rows be grouped without shuffling
-    their full text.
+    Each value is hashed together with its NULL marker, so NULLs in
+    different columns never look alike.  Equal rows always share a
+    fingerprint; different rows collide with a chance near 2^-128, which
+    lets rows be grouped without shuffling their full text.
     """
-    text = F.to_json(F.struct(*[F.col(c) for c in columns]), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
-    return F.unhex(F.sha2(text, 256))
+    parts = [x for c in columns for x in (F.col(c), F.col(c).isNull())]
+    return F.struct(F.xxhash64(*parts).alias("h1"), F.xxhash64(F.lit("row"), *parts).alias("h2"))
 
 
 def event_quality_profile(events: DataFrame) -> DataFrame:
@@ -153,7 +154,7 @@ def event_quality_profile(events: DataFrame) -> DataFrame:
 
     Repeats are counted by event_id and a fingerprint of the other nine
     columns, so the single shuffle (hash-partitioned by event_id, which both
-    groupings then reuse) carries 32 bytes per row instead of its full text
+    groupings then reuse) carries 16 bytes per row instead of its full text
     (metadata can be large).
     """
     known_device = F.col("device").isin(DEVICES)
