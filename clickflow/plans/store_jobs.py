@@ -67,6 +67,11 @@ def landed_file_ingest_report(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(store)
 
 
+def landing_delay_profile_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed file: lines, good events, bad lines and delay from newest event to landing."""
+    return landed.landing_profile(tables.inbound_lines(spark, root))
+
+
 # --- CSV export -------------------------------------------------------------
 
 

@@ -155,3 +155,32 @@ def good_events(parsed: DataFrame) -> DataFrame:
 def quarantine(parsed: DataFrame) -> DataFrame:
     """Bad lines: file, line number, text and what was wrong."""
     return parsed.where(F.col("problem").isNotNull()).select("file_name", "line_no", "line", "problem")
+
+
+def landing_profile(lines: DataFrame) -> DataFrame:
+    """Per landed file: data lines, good events, bad lines and how late its events landed.
+
+    ``delay_seconds`` is landed_at minus the newest good event_time of the
+    file, a measure of how long producers hold events before shipping them.
+    """
+    parsed = parse_lines(lines)
+    good = F.col("problem").isNull()
+    per_file = parsed.groupBy("file_name").agg(
+        F.count(F.lit(1)).cast("long").alias("data_lines"),
+        F.count_if(good).cast("long").alias("good_events"),
+        F.count_if(~good).cast("long").alias("bad_lines"),
+        F.max(F.when(good, F.col("event_time"))).alias("newest_event_time"),
+        F.max("ingested_at").alias("landed_at"),
+    )
+    return per_file.select(
+        "file_name",
+        "landed_at",
+        "data_lines",
+        "good_events",
+        "bad_lines",
+        F.when(F.col("data_lines") > 0, F.col("bad_lines") / F.col("data_lines")).otherwise(F.lit(0.0)).alias("bad_share"),
+        "newest_event_time",
+        (F.timestamp_diff("MICROSECOND", F.col("newest_event_time"), F.col("landed_at")) / F.lit(1_000_000.0)).alias(
+            "delay_seconds"
+        ),
+    )

@@ -180,3 +180,15 @@ def test_scheduled_reports_publish_after_a_trigger(spark, folder):
     finally:
         q.stop()
     assert store_jobs.read_report(spark, os.path.join(work, "out"), "funnel").count() == 8
+
+
+def test_landing_profile_agrees_with_the_csv_module(spark, folder):
+    prof = {r.file_name: r for r in landed.landing_profile(tables.inbound_lines(spark, folder)).collect()}
+    good = defaultdict(list)
+    for row in brute_force_parse(folder):
+        good[row[0]].append(row)
+    for name, rows in good.items():
+        p = prof[name]
+        assert p.good_events == len(rows)
+        assert p.newest_event_time == max(r[5] for r in rows)
+        assert p.good_events + p.bad_lines == p.data_lines
