@@ -11,7 +11,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickflow.model import EVENT_SCHEMA, PURCHASE_JOURNEY, Stage, FunnelSpec
+from clickflow.model import EVENT_SCHEMA, PURCHASE_JOURNEY
 
 ORDER_9 = (
     '{"order_id": 100001, "order_total": 70.07, "products": [{"product_id": 1001, "product_name": "lamp Pro", '

@@ -7,7 +7,7 @@ from itertools import product
 
 from pyspark.sql import functions as F
 
-from clickflow.functions import device_label, parse_percent, percent, repaired_action, severity, source_label
+from clickflow.functions import device_label, parse_percent, percent, repaired_action, source_label
 from clickflow.model import ACTIONS, PAGES
 from clickflow.operators import funnel as fn
 from clickflow.sources.csv_store import format_timestamp
