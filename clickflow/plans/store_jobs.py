@@ -124,8 +124,10 @@ def merge_candidates(landed_events: DataFrame, held_ids: DataFrame) -> DataFrame
 
     The copy kept is the earliest landed, then the smallest file name, then
     the smallest line number.  ``held_ids`` is a frame of the store's
-    event_id values; the anti-join is a shuffle join on event_id, which
-    splits evenly because ids are unique.
+    event_id values.  The store's ids are first narrowed to those among the
+    landed ids with a semi-join whose build side is the landed batch -- Spark
+    broadcasts it when its measured size is small, so the store's ids are
+    streamed, not shuffled -- and only that narrowed set meets the anti-join.
     """
     keep = [c for c in MERGE_COLUMNS if c != "event_id"]
     first = (
@@ -136,7 +138,8 @@ def merge_candidates(landed_events: DataFrame, held_ids: DataFrame) -> DataFrame
         )
         .select("event_id", *[F.col("_k")[c].alias(c) for c in keep])
     )
-    return first.join(held_ids.select("event_id").distinct(), "event_id", "left_anti")
+    held = held_ids.select("event_id").join(first.select("event_id"), "event_id", "left_semi")
+    return first.join(held, "event_id", "left_anti")
 
 
 def merge_into_store(landed_events: DataFrame, store_parts: list[str], delta: str) -> DataFrame:
