@@ -55,3 +55,42 @@ def test_replayed_batch_is_not_written_twice(spark):
     assert storage.write_version(df, work, "t", "000000000001") is not None
     assert storage.write_version(df, work, "t", "000000000001") is None
     assert storage.read_all(spark, work, "t", "x int").count() == 1
+
+
+def test_daily_upsert_dedup_and_orders_follow_each_file(spark):
+    from clickflow.operators import orders, quality
+
+    events = small_events(spark)
+    # A made-up late copy of e09, re-delivered a day later with another device.
+    late = events.where(F.col("event_id") == "e09").withColumn("device", F.lit("tablet")).withColumn(
+        "ingested_at", F.col("ingested_at") + F.expr("INTERVAL 1 DAY")
+    )
+    work = tempfile.mkdtemp(prefix="clickflow-stream2-")
+    landing = os.path.join(work, "landing")
+    batches = [events.where(F.col("event_id").isin(ids)) for ids in FILES] + [late]
+    seen = None
+    for i, part in enumerate(batches):
+        part.write.mode("append").parquet(landing)
+        seen = part if seen is None else seen.unionByName(part)
+        stream = live.read_event_stream(spark, landing)
+        for q in (
+            live.merge_daily_increments(stream, SPEC, work, "daily", work + "/ck1", ONCE),
+            live.append_new(live.dedup_stream(stream), work, "clean", work + "/ck2", ONCE),
+            live.append_new(live.order_stream(stream), work, "orders", work + "/ck3", ONCE),
+        ):
+            q.awaitTermination()
+        daily = {(r.event_date, r.stage_index): (r.sessions, r.all_sessions)
+                 for r in live.daily_count_table(spark, storage.read_latest(spark, work, "daily"), SPEC).collect()}
+        dated = seen.withColumn("event_date", F.to_date("event_time"))
+        want = {}
+        for r in fn.with_rates(fn.stage_counts(dated, SPEC, by=["event_date"]), by=["event_date"]).collect():
+            want[(r.event_date, r.stage_index)] = (r.sessions, r.all_sessions)
+        assert daily == want, i
+        clean = {r.event_id: r.device for r in storage.read_all(spark, work, "clean", live.CLEAN_SCHEMA).collect()}
+        assert clean.keys() == {r.event_id for r in quality.event_dedup(seen).collect()}
+        if "e09" in clean:
+            assert clean["e09"] == "mobile"
+        got = [(r.orders, r.revenue) for r in live.order_revenue_table(
+            storage.read_all(spark, work, "orders", live.ORDER_SCHEMA)).collect()]
+        expected = orders.revenue_actual(seen).first()
+        assert sum(o for o, _ in got) == expected.orders
