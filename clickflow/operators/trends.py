@@ -138,3 +138,27 @@ def approx_session_duration_quantiles(
             F.arrays_zip(F.array(*[F.lit(q) for q in quantiles]).alias("quantile"), F.col("_q").alias("duration_seconds"))
         )
     )
+
+
+def funnel_by_cohort_week(events: DataFrame, spec: FunnelSpec) -> DataFrame:
+    """The funnel per shopper cohort: the week (Monday) of each shopper's first event.
+
+    Sessions are reduced to (shopper, session) rows with stage flags before
+    the cohort is attached, so the join moves one row per session, not per
+    event.  A session seen under two shoppers counts in each one's cohort.
+    """
+    from clickflow.operators.funnel import count_flags, session_flags, stage_rows, with_rates
+
+    users = events.where(F.col("user_id").isNotNull())
+    flags, names = session_flags(users, spec, by=["user_id"], extra=[F.min("event_time").alias("_first")])
+    cohorts = flags.groupBy("user_id").agg(_monday(F.min("_first")).alias("cohort_week"))
+    per_cohort = (
+        flags.join(cohorts, "user_id")
+        .groupBy("cohort_week", "session_id")
+        .agg(F.sum("_rows").alias("_rows"), *[F.bool_or(n).alias(n) for n in names.values()])
+    )
+    totals = count_flags(per_cohort, names, by=["cohort_week"])
+    counts = totals.select("cohort_week", "rows", "all_sessions", stage_rows(spec, names))
+    return with_rates(counts, by=["cohort_week"]).select(
+        "cohort_week", "stage_index", "stage", "sessions", "all_sessions", "conversion_rate", "drop_rate_from_previous"
+    )

@@ -66,6 +66,10 @@ def weekly_cohort_retention_report(spark: SparkSession, root: str) -> DataFrame:
     return tr.weekly_cohort_retention(_events(spark, root))
 
 
+def funnel_by_cohort_week_report(spark: SparkSession, root: str) -> DataFrame:
+    return tr.funnel_by_cohort_week(_events(spark, root), _spec(spark, root))
+
+
 def approx_stage_sessions_report(spark: SparkSession, root: str) -> DataFrame:
     return tr.approx_stage_sessions(_events(spark, root), _spec(spark, root))
 
@@ -260,3 +264,26 @@ SELECT * FROM (
   FROM g)
 WHERE rank <= 20
 """
+
+FUNNEL_BY_COHORT_WEEK_SQL = """
+WITH st AS (SELECT stage_index, stage_label, page, action FROM funnel_steps WHERE funnel_name = 'purchase_journey'),
+ev AS (SELECT * FROM click_events WHERE user_id IS NOT NULL),
+u AS (
+  SELECT user_id,
+    CAST(CAST(min(event_time) AS DATE) - CAST((isodow(CAST(min(event_time) AS DATE)) - 1) AS INT) AS DATE)
+      AS cohort_week
+  FROM ev GROUP BY 1),
+e AS (SELECT ev.*, u.cohort_week FROM ev JOIN u USING (user_id)),
+tot AS (SELECT cohort_week, count(DISTINCT session_id) AS s FROM e GROUP BY 1),
+c AS (
+  SELECT tot.cohort_week, st.stage_index, st.stage_label AS stage, count(DISTINCT e.session_id) AS sessions
+  FROM tot CROSS JOIN st
+  LEFT JOIN e ON e.cohort_week = tot.cohort_week AND e.page = st.page AND e.action = st.action
+  GROUP BY 1, 2, 3),
+l AS (SELECT c.*, lag(sessions) OVER (PARTITION BY cohort_week ORDER BY stage_index) AS prev FROM c)
+SELECT l.cohort_week, l.stage_index, l.stage, l.sessions::BIGINT AS sessions, tot.s::BIGINT AS all_sessions,
+  CASE WHEN tot.s > 0 THEN l.sessions / tot.s ELSE 0.0 END AS conversion_rate,
+  CASE WHEN prev IS NULL THEN NULL WHEN prev = 0 THEN 0.0 ELSE (prev - l.sessions) / prev END
+    AS drop_rate_from_previous
+FROM l JOIN tot USING (cohort_week)
+"""
