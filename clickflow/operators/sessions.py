@@ -107,10 +107,10 @@ def time_to_purchase(events: DataFrame) -> DataFrame:
     )
 
 
-def gap_sessions(
+def gap_visits(
     events: DataFrame, gap: timedelta = timedelta(minutes=30), bucket_minutes: int = DEFAULT_BUCKET_MINUTES
 ) -> DataFrame:
-    """Visits per shopper inferred from inactivity gaps longer than ``gap``.
+    """Every row of a known shopper with ``visit_index``: its visit by inactivity gaps.
 
     A row starts a visit when it is the shopper's first or comes more than
     ``gap`` after the previous row; equal times never split.  Visit numbers
@@ -121,10 +121,10 @@ def gap_sessions(
     """
     gap_micros = int(gap.total_seconds() * 1_000_000)
     rows = events.where(F.col("user_id").isNotNull()).select(
-        "user_id", "event_time", "session_id", is_purchase().alias("_purchase")
+        "user_id", "event_time", "session_id", "page", "action", is_purchase().alias("_purchase")
     )
     paired = consecutive_pairs(
-        rows, "user_id", ["event_time"], ["event_time"], bucket_minutes, keep=["session_id", "_purchase"]
+        rows, "user_id", ["event_time"], ["event_time"], bucket_minutes, keep=["session_id", "page", "action", "_purchase"]
     )
     starts = paired.withColumn(
         "_start",
@@ -140,10 +140,31 @@ def gap_sessions(
         Window.unboundedPreceding, Window.currentRow
     )
     numbered = starts.select(
-        "user_id", "_bucket", "event_time", "session_id", "_purchase", F.count_if("_start").over(w_in).alias("_in")
+        "user_id",
+        "_bucket",
+        "event_time",
+        "session_id",
+        "page",
+        "action",
+        "_purchase",
+        F.count_if("_start").over(w_in).alias("_in"),
     ).join(offsets, ["user_id", "_bucket"])
-    visits = numbered.withColumn("visit_index", (F.col("_before") + F.col("_in")).cast("int"))
-    return visits.groupBy("user_id", "visit_index").agg(
+    return numbered.select(
+        "user_id",
+        (F.col("_before") + F.col("_in")).cast("int").alias("visit_index"),
+        "event_time",
+        "session_id",
+        "page",
+        "action",
+        "_purchase",
+    )
+
+
+def gap_sessions(
+    events: DataFrame, gap: timedelta = timedelta(minutes=30), bucket_minutes: int = DEFAULT_BUCKET_MINUTES
+) -> DataFrame:
+    """Visits per shopper inferred from inactivity gaps longer than ``gap``."""
+    return gap_visits(events, gap, bucket_minutes).groupBy("user_id", "visit_index").agg(
         F.min("event_time").alias("start_time"),
         F.max("event_time").alias("end_time"),
         F.count(F.lit(1)).cast("long").alias("events"),
@@ -152,6 +173,63 @@ def gap_sessions(
     )
 
 
+def gap_visit_funnel(events: DataFrame, spec: FunnelSpec, gap: timedelta = timedelta(minutes=30)) -> DataFrame:
+    """The funnel counted over inferred visits (shopper, visit) instead of producer sessions.
+
+    Rows without a shopper cannot be placed in a visit and are left out.
+    """
+    from clickflow.operators.funnel import funnel
+
+    visits = gap_visits(events, gap).select(
+        F.concat_ws("#", F.col("user_id").cast("string"), F.col("visit_index").cast("string")).alias("session_id"),
+        "page",
+        "action",
+    )
+    return funnel(visits, spec)
+
+
+def source_attribution(events: DataFrame) -> DataFrame:
+    """Conversions credited to the first and to the last traffic source of each converting session.
+
+    First touch is the source of the session's earliest event with a source;
+    last touch the source of its latest event with a source at or before its
+    first converting purchase (ties by event_id).  One row per source value.
+    """
+    rows = events.where(F.col("session_id").isNotNull())
+    per = rows.groupBy("session_id").agg(
+        F.min(F.when(is_purchase(), F.col("event_time"))).alias("_purchase_time"),
+        F.min_by(
+            "traffic_source",
+            F.when(F.col("traffic_source").isNotNull(), F.struct("event_time", "event_id")),
+        ).alias("first_source"),
+    )
+    last = (
+        rows.join(per.where(F.col("_purchase_time").isNotNull()).select("session_id", "_purchase_time"), "session_id")
+        .where(F.col("traffic_source").isNotNull() & (F.col("event_time") <= F.col("_purchase_time")))
+        .groupBy("session_id")
+        .agg(F.max_by("traffic_source", F.struct("event_time", "event_id")).alias("last_source"))
+    )
+    converting = per.where(F.col("_purchase_time").isNotNull()).join(last, "session_id", "left")
+    credits = converting.select(
+        F.inline(
+            F.array(
+                F.struct(F.col("first_source").alias("traffic_source"), F.lit("first").alias("_touch")),
+                F.struct(F.col("last_source").alias("traffic_source"), F.lit("last").alias("_touch")),
+            )
+        )
+    ).where(F.col("traffic_source").isNotNull())
+    out = credits.groupBy("traffic_source").agg(
+        F.count_if(F.col("_touch") == "first").cast("long").alias("first_touch_conversions"),
+        F.count_if(F.col("_touch") == "last").cast("long").alias("last_touch_conversions"),
+    )
+    total = converting.agg(F.count(F.lit(1)).cast("double")).scalar()
+    return out.select(
+        "*",
+        (F.col("first_touch_conversions") / total).alias("first_touch_share"),
+        (F.col("last_touch_conversions") / total).alias("last_touch_share"),
+    )
+
+
 ALL_REMAINING = ["user_id", "event_time", "page", "action", "device", "traffic_source", "metadata"]
 
 

@@ -34,6 +34,14 @@ def gap_sessions_report(spark: SparkSession, root: str) -> DataFrame:
     return ss.gap_sessions(_events(spark, root))
 
 
+def gap_visit_funnel_report(spark: SparkSession, root: str) -> DataFrame:
+    return ss.gap_visit_funnel(_events(spark, root), _spec(spark, root))
+
+
+def source_attribution_report(spark: SparkSession, root: str) -> DataFrame:
+    return ss.source_attribution(_events(spark, root))
+
+
 def next_page_transitions_report(spark: SparkSession, root: str) -> DataFrame:
     return ss.next_page_transitions(_events(spark, root))
 
@@ -287,3 +295,53 @@ SELECT l.cohort_week, l.stage_index, l.stage, l.sessions::BIGINT AS sessions, to
     AS drop_rate_from_previous
 FROM l JOIN tot USING (cohort_week)
 """
+
+GAP_VISIT_FUNNEL_SQL = """
+WITH r AS (
+  SELECT user_id, event_time, page, action,
+    lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) AS prev
+  FROM click_events WHERE user_id IS NOT NULL),
+s AS (
+  SELECT *, CASE WHEN prev IS NULL OR datediff('microsecond', prev, event_time) > 1800000000 THEN 1 ELSE 0 END
+    AS st FROM r),
+v AS (
+  SELECT user_id || '#' || sum(st) OVER (PARTITION BY user_id ORDER BY event_time
+    RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS visit, page, action FROM s),
+st AS (SELECT stage_index, stage_label, page, action FROM funnel_steps WHERE funnel_name = 'purchase_journey'),
+tot AS (SELECT count(*) AS n, count(DISTINCT visit) AS s FROM v),
+c AS (
+  SELECT st.stage_index, st.stage_label AS stage, count(DISTINCT v.visit) AS sessions
+  FROM st LEFT JOIN v ON v.page = st.page AND v.action = st.action GROUP BY 1, 2),
+l AS (SELECT c.*, lag(sessions) OVER (ORDER BY stage_index) AS prev FROM c)
+SELECT stage_index, stage, sessions::BIGINT AS sessions,
+  CASE WHEN tot.s > 0 THEN sessions / tot.s ELSE 0.0 END AS conversion_rate,
+  CASE WHEN prev IS NULL THEN NULL WHEN prev = 0 THEN 0.0 ELSE (prev - sessions) / prev END
+    AS drop_rate_from_previous
+FROM l, tot WHERE tot.n > 0
+"""
+
+SOURCE_ATTRIBUTION_SQL = """
+WITH ev AS (SELECT * FROM click_events WHERE session_id IS NOT NULL),
+p AS (
+  SELECT session_id, min(event_time) FILTER (WHERE page = 'payment_page' AND action = 'purchase') AS pt
+  FROM ev GROUP BY 1),
+cs AS (SELECT * FROM p WHERE pt IS NOT NULL),
+f AS (
+  SELECT session_id, arg_min(traffic_source, (event_time, event_id)) AS src
+  FROM ev WHERE traffic_source IS NOT NULL GROUP BY 1),
+l AS (
+  SELECT ev.session_id, arg_max(ev.traffic_source, (ev.event_time, ev.event_id)) AS src
+  FROM ev JOIN cs USING (session_id)
+  WHERE ev.traffic_source IS NOT NULL AND ev.event_time <= cs.pt GROUP BY 1),
+credits AS (
+  SELECT f.src, 'first' AS touch FROM cs JOIN f USING (session_id)
+  UNION ALL
+  SELECT l.src, 'last' FROM cs JOIN l USING (session_id)),
+n AS (SELECT count(*) AS c FROM cs)
+SELECT src AS traffic_source,
+  count(*) FILTER (WHERE touch = 'first')::BIGINT AS first_touch_conversions,
+  count(*) FILTER (WHERE touch = 'last')::BIGINT AS last_touch_conversions,
+  count(*) FILTER (WHERE touch = 'first') / (SELECT c FROM n) AS first_touch_share,
+  count(*) FILTER (WHERE touch = 'last') / (SELECT c FROM n) AS last_touch_share
+FROM credits WHERE src IS NOT NULL GROUP BY 1
+"""
