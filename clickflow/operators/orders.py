@@ -370,3 +370,32 @@ def cart_abandonment(events: DataFrame) -> DataFrame:
         (_zero_money(F.col("_added")) - _zero_money(F.col("_removed"))).cast("decimal(18,2)").alias("cart_value"),
         "last_event_time",
     )
+
+
+def repeat_purchase_intervals(events: DataFrame) -> DataFrame:
+    """Per shopper with two or more converting purchases: the days between consecutive ones.
+
+    Purchases are converting purchase events of known shoppers, one copy per
+    event_id (earliest ingested_at, then the earliest event_time), ordered by
+    event_time then event_id.  Gaps come from ``consecutive_pairs``, which
+    splits a shopper's history by time bucket.
+    """
+    from clickflow.operators.sequences import consecutive_pairs
+
+    rows = events.where(is_purchase() & F.col("user_id").isNotNull())
+    kept = _first_copy(rows, ["user_id", "event_id"], [F.col("event_time")], ["event_time"])
+    paired = consecutive_pairs(kept, "user_id", ["event_time", "event_id"], ["event_time", "event_id"], 24 * 60)
+    gap_days = F.timestamp_diff("MICROSECOND", F.col("prev_event_time"), F.col("event_time")) / F.lit(86_400_000_000.0)
+    per_user = paired.groupBy("user_id").agg(
+        F.count(F.lit(1)).cast("long").alias("purchases"),
+        F.min("event_time").alias("first_purchase_time"),
+        F.max("event_time").alias("last_purchase_time"),
+        F.min(F.when(F.col("prev_event_id").isNotNull(), gap_days)).alias("min_gap_days"),
+        F.max(F.when(F.col("prev_event_id").isNotNull(), gap_days)).alias("max_gap_days"),
+    )
+    return per_user.where(F.col("purchases") >= 2).withColumn(
+        "mean_gap_days",
+        F.timestamp_diff("MICROSECOND", F.col("first_purchase_time"), F.col("last_purchase_time"))
+        / F.lit(86_400_000_000.0)
+        / (F.col("purchases") - 1),
+    )

@@ -49,6 +49,10 @@ def order_id_reuse_report(spark: SparkSession, root: str) -> DataFrame:
     return od.order_id_reuse(_events(spark, root))
 
 
+def repeat_purchase_interval_report(spark: SparkSession, root: str) -> DataFrame:
+    return od.repeat_purchase_intervals(_events(spark, root))
+
+
 def revenue_actual_report(spark: SparkSession, root: str) -> DataFrame:
     return od.revenue_actual(_events(spark, root))
 
@@ -390,3 +394,19 @@ FROM (
   FROM click_events)
 WHERE rn = 1
 """
+
+REPEAT_PURCHASE_INTERVAL_SQL = """
+WITH k AS (
+  SELECT user_id, event_id, event_time FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id, event_id ORDER BY ingested_at, event_time) AS rn
+    FROM click_events WHERE page = 'payment_page' AND action = 'purchase' AND user_id IS NOT NULL)
+  WHERE rn = 1),
+g AS (
+  SELECT *, datediff('microsecond', lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time, event_id),
+    event_time) / 86400000000.0 AS gap
+  FROM k)
+SELECT user_id, count(*)::BIGINT AS purchases, min(event_time) AS first_purchase_time,
+  max(event_time) AS last_purchase_time, min(gap) AS min_gap_days, max(gap) AS max_gap_days,
+  datediff('microsecond', min(event_time), max(event_time)) / 86400000000.0 / (count(*) - 1) AS mean_gap_days
+FROM g GROUP BY 1 HAVING count(*) >= 2
+"""
