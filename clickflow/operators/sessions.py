@@ -230,11 +230,14 @@ def source_attribution(events: DataFrame) -> DataFrame:
     )
 
 
-ALL_REMAINING = ["user_id", "event_time", "page", "action", "device", "traffic_source", "metadata"]
+# Copies arriving together are ordered by their remaining columns; once
+# user_id, event_time and page tie, the later columns cannot change the
+# (event_time, page) kept, so only this prefix is compared and shuffled.
+ORDER_PREFIX = ["user_id", "event_time", "page"]
 
 
-def _ordered_page_rows(events: DataFrame, tie: list[str] = ALL_REMAINING) -> DataFrame:
-    """Per non-NULL session, one row per event_id: its first-arriving copy.
+def _ordered_page_rows(events: DataFrame, tie: list[str] = ORDER_PREFIX) -> DataFrame:
+    """Per non-NULL session, one row per event_id: its first-arriving copy's time and page.
 
     Copies arriving together are told apart by ``tie`` (NULL after values).
     """
