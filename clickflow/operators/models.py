@@ -15,11 +15,11 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickflow.functions.metadata import decode_metadata
-from clickflow.model import FunnelSpec
+from clickflow.model import PAGES, FunnelSpec
 from clickflow.operators.segments import is_purchase
 
 SEED = 42
@@ -89,38 +89,54 @@ def user_clusters(events: DataFrame, k: int = 4, seed: int = SEED) -> DataFrame:
 
 
 def session_early_features(events: DataFrame, spec: FunnelSpec, early_minutes: int = 10) -> DataFrame:
-    """Per session: what it did in its first minutes, before any purchase, and its outcome.
-
-    The early window is the session's first ``early_minutes``, cut at its
-    first converting purchase so the label never leaks into the features.
+    """Per session: what it did in its first minutes before purchasing, and its outcome.
+
+    Events are first reduced to one row per (session, minute) with counts and
+    flags -- a partial aggregate, so a huge session shrinks to one row per
+    minute it was active.  The early window is the session's first
+    ``early_minutes`` minutes, ending before the minute of its first
+    converting purchase, so the label never leaks into the features.  The
+    window over a session's minute rows is bounded by how long it ran, not
+    by how many events it has.
     """
-    rows = events.where(F.col("session_id").isNotNull())
-    bounds = rows.groupBy("session_id").agg(
-        F.min("event_time").alias("first_event_time"),
-        F.min(F.when(is_purchase(), F.col("event_time"))).alias("_first_purchase"),
-    )
-    window_end = F.least(
-        F.timestamp_add("MINUTE", F.lit(early_minutes), F.col("first_event_time")),
-        F.coalesce(F.col("_first_purchase"), F.timestamp_add("MINUTE", F.lit(early_minutes), F.col("first_event_time"))),
-    )
-    cut = bounds.select("session_id", "first_event_time", "_first_purchase", window_end.alias("_end"))
-    joined = rows.join(cut, "session_id")
-    early = joined.where(
-        (F.col("event_time") < F.col("_end")) | (F.col("event_time") == F.col("first_event_time"))
-    ).where(~is_purchase())
+    minute = F.date_trunc("minute", F.col("event_time")).alias("_minute")
     stage_flags = [
         F.max(F.when(s.matches(), 1.0).otherwise(0.0)).alias(f"stage_{s.index}") for s in spec.stages[:-1]
     ]
-    feats = early.groupBy("session_id").agg(
-        F.log1p(F.count(F.lit(1))).alias("early_events"),
-        F.count_distinct("page").cast("double").alias("early_pages"),
-        F.sum(F.when(F.col("action") == "add_to_cart", 1.0).otherwise(0.0)).alias("early_adds"),
-        *stage_flags,
-    )
-    return cut.join(feats, "session_id", "left").na.fill(0.0).select(
+    page_flags = [F.max(F.when(F.col("page") == p, 1.0).otherwise(0.0)).alias(f"_page_{i}") for i, p in enumerate(PAGES)]
+    per_minute = (
+        events.where(F.col("session_id").isNotNull())
+        .groupBy("session_id", minute)
+        .agg(
+            F.min("event_time").alias("_first"),
+            F.count(F.lit(1)).alias("_events"),
+            F.sum(F.when(F.col("action") == "add_to_cart", 1.0).otherwise(0.0)).alias("_adds"),
+            F.min(F.when(is_purchase(), F.col("event_time"))).alias("_purchase"),
+            *stage_flags,
+            *page_flags,
+        )
+    )
+    w = Window.partitionBy("session_id")
+    start = F.min("_minute").over(w)
+    purchase = F.min("_purchase").over(w)
+    marked = per_minute.withColumn(
+        "_early",
+        (F.col("_minute") < F.timestamp_add("MINUTE", F.lit(early_minutes), start))
+        & (purchase.isNull() | (F.col("_minute") < F.date_trunc("minute", purchase))),
+    )
+    early = F.col("_early")
+    feats = marked.groupBy("session_id").agg(
+        F.min("_first").alias("first_event_time"),
+        F.min("_purchase").isNotNull().alias("converted"),
+        F.log1p(F.sum(F.when(early, F.col("_events")).otherwise(0))).alias("early_events"),
+        sum(F.max(F.when(early, F.col(f"_page_{i}")).otherwise(0.0)) for i in range(len(PAGES))).alias("early_pages"),
+        F.sum(F.when(early, F.col("_adds")).otherwise(0.0)).alias("early_adds"),
+        *[F.max(F.when(early, F.col(f"stage_{s.index}")).otherwise(0.0)).alias(f"stage_{s.index}") for s in spec.stages[:-1]],
+    )
+    return feats.select(
         "session_id",
         "first_event_time",
-        F.col("_first_purchase").isNotNull().alias("converted"),
+        "converted",
         "early_events",
         "early_pages",
         "early_adds",
