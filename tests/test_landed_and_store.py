@@ -192,3 +192,12 @@ def test_landing_profile_agrees_with_the_csv_module(spark, folder):
         assert p.good_events == len(rows)
         assert p.newest_event_time == max(r[5] for r in rows)
         assert p.good_events + p.bad_lines == p.data_lines
+
+
+def test_command_line_runs_the_report_job_once(spark, folder):
+    from clickflow import run_reports
+
+    out = tempfile.mkdtemp(prefix="clickflow-cli-")
+    run_reports.main([folder, out])
+    assert store_jobs.read_report(spark, out, "funnel").count() == 8
+    assert store_jobs.read_report(spark, out, "device").count() >= 1
