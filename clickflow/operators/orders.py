@@ -29,10 +29,13 @@ def _first_copy(rows: DataFrame, key: list[str], tie: list[Column], keep: list[s
 
 
 def decoded(events: DataFrame) -> DataFrame:
-    """Events with ``state`` and the decoded payload struct ``m``."""
-    return events.withColumn("state", metadata_state("metadata")).withColumn(
-        "m", decode_metadata("metadata")
-    )
+    """Events with ``state`` and the decoded payload struct ``m``.
+
+    The JSON is parsed inside a generator, so filters on the payload are not
+    pushed below it and the text is parsed once per row, not once per use.
+    """
+    parsed = F.struct(metadata_state("metadata").alias("state"), decode_metadata("metadata").alias("m"))
+    return events.select("*", F.inline(F.array(parsed)))
 
 
 def metadata_decode(events: DataFrame) -> DataFrame:

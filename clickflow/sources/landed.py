@@ -93,14 +93,22 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def parse_with_header(lines: DataFrame) -> DataFrame:
-    """As ``parse_lines``, for lines that already carry their file's ``_header`` text."""
+    """As ``parse_lines``, for lines that already carry their file's ``_header`` text.
+
+    The header and the line are each split once, inside a generator: the
+    optimizer pushes filters and collapses projections through plain
+    projections, which would copy the CSV parse into every expression that
+    reads a field; it does neither through a generator.
+    """
     clean = lines.where(F.col("line_no") > 1).select(
-        *LINE_COLUMNS,
-        _strip_cr(F.col("line")).alias("_text"),
-        F.when(F.col("_header").isNotNull(), _split(_strip_cr(F.col("_header")))).alias("_h"),
+        *LINE_COLUMNS, _strip_cr(F.col("line")).alias("_text"), "_header"
     )
     data = clean.where(F.trim(F.col("_text")) != "")
-    joined = data.withColumn("_r", _split(F.col("_text")))
+    split = F.struct(
+        F.when(F.col("_header").isNotNull(), _split(_strip_cr(F.col("_header")))).alias("_h"),
+        _split(F.col("_text")).alias("_r"),
+    )
+    joined = data.select(*LINE_COLUMNS, F.inline(F.array(split)))
 
     def field(name: str) -> Column:
         expr = None

@@ -30,11 +30,11 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from clickflow.functions.metadata import decode_metadata
 from clickflow.functions.text import safe_rate
 from clickflow.model import EVENT_COLUMNS, EVENT_SCHEMA, FunnelSpec
 from clickflow.operators import funnel as fn
 from clickflow.operators import kpis, segments
+from clickflow.operators.orders import decoded
 from clickflow.operators.segments import is_purchase
 from clickflow.sources import landed, storage
 
@@ -257,7 +257,7 @@ ORDER_SCHEMA = StructType(
 
 def order_stream(stream: DataFrame) -> DataFrame:
     """Converting orders with a numeric total, each event_id once (first arrival)."""
-    orders = stream.where(is_purchase()).withColumn("order_total", decode_metadata("metadata")["order_total"])
+    orders = decoded(stream.where(is_purchase())).withColumn("order_total", F.col("m")["order_total"])
     orders = orders.where(F.col("order_total").isNotNull()).withColumn("event_date", F.to_date("event_time"))
     return first_arrivals(orders, "event_id", ["event_date", "order_total"], ["order_total"])
 
