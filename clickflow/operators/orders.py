@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickflow.functions.metadata import computed_total, decode_metadata, line_amount, metadata_state
+from clickflow.functions.metadata import computed_total, decode_metadata, is_json_object, line_amount, metadata_state
+from clickflow.model import METADATA_SCHEMA
 from clickflow.operators.segments import is_purchase
 
 
@@ -34,8 +35,10 @@ def decoded(events: DataFrame) -> DataFrame:
     The JSON is parsed inside a generator, so filters on the payload are not
     pushed below it and the text is parsed once per row, not once per use.
     """
-    parsed = F.struct(metadata_state("metadata").alias("state"), decode_metadata("metadata").alias("m"))
-    return events.select("*", F.inline(F.array(parsed)))
+    checked = events.select("*", F.inline(F.array(F.struct(is_json_object("metadata").alias("_ok")))))
+    payload = F.when(F.col("_ok"), F.from_json(F.col("metadata"), METADATA_SCHEMA))
+    state = F.when(F.col("_ok"), F.lit("valid")).when(F.col("metadata").isNotNull(), F.lit("invalid"))
+    return checked.select(*events.columns, F.inline(F.array(F.struct(state.alias("state"), payload.alias("m")))))
 
 
 def metadata_decode(events: DataFrame) -> DataFrame:
