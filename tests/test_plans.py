@@ -44,3 +44,11 @@ def test_time_range_is_pushed_into_the_scan(events):
 def test_segment_reports_share_one_scan(events):
     plan = _plan(segments.dimension_conversion(events))
     assert plan.count("FileScan parquet") == 1
+
+
+def test_landed_lines_are_split_once(spark, data_dir):
+    from clickflow.sources import landed
+
+    lines = tables.inbound_lines(spark, os.path.join(data_dir, "sf0.001"))
+    plan = _plan(landed.good_events(landed.parse_lines(lines)))
+    assert plan.count("from_csv(") == 2
