@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickflow.functions.metadata import computed_total, decode_metadata, is_json_object, line_amount, metadata_state
+from clickflow.functions.metadata import computed_total, is_json_object, line_amount, metadata_state
 from clickflow.model import METADATA_SCHEMA
 from clickflow.operators.segments import is_purchase
 
@@ -358,10 +358,10 @@ def cart_abandonment(events: DataFrame) -> DataFrame:
         [F.col("metadata").isNull(), F.col("metadata"), F.col("event_time"), F.col("page"), F.col("action")],
         ["session_id", "event_time", "page", "action", "metadata"],
     )
-    price = decode_metadata("metadata")["product_price"]
+    price = F.col("m")["product_price"]
     add = F.col("action") == F.lit("add_to_cart")
     remove = F.col("action") == F.lit("remove_from_cart")
-    per = kept.groupBy("session_id").agg(
+    per = decoded(kept).groupBy("session_id").agg(
         F.count_if(add).cast("long").alias("adds"),
         F.count_if(remove).cast("long").alias("removes"),
         F.sum(F.when(add, price)).alias("_added"),
