@@ -70,6 +70,11 @@ def session_flags(
     return rolled, names
 
 
+def count_columns(names: dict[tuple[str, str], str]) -> dict[tuple[str, str], str]:
+    """The column ``count_flags`` gives each (page, action) pair's session count."""
+    return {pair: _count(i) for i, pair in enumerate(names)}
+
+
 def count_flags(
     flags: DataFrame,
     names: dict[tuple[str, str], str],
@@ -93,7 +98,7 @@ def count_flags(
 
 def stage_rows(spec: FunnelSpec, names: dict[tuple[str, str], str]) -> Column:
     """A generator turning one row of per-pair counts into one row per stage."""
-    col_of = {pair: _count(i) for i, pair in enumerate(names)}
+    col_of = count_columns(names)
     return F.inline(
         F.array(
             *[
@@ -175,7 +180,7 @@ def funnels(events: DataFrame, specs: Sequence[FunnelSpec]) -> DataFrame:
     """
     flags, names = session_flags(events, specs)
     totals = count_flags(flags, names)
-    col_of = {pair: _count(i) for i, pair in enumerate(names)}
+    col_of = count_columns(names)
     rows = F.inline(
         F.array(
             *[

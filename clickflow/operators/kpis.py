@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.text import dollars, grouped_count, percent, safe_rate
 from clickflow.model import ASSUMED_ORDER_VALUE, FunnelSpec
-from clickflow.operators.funnel import count_flags, session_flags
+from clickflow.operators.funnel import count_columns, count_flags, session_flags
 
 _EDGE = ["first_stage_sessions", "conversions"]
 
@@ -23,7 +23,7 @@ def _edge_counts(events: DataFrame, spec: FunnelSpec, by=()) -> DataFrame:
     edge = FunnelSpec(spec.name, (spec.first, spec.last))
     flags, names = session_flags(events, edge, by)
     totals = count_flags(flags, names, by)
-    col_of = {pair: f"_sessions_{i}" for i, pair in enumerate(names)}
+    col_of = count_columns(names)
     return totals.select(
         *by,
         "rows",

@@ -263,7 +263,7 @@ def run_reports(events: DataFrame, spec: FunnelSpec, root: str, run_id: str | No
         summary = totals.select(
             F.col("rows").cast("long").alias("events"),
             F.col("all_sessions").cast("long").alias("sessions"),
-            F.col(f"_sessions_{list(names).index((PURCHASE_PAGE, PURCHASE_ACTION))}").cast("long").alias("purchase_sessions"),
+            F.col(fn.count_columns(names)[(PURCHASE_PAGE, PURCHASE_ACTION)]).cast("long").alias("purchase_sessions"),
         ).withColumn("conversion_rate", safe_rate("purchase_sessions", "sessions"))
         summary = summary.select("*", top.select("top_transition").scalar().alias("top_transition"))
         storage.write_version(summary.coalesce(1), root, "summary", run_id)
