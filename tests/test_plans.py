@@ -52,3 +52,19 @@ def test_landed_lines_are_split_once(spark, data_dir):
     lines = tables.inbound_lines(spark, os.path.join(data_dir, "sf0.001"))
     plan = _plan(landed.good_events(landed.parse_lines(lines)))
     assert plan.count("from_csv(") == 2
+
+
+def test_stage_estimates_never_shuffle_sessions(events):
+    from clickflow.operators.trends import approx_stage_sessions
+
+    plan = _plan(approx_stage_sessions(events, PURCHASE_JOURNEY))
+    assert "hashpartitioning(session_id" not in plan
+
+
+def test_page_moves_never_window_a_whole_session(events):
+    from clickflow.operators.sessions import page_moves
+
+    plan = _plan(page_moves(events))
+    lag_windows = [line for line in plan.splitlines() if "Window [" in line and "lag(" in line]
+    assert lag_windows
+    assert all("_bucket" in w for w in lag_windows)
