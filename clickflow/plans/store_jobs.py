@@ -82,6 +82,12 @@ def event_store_export_report(spark: SparkSession, root: str) -> DataFrame:
     return csv_store.read_events_csv(spark, out)
 
 
+def format_timestamps_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every event's time as export text: date, time, a dot and six fraction digits, zone-free."""
+    events = tables.click_events(spark, root)
+    return events.select("event_id", csv_store.format_timestamp("event_time").alias("timestamp"))
+
+
 def read_events_csv_report(spark: SparkSession, root: str) -> DataFrame:
     """Write the event store as a headed CSV folder and read it back as typed events."""
     out = os.path.join(storage.work_dir(spark, "csv-read"), "events")
@@ -325,3 +331,7 @@ FROM click_events
 """
 
 APPEND_EVENTS_CSV_SQL = READ_EVENTS_CSV_SQL
+
+FORMAT_TIMESTAMPS_SQL = """
+SELECT event_id, strftime(event_time, '%Y-%m-%d %H:%M:%S.%f') AS timestamp FROM click_events
+"""
