@@ -20,7 +20,7 @@ IRREGULAR = (
     r"^$|^ | $| [\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
     r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 )
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 3 << 20
 WORDS_PER_CALL = 1000
 
 
@@ -49,7 +49,7 @@ class DistinctWords:
         opens_word: np.ndarray,
         first_is_bare: bool,
         special: str = "",
-        most_words: int = 600_000,
+        most_words: int = 400_000,
     ):
         self._encode, self._opens_word, self._first_is_bare = encode, opens_word, first_is_bare
         self._whole = f"{IRREGULAR}|{special}" if special else IRREGULAR
