@@ -43,7 +43,7 @@ class WordHashes(dict):
     """64-bit hashes of words, kept for the words seen lately."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > 250_000:
             self.clear()
         self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value
@@ -84,13 +84,13 @@ def signatures(docs: DataFrame) -> DataFrame:
     """Per document: size of its set, a 128-bit fingerprint of the set, registers and band keys."""
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in (b.iloc[at : at + 500] for b in batches for at in range(0, len(b), 500)):
             sets = [shingles(t) for t in batch.text]
             held = [registers(s) for s in sets]
             keys = [_mixed(r.view("<u8") + np.arange(BANDS, dtype=np.uint64)).view(np.int64) if len(s) else [] for r, s in zip(held, sets)]
             yield pd.DataFrame(
                 {
-                    "doc_id": batch.doc_id,
+                    "doc_id": batch.doc_id.to_numpy(),
                     "size": [len(s) for s in sets],
                     "print": [_mixed(s).sum().tobytes() + np.bitwise_xor.reduce(s * PLACES[0], initial=np.uint64(0)).tobytes() for s in sets],
                     "registers": [r.tobytes() for r in held],
