@@ -8,7 +8,7 @@ suffix above or below it that comes from a smaller id.
 A suffix order of a whole corpus would move every byte many times.  Here only
 suffixes that can match meet: each window of ``LENGTH`` bytes is known by the smallest hash among
 its stretches of ``STRETCH`` bytes.  Equal windows have equal marks, and neighbouring windows mostly share one, so
-a document has one mark for about fourteen bytes.  First the marks alone are compared.  Then the text
+a document has one mark for about sixteen bytes.  First the marks alone are compared.  Then the text
 around marks found in several documents is brought together by mark and put in suffix order.
 Marks and texts travel in packed arrays, dealt into buckets of bounded size.
 """
@@ -20,13 +20,14 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.llm.distinct_words import text_slices
 from clickflow.llm.tables import documents
 
-LENGTH, STRETCH = 50, 24
+LENGTH, STRETCH = 50, 20
 #: Text whose marks meet in one bucket, on average.
 BUCKET_BYTES = 16 << 20
 SLICE_BYTES = 1 << 20
@@ -46,7 +47,7 @@ def _marks(buffer: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np
         hashes = hashes[:-width] * POWERS[width] + hashes[width:]
         width *= 2
         by_width[width] = hashes
-    hashes = by_width[16][: len(buffer) - STRETCH + 1] * POWERS[8] + by_width[8][16:]
+    hashes = by_width[16][: len(buffer) - STRETCH + 1] * POWERS[STRETCH - 16] + by_width[STRETCH - 16][16:]
     least = (hashes ^ (hashes >> np.uint64(29))) * FACTOR
     width, wanted = 1, LENGTH - STRETCH + 1
     while width * 2 <= wanted:
@@ -106,7 +107,7 @@ def _repeated_marks(texts: DataFrame, buckets: int) -> DataFrame:
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for part in text_slices(batch.column("text"), SLICE_BYTES):
+            for part in text_slices(pc.fill_null(batch.column("text"), ""), SLICE_BYTES):
                 ids = batch.column("doc_id").slice(at, len(part)).to_numpy()
                 at += len(part)
                 marks, text, _, _ = _marks(*_joined(part))
@@ -162,7 +163,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     ``docs`` has doc_id and text.  Documents without such ranges are left out, and so are rows without an id.
     Rows that repeat an id count as one document and share their ranges, so ids should be distinct.
     """
-    texts = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
+    texts = docs.select("doc_id", "text").where("doc_id is not null")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = size // BUCKET_BYTES + 1
     repeated = _repeated_marks(texts, buckets).groupBy("doc_id").agg(F.collect_list("keys").alias("keys"))
@@ -170,7 +171,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for part in text_slices(batch.column("text"), SLICE_BYTES):
+            for part in text_slices(pc.fill_null(batch.column("text"), ""), SLICE_BYTES):
                 ids = batch.column("doc_id").slice(at, len(part)).to_numpy()
                 wanted = [np.frombuffer(b"".join(k), np.int64) for k in batch.column("keys").slice(at, len(part)).to_pylist()]
                 at += len(part)
@@ -249,7 +250,11 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
     schema = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("removed", pa.list_(span)), ("kept", pa.binary())])
-    joined = docs.select("doc_id", "text").join(repeated_spans(docs), "doc_id", "left").select("doc_id", "text", "starts", "ends")
+    # read just as repeated_spans reads them, so that Spark moves the texts once
+    texts = docs.select("doc_id", "text").where("doc_id is not null")
+    joined = texts.join(repeated_spans(docs), "doc_id", "left").select("doc_id", "text", "starts", "ends")
+    no_places = F.lit(None).cast("array<bigint>")
+    joined = joined.unionAll(docs.where("doc_id is null").select("doc_id", "text", no_places, no_places))
     return joined.mapInArrow(remove, "doc_id long, n_bytes long, removed array<struct<start: bigint, end: bigint>>, kept binary")
 
 
