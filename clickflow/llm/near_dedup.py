@@ -33,6 +33,8 @@ MANTISSA_BITS = 10
 CENTRE_ROUNDS = 3
 #: Candidates are confirmed when their estimate is no further below the wanted similarity (five deviations).
 MARGIN = 0.2
+#: Registers whose last bits differ, of 128: 16 on average at a similarity of 0.75, this many beyond five deviations.
+MOST_ODD = 35
 
 _draw = np.random.default_rng(5)
 FACTORS = _draw.integers(1 << 62, 1 << 63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -81,7 +83,7 @@ def registers(hashes: np.ndarray) -> np.ndarray:
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """Per document: size of its set, a 128-bit fingerprint of the set, registers and band keys."""
+    """Per document: size of its set, a 128-bit fingerprint of the set, registers, band keys, and the registers' last bits."""
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in (b.iloc[at : at + 500] for b in batches for at in range(0, len(b), 500)):
@@ -95,10 +97,11 @@ def signatures(docs: DataFrame) -> DataFrame:
                     "print": [_mixed(s).sum().tobytes() + np.bitwise_xor.reduce(s * PLACES[0], initial=np.uint64(0)).tobytes() for s in sets],
                     "registers": [r.tobytes() for r in held],
                     "keys": keys,
+                    "odd": [np.packbits((r & 1).astype(bool)).view(np.int64) for r in held],
                 }
             )
 
-    schema = "doc_id long, size long, print binary, registers binary, keys array<bigint>"
+    schema = "doc_id long, size long, print binary, registers binary, keys array<bigint>, odd array<bigint>"
     return docs.select("doc_id", text_of().alias("text")).mapInPandas(sign, schema)
 
 
@@ -155,17 +158,19 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     firsts = signed.join(classes.select(F.col("class").alias("doc_id")), "doc_id", "left_semi")
     firsts = firsts.where("size > 0").dropDuplicates(["doc_id"])
     in_bands = firsts.select(F.col("doc_id").alias("member"), F.explode("keys").alias("bucket"))
-    shared = in_bands.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1").select("bucket")
+    shared = in_bands.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     buckets = saved(in_bands.join(shared, "bucket"), "shared-buckets")
+    hubs = buckets.groupBy("member").agg(F.sum("members").alias("hub"))
+    buckets = saved(buckets.drop("members").join(hubs, "member"), "ranked-buckets")
     candidates = buckets.select(F.col("member").alias("doc_id")).distinct()
-    signed_candidates = saved(firsts.select("doc_id", "size", "registers").join(candidates, "doc_id", "left_semi"), "candidates")
+    signed_candidates = saved(firsts.select("doc_id", "size", "registers", "odd").join(candidates, "doc_id", "left_semi"), "candidates")
     texts = docs.join(candidates, "doc_id", "left_semi").select("doc_id", text_of().alias("text"))
     texts = saved(texts, "candidate-texts")
 
     links, found = None, None
     for turn in range(CENTRE_ROUNDS + 1):
         open_buckets = _open_buckets(buckets, found)
-        pairs = _with_centre(open_buckets, turn) if turn < CENTRE_ROUNDS else _across(open_buckets)
+        pairs = _with_centre(open_buckets, turn) if turn < CENTRE_ROUNDS else _across(open_buckets, signed_candidates)
         new = _confirmed(pairs, signed_candidates, texts, percent)
         links = new if links is None else links.unionAll(new)
         if turn == 0 or not new.isEmpty():
@@ -183,7 +188,7 @@ def _open_buckets(buckets: DataFrame, found: DataFrame | None) -> DataFrame:
     if found is None:
         return buckets.withColumn("component", F.col("member"))
     now = buckets.join(found, buckets["member"] == found["node"], "left").select(
-        "bucket", "member", F.coalesce("component", "member").alias("component")
+        "bucket", "member", "hub", F.coalesce("component", "member").alias("component")
     )
     mixed = now.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     return saved(now.join(mixed.select("bucket"), "bucket"), "open-buckets")
@@ -194,21 +199,32 @@ def _ordered(a: Column, b: Column) -> list[Column]:
 
 
 def _with_centre(buckets: DataFrame, turn: int) -> DataFrame:
-    """Each member paired with one centre of its bucket, if they are not connected; the centre changes by turn."""
-    order = F.col("member") if turn == 0 else F.xxhash64("member", F.lit(turn))
+    """Each member paired with one centre of its bucket, if they are not connected; the centre changes by turn.
+
+    The first centre is the member that shares buckets with most others.  Copies changed in different
+    places may each be near their original but not near one another, and the original is such a member.
+    """
+    order = -F.col("hub") if turn == 0 else F.xxhash64("member", F.lit(turn))
     centres = buckets.groupBy("bucket").agg(F.min(F.struct(order.alias("place"), "member", "component")).alias("centre"))
     apart = buckets.join(centres, "bucket").where(F.col("component") != F.col("centre.component"))
     return apart.select(*_ordered(F.col("centre.member"), F.col("member"))).distinct()
 
 
-def _across(buckets: DataFrame) -> DataFrame:
-    """All pairs of bucket members in different components, found from outside the bucket's largest component."""
+def _across(buckets: DataFrame, signed: DataFrame) -> DataFrame:
+    """Pairs of bucket members in different components, found from outside the bucket's largest component.
+
+    Pairs whose registers' last bits exclude a link are never made.
+    """
     sizes = buckets.groupBy("bucket", "component").agg(F.count("*").alias("members"))
     largest = sizes.groupBy("bucket").agg(F.max_by("component", F.struct("members", "component")).alias("largest"))
-    outside = buckets.join(largest, "bucket").where("component <> largest")
-    outside = outside.select("bucket", F.col("member").alias("other"), F.col("component").alias("other_component"))
-    pairs = outside.join(buckets, "bucket").where("component <> other_component")
-    return pairs.select(*_ordered(F.col("member"), F.col("other"))).distinct()
+    bits = signed.select(F.col("doc_id").alias("member"), F.col("odd")[0].alias("odd_0"), F.col("odd")[1].alias("odd_1"))
+    buckets = buckets.drop("hub").join(bits, "member")
+    outside = buckets.join(largest, "bucket").where("component <> largest").drop("largest")
+    outside = outside.select("bucket", *[F.col(c).alias(f"other_{c}") for c in outside.columns if c != "bucket"])
+    odd = [F.bit_count(F.col(c).bitwiseXOR(F.col(f"other_{c}"))) for c in ("odd_0", "odd_1")]
+    near = (odd[0] + odd[1] <= MOST_ODD)
+    pairs = outside.join(buckets, "bucket").where((F.col("component") != F.col("other_component")) & near)
+    return pairs.select(*_ordered(F.col("member"), F.col("other_member"))).distinct()
 
 
 def without_near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
