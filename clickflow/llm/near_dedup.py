@@ -16,6 +16,7 @@ still unconnected in a bucket is compared with each of the bucket's other compon
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -33,8 +34,9 @@ MANTISSA_BITS = 10
 CENTRE_ROUNDS = 3
 #: Candidates are confirmed when their estimate is no further below the wanted similarity (five deviations).
 MARGIN = 0.2
-#: Registers whose last bits differ, of 128: 16 on average at a similarity of 0.75, this many beyond five deviations.
-MOST_ODD = 35
+#: How many last bits of each register are compared while pairs are made, and how many of the 128 registers may
+#: differ in them: 31 do on average at a similarity of 0.75, and the limit is nearly five deviations above.
+LAST_BITS, MOST_DIFFERENT = 5, 54
 
 _draw = np.random.default_rng(5)
 FACTORS = _draw.integers(1 << 62, 1 << 63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -97,11 +99,11 @@ def signatures(docs: DataFrame) -> DataFrame:
                     "print": [_mixed(s).sum().tobytes() + np.bitwise_xor.reduce(s * PLACES[0], initial=np.uint64(0)).tobytes() for s in sets],
                     "registers": [r.tobytes() for r in held],
                     "keys": keys,
-                    "odd": [np.packbits((r & 1).astype(bool)).view(np.int64) for r in held],
+                    "bits": [np.packbits(r >> np.arange(LAST_BITS)[:, None] & 1, axis=1).view(np.int64).ravel() for r in held],
                 }
             )
 
-    schema = "doc_id long, size long, print binary, registers binary, keys array<bigint>, odd array<bigint>"
+    schema = "doc_id long, size long, print binary, registers binary, keys array<bigint>, bits array<bigint>"
     return docs.select("doc_id", text_of().alias("text")).mapInPandas(sign, schema)
 
 
@@ -163,7 +165,7 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     hubs = buckets.groupBy("member").agg(F.sum("members").alias("hub"))
     buckets = saved(buckets.drop("members").join(hubs, "member"), "ranked-buckets")
     candidates = buckets.select(F.col("member").alias("doc_id")).distinct()
-    signed_candidates = saved(firsts.select("doc_id", "size", "registers", "odd").join(candidates, "doc_id", "left_semi"), "candidates")
+    signed_candidates = saved(firsts.select("doc_id", "size", "registers", "bits").join(candidates, "doc_id", "left_semi"), "candidates")
     texts = docs.join(candidates, "doc_id", "left_semi").select("doc_id", text_of().alias("text"))
     texts = saved(texts, "candidate-texts")
 
@@ -217,12 +219,14 @@ def _across(buckets: DataFrame, signed: DataFrame) -> DataFrame:
     """
     sizes = buckets.groupBy("bucket", "component").agg(F.count("*").alias("members"))
     largest = sizes.groupBy("bucket").agg(F.max_by("component", F.struct("members", "component")).alias("largest"))
-    bits = signed.select(F.col("doc_id").alias("member"), F.col("odd")[0].alias("odd_0"), F.col("odd")[1].alias("odd_1"))
+    words = [f"bits_{i}" for i in range(2 * LAST_BITS)]
+    bits = signed.select(F.col("doc_id").alias("member"), *[F.col("bits")[i].alias(w) for i, w in enumerate(words)])
     buckets = buckets.drop("hub").join(bits, "member")
     outside = buckets.join(largest, "bucket").where("component <> largest").drop("largest")
     outside = outside.select("bucket", *[F.col(c).alias(f"other_{c}") for c in outside.columns if c != "bucket"])
-    odd = [F.bit_count(F.col(c).bitwiseXOR(F.col(f"other_{c}"))) for c in ("odd_0", "odd_1")]
-    near = (odd[0] + odd[1] <= MOST_ODD)
+    unlike = [F.col(w).bitwiseXOR(F.col(f"other_{w}")) for w in words]
+    different = sum(F.bit_count(reduce(Column.bitwiseOR, unlike[half::2])) for half in (0, 1))
+    near = different <= MOST_DIFFERENT
     pairs = outside.join(buckets, "bucket").where((F.col("component") != F.col("other_component")) & near)
     return pairs.select(*_ordered(F.col("member"), F.col("other_member"))).distinct()
 
