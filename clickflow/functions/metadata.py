@@ -20,6 +20,7 @@ VALID = "valid"
 INVALID = "invalid"
 # Any object fits this schema; only the shape of the text is checked.
 _PROBE_SCHEMA = "array<struct<_probe:string>>"
+_FIELD_SCHEMA = "struct<_value:struct<_probe:string>,_end:int>"
 _STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -31,7 +32,9 @@ def is_json_object(text: Column | str = "metadata") -> Column:
     """True when the text is one JSON object, False when not, NULL for NULL."""
     t = _col(text)
     wrapped = F.from_json(F.concat(F.lit("["), t, F.lit("]")), _PROBE_SCHEMA, _STRICT)
-    strict = (F.size(wrapped) == 1) & wrapped[0].isNotNull()
+    # A parser stops at a bracket that closes early; a field after the text shows that it got past it.
+    field = F.from_json(F.concat(F.lit('{"_value":'), t, F.lit(',"_end":1}')), _FIELD_SCHEMA, _STRICT)
+    strict = (F.size(wrapped) == 1) & wrapped[0].isNotNull() & field["_value"].isNotNull() & (field["_end"] == 1)
     return F.when(t.isNotNull(), F.coalesce(strict, F.lit(False)))
 
 

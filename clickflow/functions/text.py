@@ -87,8 +87,9 @@ def parse_percent(c: Column | str) -> Column:
     Surrounding spaces and one trailing '%' are removed, and the number is
     divided by 100; text that is already a bare number is divided too.
     """
-    stripped = F.regexp_replace(F.trim(_col(c)), r"%$", "")
-    return F.trim(stripped).try_cast("double") / F.lit(100.0)
+    number = F.trim(F.regexp_replace(F.trim(_col(c)), r"%$", ""))
+    plain = number.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")  # a cast alone also takes '40d' and 'NaN'
+    return F.when(plain, number.try_cast("double")) / F.lit(100.0)
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:

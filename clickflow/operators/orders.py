@@ -191,7 +191,8 @@ def top_products(events: DataFrame, k: int = 10) -> DataFrame:
         )
     )
     names = (
-        lines.groupBy("product_id", "product_name")
+        lines.where(F.col("product_name").isNotNull())
+        .groupBy("product_id", "product_name")
         .agg(F.count(F.lit(1)).alias("n"))
         .groupBy("product_id")
         .agg(F.min_by("product_name", F.struct(-F.col("n"), F.col("product_name"))).alias("product_name"))

@@ -280,9 +280,18 @@ def run_reports(events: DataFrame, spec: FunnelSpec, root: str, run_id: str | No
 
 def report_run_report(spark: SparkSession, root: str) -> DataFrame:
     """Run the batch report job over the event store into a fresh report folder."""
-    events = tables.click_events(spark, root)
     spec = funnel_spec(tables.funnel_steps(spark, root))
-    return run_reports(events, spec, storage.work_dir(spark, "reports"))
+    return run_reports(stored_events(spark, root), spec, storage.work_dir(spark, "reports"))
+
+
+def stored_events(spark: SparkSession, root: str) -> DataFrame:
+    """The event store; no events when it does not exist yet."""
+    try:
+        return tables.click_events(spark, root)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return empty_events(spark)
 
 
 def read_report(spark: SparkSession, root: str, name: str) -> DataFrame:

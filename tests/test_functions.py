@@ -69,3 +69,25 @@ def test_repair_rewrites_17_of_42_pairs_and_is_idempotent(spark):
         (repaired_action() != F.col("action")).alias("changed")
     )
     assert twice.where("changed").count() == 0
+
+
+def test_only_one_whole_json_object_is_valid(spark):
+    from clickflow.functions.metadata import is_json_object
+
+    texts = {"{}": True, '{"a": 1}': True, ' {"a": {"b": []}} ': True, "{}]": False, '{"a":1}] junk': False, "{},{}": False, "[]": False, "": False, '{"a"': False, "{}}": False}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", is_json_object("t").alias("ok")).collect()
+    assert {r.t: r.ok for r in rows} == texts
+
+
+def test_only_plain_numbers_are_percents(spark):
+    from clickflow.functions.text import parse_percent
+
+    texts = {"40%": 0.4, " 37.5 %": 0.375, "40d%": None, "NaN": None, "Infinity%": None, "N/A": None, "-5": -0.05}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_percent("t").alias("rate")).collect()
+    assert {r.t: r.rate for r in rows} == texts
+
+
+def test_an_absent_event_store_has_no_events(spark, tmp_path):
+    from clickflow.plans.store_jobs import stored_events
+
+    assert stored_events(spark, str(tmp_path)).count() == 0
