@@ -11,6 +11,7 @@ Equal sets are one class from the start.  In a bucket of a band, all members are
 with one centre; members already connected need no further comparison, so large groups
 of copies never become pairs.  After a few rounds with other centres, what is
 still unconnected in a bucket is compared with each of the bucket's other components.
+Small bitmaps of the sets prove most of these pairs to be too different before they are made.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ MARGIN = 0.2
 #: How many last bits of each register are compared while pairs are made, and how many of the 128 registers may
 #: differ in them: 31 do on average at a similarity of 0.75, and the limit is nearly five deviations above.
 LAST_BITS, MOST_DIFFERENT = 5, 54
+#: Length of a set's bitmap.  A shingle flips one bit, so two bitmaps differ in no more bits than their sets in shingles.
+BITMAP_BITS = 1024
 
 _draw = np.random.default_rng(5)
 FACTORS = _draw.integers(1 << 62, 1 << 63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -84,8 +87,14 @@ def registers(hashes: np.ndarray) -> np.ndarray:
     return ((64 - np.minimum(bits, 64)) << MANTISSA_BITS | ((fraction - 0.5) * (2 << MANTISSA_BITS)).astype(np.int64)).astype("<u2")
 
 
+def bitmap(hashes: np.ndarray) -> np.ndarray:
+    """Whether an odd number of the set's shingles falls on each place, as 64-bit words."""
+    odd = np.bincount((hashes % np.uint64(BITMAP_BITS)).astype(np.int64), minlength=BITMAP_BITS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def signatures(docs: DataFrame) -> DataFrame:
-    """Per document: size of its set, a 128-bit fingerprint of the set, registers, band keys, and the registers' last bits."""
+    """Per document: size of its set, a 128-bit fingerprint of the set, registers, band keys, the registers' last bits, and a bitmap."""
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in (b.iloc[at : at + 500] for b in batches for at in range(0, len(b), 500)):
@@ -100,10 +109,11 @@ def signatures(docs: DataFrame) -> DataFrame:
                     "registers": [r.tobytes() for r in held],
                     "keys": keys,
                     "bits": [np.packbits(r >> np.arange(LAST_BITS)[:, None] & 1, axis=1).view(np.int64).ravel() for r in held],
+                    "bitmap": [bitmap(s) for s in sets],
                 }
             )
 
-    schema = "doc_id long, size long, print binary, registers binary, keys array<bigint>, bits array<bigint>"
+    schema = "doc_id long, size long, print binary, registers binary, keys array<bigint>, bits array<bigint>, bitmap array<bigint>"
     return docs.select("doc_id", text_of().alias("text")).mapInPandas(sign, schema)
 
 
@@ -165,14 +175,14 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     hubs = buckets.groupBy("member").agg(F.sum("members").alias("hub"))
     buckets = saved(buckets.drop("members").join(hubs, "member"), "ranked-buckets")
     candidates = buckets.select(F.col("member").alias("doc_id")).distinct()
-    signed_candidates = saved(firsts.select("doc_id", "size", "registers", "bits").join(candidates, "doc_id", "left_semi"), "candidates")
+    signed_candidates = saved(firsts.select("doc_id", "size", "registers", "bits", "bitmap").join(candidates, "doc_id", "left_semi"), "candidates")
     texts = docs.join(candidates, "doc_id", "left_semi").select("doc_id", text_of().alias("text"))
     texts = saved(texts, "candidate-texts")
 
     links, found = None, None
     for turn in range(CENTRE_ROUNDS + 1):
         open_buckets = _open_buckets(buckets, found)
-        pairs = _with_centre(open_buckets, turn) if turn < CENTRE_ROUNDS else _across(open_buckets, signed_candidates)
+        pairs = _with_centre(open_buckets, turn) if turn < CENTRE_ROUNDS else _across(open_buckets, signed_candidates, percent)
         new = _confirmed(pairs, signed_candidates, texts, percent)
         links = new if links is None else links.unionAll(new)
         if turn == 0 or not new.isEmpty():
@@ -212,22 +222,29 @@ def _with_centre(buckets: DataFrame, turn: int) -> DataFrame:
     return apart.select(*_ordered(F.col("centre.member"), F.col("member"))).distinct()
 
 
-def _across(buckets: DataFrame, signed: DataFrame) -> DataFrame:
+def _different_bits(words: list[str]) -> list[Column]:
+    return [F.col(w).bitwiseXOR(F.col(f"other_{w}")) for w in words]
+
+
+def _across(buckets: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
     """Pairs of bucket members in different components, found from outside the bucket's largest component.
 
-    Pairs whose registers' last bits exclude a link are never made.
+    Pairs are never made when their bitmaps prove, or their registers' last bits show, that they are not linked.
     """
     sizes = buckets.groupBy("bucket", "component").agg(F.count("*").alias("members"))
     largest = sizes.groupBy("bucket").agg(F.max_by("component", F.struct("members", "component")).alias("largest"))
-    words = [f"bits_{i}" for i in range(2 * LAST_BITS)]
-    bits = signed.select(F.col("doc_id").alias("member"), *[F.col("bits")[i].alias(w) for i, w in enumerate(words)])
-    buckets = buckets.drop("hub").join(bits, "member")
+    bits = [f"bits_{i}" for i in range(2 * LAST_BITS)]
+    maps = [f"bitmap_{i}" for i in range(BITMAP_BITS // 64)]
+    words = [F.col(c)[i].alias(w) for c, names in (("bits", bits), ("bitmap", maps)) for i, w in enumerate(names)]
+    buckets = buckets.drop("hub").join(signed.select(F.col("doc_id").alias("member"), "size", *words), "member")
     outside = buckets.join(largest, "bucket").where("component <> largest").drop("largest")
     outside = outside.select("bucket", *[F.col(c).alias(f"other_{c}") for c in outside.columns if c != "bucket"])
-    unlike = [F.col(w).bitwiseXOR(F.col(f"other_{w}")) for w in words]
+    apart = F.col("component") != F.col("other_component")
+    only_in_one = sum(F.bit_count(x) for x in _different_bits(maps))
+    possible = only_in_one * (100 + percent) <= (F.col("size") + F.col("other_size")) * (100 - percent)
+    unlike = _different_bits(bits)
     different = sum(F.bit_count(reduce(Column.bitwiseOR, unlike[half::2])) for half in (0, 1))
-    near = different <= MOST_DIFFERENT
-    pairs = outside.join(buckets, "bucket").where((F.col("component") != F.col("other_component")) & near)
+    pairs = outside.join(buckets, "bucket").where(apart & possible & (different <= MOST_DIFFERENT))
     return pairs.select(*_ordered(F.col("member"), F.col("other_member"))).distinct()
 
 
