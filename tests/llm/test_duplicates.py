@@ -5,9 +5,11 @@ from __future__ import annotations
 import re
 from itertools import combinations
 
+import numpy as np
+
 from clickflow.llm.components import components
 from clickflow.llm.exact_dedup import equal_texts, without_copies
-from clickflow.llm.near_dedup import near_copies, without_near_copies
+from clickflow.llm.near_dedup import bitmap, near_copies, without_near_copies
 from clickflow.llm.repeated_passages import LENGTH, without_repeats
 from tests.llm.rows import SCHEMA, invented_documents, texts_of
 
@@ -43,6 +45,14 @@ def test_near_copies_are_the_components_of_similar_sets(spark):
     assert {r.doc_id for r in kept.collect()} == set(group.values())
 
 
+def test_bitmaps_never_differ_in_more_bits_than_their_sets_in_members():
+    draw = np.random.default_rng(3)
+    for size in (0, 1, 40, 5000):
+        a, b = (np.unique(draw.integers(0, 2 * size + 1, size, dtype=np.uint64)) for _ in range(2))
+        different = sum(int(x).bit_count() for x in (bitmap(a) ^ bitmap(b)).view(np.uint64))
+        assert different <= len(np.setxor1d(a, b))
+
+
 def test_passages_of_earlier_documents_are_removed(spark):
     docs = invented_documents(spark, 60)
     seen: dict[bytes, int] = {}
