@@ -2,9 +2,9 @@
 
 A funnel is an ordered list of stages; an event reaches a stage when its
 ``page`` and ``action`` both equal the stage's, exactly.  Funnel definitions
-live in a small table (``funnel_steps``) and are read into a ``FunnelSpec``
-on the driver, bounded by ``MAX_STAGES``, so every operator can turn the
-stages into plain Catalyst predicates instead of joining the event table.
+live in a small table (``funnel_steps``).  A report on one funnel reads that
+funnel's stages into a ``FunnelSpec`` on the driver and turns them into plain
+Catalyst predicates instead of joining the event table.
 """
 
 from __future__ import annotations
@@ -102,10 +102,6 @@ SEVERITY_MEDIUM = 0.15
 PURCHASE_PAGE = "payment_page"
 PURCHASE_ACTION = "purchase"
 
-# Funnel definitions are configuration; reading more than this many stages
-# means the table is not a funnel definition.
-MAX_STAGES = 256
-
 
 @dataclass(frozen=True)
 class Stage:
@@ -157,31 +153,12 @@ PURCHASE_JOURNEY = FunnelSpec(
 )
 
 
-def funnel_specs(steps: DataFrame) -> dict[str, FunnelSpec]:
-    """Read every funnel definition of a ``funnel_steps`` table.
-
-    The table is configuration, so it is read to the driver, but only up to
-    ``MAX_STAGES`` rows; a larger table is rejected rather than collected.
-    """
-    rows = steps.select("funnel_name", "stage_index", "stage_label", "page", "action").limit(MAX_STAGES + 1).collect()
-    if len(rows) > MAX_STAGES:
-        raise ValueError(f"funnel_steps holds more than {MAX_STAGES} stages")
-    rows = list(dict.fromkeys(tuple(r) for r in rows))
-    by_name: dict[str, list[Stage]] = {}
-    for funnel_name, stage_index, stage_label, page, action in rows:
-        by_name.setdefault(funnel_name, []).append(Stage(int(stage_index), stage_label, page, action))
-    specs = {}
-    for name, stages in by_name.items():
-        stages.sort(key=lambda s: s.index)
-        if len({s.index for s in stages}) != len(stages):
-            raise ValueError(f"funnel {name!r} defines a stage index twice")
-        specs[name] = FunnelSpec(name, tuple(stages))
-    return specs
-
-
 def funnel_spec(steps: DataFrame, name: str = DEFAULT_FUNNEL) -> FunnelSpec:
     """The definition of one funnel from a ``funnel_steps`` table."""
-    specs = funnel_specs(steps.where(F.col("funnel_name") == F.lit(name)))
-    if name not in specs:
+    rows = steps.where(F.col("funnel_name") == F.lit(name)).select("stage_index", "stage_label", "page", "action")
+    stages = sorted((Stage(*r) for r in rows.distinct().collect()), key=lambda s: s.index)
+    if not stages:
         raise ValueError(f"funnel {name!r} is not defined")
-    return specs[name]
+    if len({s.index for s in stages}) != len(stages):
+        raise ValueError(f"funnel {name!r} defines a stage index twice")
+    return FunnelSpec(name, tuple(stages))

@@ -172,30 +172,21 @@ def funnel_by_segment(events: DataFrame, spec: FunnelSpec, column: str) -> DataF
     )
 
 
-def funnels(events: DataFrame, specs: Sequence[FunnelSpec]) -> DataFrame:
-    """Every funnel of ``specs`` from one pass over the events.
+def funnels(events: DataFrame, steps: DataFrame) -> DataFrame:
+    """Every funnel of a ``funnel_steps`` table, with any number of stages.
 
-    Each distinct (page, action) pair gets one flag, however many funnels
-    use it; the counts are then fanned out to the stages of each funnel.
+    Sessions are counted once per page and action, however many stages use
+    the pair; the stages then look up their counts.
     """
-    flags, names = session_flags(events, specs)
-    totals = count_flags(flags, names)
-    col_of = count_columns(names)
-    rows = F.inline(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(spec.name).alias("funnel_name"),
-                    F.lit(s.index).cast("int").alias("stage_index"),
-                    F.lit(s.label).alias("stage_label"),
-                    F.col(col_of[(s.page, s.action)]).cast("long").alias("sessions"),
-                )
-                for spec in specs
-                for s in spec.stages
-            ]
-        )
+    steps = steps.select("funnel_name", F.col("stage_index").cast("int"), "stage_label", "page", "action").distinct()
+    wanted = events.join(steps.select("page", "action"), ["page", "action"], "left_semi").where("session_id is not null")
+    visits = wanted.select("page", "action", "session_id").distinct()
+    reached = visits.groupBy("page", "action").agg(F.count("*").alias("_reached"))
+    counts = steps.join(reached, ["page", "action"], "left").select(
+        "*",
+        F.coalesce("_reached", F.lit(0).cast("long")).alias("sessions"),
+        events.select(F.count_distinct("session_id")).scalar().alias("all_sessions"),
     )
-    counts = totals.select("all_sessions", rows)
     return with_rates(counts, by=["funnel_name"]).select(
         "funnel_name",
         "stage_index",

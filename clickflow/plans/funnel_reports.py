@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
-from clickflow.model import DEFAULT_FUNNEL, funnel_spec, funnel_specs
+from clickflow.model import DEFAULT_FUNNEL, funnel_spec
 from clickflow.operators import funnel as fn
 from clickflow.sources import tables
 
@@ -81,10 +81,8 @@ def segment_filtered_funnel_report(
 
 
 def funnel_by_definition_report(spark: SparkSession, root: str) -> DataFrame:
-    """The funnel of every definition in funnel_steps, from one pass."""
-    events = tables.click_events(spark, root)
-    specs = funnel_specs(tables.funnel_steps(spark, root))
-    return fn.funnels(events, [specs[k] for k in sorted(specs)])
+    """The funnel of every definition in funnel_steps."""
+    return fn.funnels(tables.click_events(spark, root), tables.funnel_steps(spark, root))
 
 
 def stage_event_filter_report(

@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from clickflow.model import funnel_spec
 from clickflow.operators import funnel as fn
 from clickflow.operators import kpis, orders, quality, segments
 from clickflow.plans.funnel_reports import in_time_range
@@ -96,3 +97,16 @@ def test_orders_and_carts(events):
 def test_action_repair(events):
     fixed = quality.action_repair(events).where(F.col("repaired")).collect()
     assert [(r.event_id, r.action, r.original_action) for r in fixed] == [("e18", "click", "begin_checkout")]
+
+
+def test_funnel_definitions_may_have_any_number_of_stages(spark):
+    events = spark.createDataFrame(
+        [("s", "p1", "a"), (None, "p2", "a"), ("t", "p9", "a"), ("t", "p9", "a")], "session_id string, page string, action string"
+    )
+    steps = spark.createDataFrame(
+        [("long", i, f"stage {i}", f"p{i}", "a") for i in range(257)],
+        "funnel_name string, stage_index int, stage_label string, page string, action string",
+    )
+    found = {r.stage_index: (r.sessions, r.conversion_rate) for r in fn.funnels(events, steps).collect()}
+    assert found == {i: (1, 0.5) if i in (1, 9) else (0, 0.0) for i in range(257)}
+    assert len(funnel_spec(steps, "long").stages) == 257
