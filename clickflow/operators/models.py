@@ -18,51 +18,43 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickflow.functions.metadata import decode_metadata
 from clickflow.model import PAGES, FunnelSpec
+from clickflow.operators.orders import user_rollup
 from clickflow.operators.segments import is_purchase
 
 SEED = 42
 
 
 def shopper_features(events: DataFrame) -> DataFrame:
-    """Per shopper: sessions, events per session, purchase rate, devices, sources, revenue."""
-    users = events.where(F.col("user_id").isNotNull())
-    total = decode_metadata("metadata")["order_total"]
-    per_session = users.groupBy("user_id", "session_id").agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.bool_or(is_purchase()).alias("_p"),
-        F.sum(F.when(is_purchase(), total)).alias("_rev"),
+    """Per shopper: sessions, events, purchasing sessions, revenue (each order once), devices, sources."""
+    reach = (
+        events.where(F.col("user_id").isNotNull())
+        .groupBy("user_id")
+        .agg(F.count_distinct("device").cast("int").alias("devices"), F.count_distinct("traffic_source").cast("int").alias("sources"))
     )
-    per_user = per_session.groupBy("user_id").agg(
-        F.count("session_id").alias("sessions"),
-        F.sum("_rows").alias("events"),
-        F.count_if(F.col("session_id").isNotNull() & F.col("_p")).alias("purchase_sessions"),
-        F.coalesce(F.sum("_rev"), F.lit(0)).cast("double").alias("revenue"),
-    )
-    reach = users.groupBy("user_id").agg(
-        F.count_distinct("device").alias("devices"), F.count_distinct("traffic_source").alias("sources")
-    )
-    return per_user.join(reach, "user_id").select(
+    return user_rollup(events).join(reach, "user_id").select(
         "user_id",
-        F.col("sessions").cast("long").alias("sessions"),
-        F.col("events").cast("long").alias("events"),
-        F.col("purchase_sessions").cast("long").alias("purchase_sessions"),
-        "revenue",
-        F.col("devices").cast("int").alias("devices"),
-        F.col("sources").cast("int").alias("sources"),
+        "sessions",
+        "events",
+        "purchase_sessions",
+        F.col("revenue").cast("double").alias("revenue"),
+        "devices",
+        "sources",
     )
 
 
-CLUSTER_INPUTS = ["_log_sessions", "_events_per_session", "_purchase_rate", "_log_revenue", "devices", "sources"]
+CLUSTER_INPUTS = ["_log_sessions", "_log_events_per_session", "_purchase_rate", "_log_revenue", "devices", "sources"]
 
 
 def user_clusters(events: DataFrame, k: int = 4, seed: int = SEED) -> DataFrame:
-    """Shoppers grouped into ``k`` behaviour clusters by k-means on scaled features."""
+    """Shoppers grouped into ``k`` behaviour clusters by k-means on scaled features.
+
+    Counts and revenue enter as logarithms, so one crawler does not flatten the differences between shoppers.
+    """
     feats = shopper_features(events).select(
         "*",
         F.log1p("sessions").alias("_log_sessions"),
-        (F.col("events") / F.greatest(F.col("sessions"), F.lit(1))).cast("double").alias("_events_per_session"),
+        F.log1p(F.col("events") / F.greatest(F.col("sessions"), F.lit(1))).alias("_log_events_per_session"),
         (F.col("purchase_sessions") / F.greatest(F.col("sessions"), F.lit(1))).cast("double").alias("_purchase_rate"),
         F.log1p("revenue").alias("_log_revenue"),
     )
@@ -88,16 +80,16 @@ def user_clusters(events: DataFrame, k: int = 4, seed: int = SEED) -> DataFrame:
     )
 
 
-def session_early_features(events: DataFrame, spec: FunnelSpec, early_minutes: int = 10) -> DataFrame:
-    """Per session: what it did in its first minutes before purchasing, and its outcome.
+def session_early_features(events: DataFrame, spec: FunnelSpec, early_minutes: int = 2) -> DataFrame:
+    """Per session still without a purchase after its first minutes: what it did in them, and its outcome.
 
     Events are first reduced to one row per (session, minute) with counts and
     flags -- a partial aggregate, so a huge session shrinks to one row per
     minute it was active.  The early window is the session's first
-    ``early_minutes`` minutes, ending before the minute of its first
-    converting purchase, so the label never leaks into the features.  The
-    window over a session's minute rows is bounded by how long it ran, not
-    by how many events it has.
+    ``early_minutes`` minutes, whatever the outcome.  Sessions that purchase
+    within it are left out: there is nothing left to predict.  The window over a
+    session's minute rows is bounded by how long it ran, not by how many
+    events it has.
     """
     minute = F.date_trunc("minute", F.col("event_time")).alias("_minute")
     stage_flags = [
@@ -116,16 +108,12 @@ def session_early_features(events: DataFrame, spec: FunnelSpec, early_minutes: i
             *page_flags,
         )
     )
-    w = Window.partitionBy("session_id")
-    start = F.min("_minute").over(w)
-    purchase = F.min("_purchase").over(w)
-    marked = per_minute.withColumn(
-        "_early",
-        (F.col("_minute") < F.timestamp_add("MINUTE", F.lit(early_minutes), start))
-        & (purchase.isNull() | (F.col("_minute") < F.date_trunc("minute", purchase))),
-    )
+    whole = Window.partitionBy("session_id")
+    early_end = F.timestamp_add("MINUTE", F.lit(early_minutes), F.min("_minute").over(whole))
+    marked = per_minute.select("*", (F.col("_minute") < early_end).alias("_early"), early_end.alias("_early_end"))
     early = F.col("_early")
     feats = marked.groupBy("session_id").agg(
+        F.coalesce(F.min("_purchase") < F.min("_early_end"), F.lit(False)).alias("_bought_early"),
         F.min("_first").alias("first_event_time"),
         F.min("_purchase").isNotNull().alias("converted"),
         F.log1p(F.sum(F.when(early, F.col("_events")).otherwise(0))).alias("early_events"),
@@ -133,7 +121,7 @@ def session_early_features(events: DataFrame, spec: FunnelSpec, early_minutes: i
         F.sum(F.when(early, F.col("_adds")).otherwise(0.0)).alias("early_adds"),
         *[F.max(F.when(early, F.col(f"stage_{s.index}")).otherwise(0.0)).alias(f"stage_{s.index}") for s in spec.stages[:-1]],
     )
-    return feats.select(
+    return feats.where(~F.col("_bought_early")).select(
         "session_id",
         "first_event_time",
         "converted",
@@ -145,9 +133,9 @@ def session_early_features(events: DataFrame, spec: FunnelSpec, early_minutes: i
 
 
 def purchase_propensity(
-    events: DataFrame, spec: FunnelSpec, early_minutes: int = 10, holdout_days: int = 7
+    events: DataFrame, spec: FunnelSpec, early_minutes: int = 2, holdout_days: int = 7
 ) -> DataFrame:
-    """Each session's purchase probability from its early events.
+    """Purchase probability, from its early events, of each session that did not purchase during them.
 
     A logistic regression is trained on sessions that started before the
     last ``holdout_days`` of the event store's arrival range (their outcome
@@ -175,23 +163,37 @@ def purchase_propensity(
     )
 
 
-def daily_purchasing_sessions(events: DataFrame, late_days: int = 31) -> DataFrame:
-    """Purchasing sessions per event date, over dates the arrival range can explain.
+def daily_purchasing_sessions(events: DataFrame) -> DataFrame:
+    """Estimated purchasing sessions per event date, with the share of them that has arrived.
 
-    Event times from broken clocks (far before the first arrival, or after
-    the last) are left out of the history.
+    Events reach the store late, so its newest dates are incomplete, and so are
+    those before it began to receive.  How late purchases arrive tells what share
+    of each date's the store can hold; the count is divided by that share.
+    Dates of which less than half can have arrived tell too little and are left out, which also
+    leaves out broken clocks.  The last day of arrivals is still under way, so its arrivals are not counted.
     """
-    per = events.groupBy(F.to_date("event_time").alias("event_date"), "session_id").agg(
-        F.bool_or(is_purchase()).alias("_p")
-    )
-    daily = per.groupBy("event_date").agg(
-        F.count_if(F.col("session_id").isNotNull() & F.col("_p")).cast("double").alias("purchase_sessions")
-    )
-    arrivals = events.agg(
-        F.date_sub(F.to_date(F.min("ingested_at")), late_days).alias("lo"), F.to_date(F.max("ingested_at")).alias("hi")
-    )
-    lo, hi = arrivals.select("lo").scalar(), arrivals.select("hi").scalar()
-    return daily.where((F.col("event_date") >= lo) & (F.col("event_date") <= hi))
+    arrived = F.to_date("ingested_at")
+    days = events.agg(F.min(arrived).alias("first"), F.max(arrived).alias("last"))
+    first, last = days.select("first").scalar(), days.select("last").scalar()
+    purchases = (
+        events.where(is_purchase() & F.col("session_id").isNotNull())
+        .groupBy(F.to_date("event_time").alias("event_date"), "session_id")
+        .agg(F.min(arrived).alias("_arrived"))
+        .where(F.col("_arrived") < last)
+        .groupBy("event_date", F.datediff("_arrived", "event_date").alias("_delay"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    delays = purchases.where((F.col("event_date") >= first) & (F.col("_delay") >= 0)).groupBy("_delay").agg(F.sum("_n").alias("_n"))
+    delays = delays.agg(F.collect_list(F.struct("_delay", "_n")).alias("_delays")).select("_delays").scalar()
+    total = lambda rows: F.aggregate(rows, F.lit(0).cast("long"), lambda n, d: n + d["_n"])
+    possible = F.filter(
+        "_delays",
+        lambda d: (d["_delay"] >= F.datediff("_first", "event_date")) & (d["_delay"] < F.datediff("_last", "event_date")),
+    )
+    daily = purchases.groupBy("event_date").agg(F.sum("_n").alias("_n"))
+    daily = daily.select("*", delays.alias("_delays"), first.alias("_first"), last.alias("_last"))
+    shares = daily.select("event_date", "_n", F.try_divide(total(possible), total(F.col("_delays"))).alias("arrived_share"))
+    return shares.where("arrived_share >= 0.5").select("event_date", (F.col("_n") / F.col("arrived_share")).alias("purchase_sessions"), "arrived_share")
 
 
 def _calendar_features(df: DataFrame, origin) -> DataFrame:
@@ -204,24 +206,24 @@ def _calendar_features(df: DataFrame, origin) -> DataFrame:
 
 
 def conversion_forecast(events: DataFrame, horizon: int = 7) -> DataFrame:
-    """Purchasing sessions per day for the ``horizon`` days after the history.
+    """Purchasing sessions per day for the ``horizon`` days after the last arrival.
 
     A linear trend plus day-of-week effects, fitted by least squares on the
-    daily history; forecasts are floored at zero.
+    daily history, where incomplete days weigh less; forecasts are floored at zero.
     """
     history = daily_purchasing_sessions(events)
     spark = events.sparkSession
-    last = history.agg(F.max("event_date")).first()[0]
     first = history.agg(F.min("event_date")).first()[0]
-    if last is None:
+    if first is None:
         return spark.createDataFrame([], "forecast_date date, purchase_sessions double, day_ahead int")
+    last = events.agg(F.to_date(F.max("ingested_at"))).first()[0]
     origin = F.lit(first)
     train = _calendar_features(history, origin)
     inputs = ["_t", *[f"_dow{d}" for d in range(2, 8)]]
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=inputs, outputCol="_x"),
-            LinearRegression(featuresCol="_x", labelCol="purchase_sessions", predictionCol="_y", regParam=0.0),
+            LinearRegression(featuresCol="_x", labelCol="purchase_sessions", predictionCol="_y", weightCol="arrived_share"),
         ]
     ).fit(train)
     future = spark.range(1, horizon + 1).select(

@@ -12,15 +12,15 @@ from datetime import timedelta
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from clickflow.functions.text import safe_rate, seconds_between
 from clickflow.model import FunnelSpec, Stage
+from clickflow.operators.funnel import FUNNEL_COLUMNS, funnel, with_rates
 from clickflow.operators.sequences import DEFAULT_BUCKET_MINUTES, consecutive_pairs, running_position, time_bucket
 from clickflow.operators.segments import is_purchase
-from clickflow.sources.storage import checkpoint_dir
 
 END = "end"
 CONFIRMATION = "order_confirmation"
@@ -178,8 +178,6 @@ def gap_visit_funnel(events: DataFrame, spec: FunnelSpec, gap: timedelta = timed
 
     Rows without a shopper cannot be placed in a visit and are left out.
     """
-    from clickflow.operators.funnel import funnel
-
     visits = gap_visits(events, gap).select(
         F.concat_ws("#", F.col("user_id").cast("string"), F.col("visit_index").cast("string")).alias("session_id"),
         "page",
@@ -194,22 +192,35 @@ def source_attribution(events: DataFrame) -> DataFrame:
     First touch is the source of the session's earliest event with a source;
     last touch the source of its latest event with a source at or before its
     first converting purchase (ties by event_id).  One row per source value.
+    Each time bucket of a session is reduced to one row before they meet.
     """
-    rows = events.where(F.col("session_id").isNotNull())
-    per = rows.groupBy("session_id").agg(
-        F.min(F.when(is_purchase(), F.col("event_time"))).alias("_purchase_time"),
-        F.min_by(
-            "traffic_source",
-            F.when(F.col("traffic_source").isNotNull(), F.struct("event_time", "event_id")),
-        ).alias("first_source"),
-    )
-    last = (
-        rows.join(per.where(F.col("_purchase_time").isNotNull()).select("session_id", "_purchase_time"), "session_id")
-        .where(F.col("traffic_source").isNotNull() & (F.col("event_time") <= F.col("_purchase_time")))
+    touch = F.when(F.col("traffic_source").isNotNull(), F.struct("event_time", "event_id", "traffic_source"))
+    in_bucket = Window.partitionBy("session_id", "_bucket")
+    rows = (
+        events.where(F.col("session_id").isNotNull())
+        .withColumn("_bucket", time_bucket("event_time"))
+        .select(
+            "session_id",
+            "_bucket",
+            "event_time",
+            touch.alias("_touch"),
+            F.min(F.when(is_purchase(), F.col("event_time"))).over(in_bucket).alias("_bought"),
+        )
+    )
+    in_time = F.col("event_time") <= F.coalesce("_bought", "event_time")
+    buckets = rows.groupBy("session_id", "_bucket").agg(
+        F.min("_bought").alias("_bought"), F.min("_touch").alias("_first"), F.max(F.when(in_time, F.col("_touch"))).alias("_last")
+    )
+    purchase = F.min("_bought").over(Window.partitionBy("session_id"))
+    converting = (
+        buckets.withColumn("_purchase", purchase)
+        .where(F.col("_purchase").isNotNull())
         .groupBy("session_id")
-        .agg(F.max_by("traffic_source", F.struct("event_time", "event_id")).alias("last_source"))
+        .agg(
+            F.min("_first")["traffic_source"].alias("first_source"),
+            F.max(F.when(F.col("_last")["event_time"] <= F.col("_purchase"), F.col("_last")))["traffic_source"].alias("last_source"),
+        )
     )
-    converting = per.where(F.col("_purchase_time").isNotNull()).join(last, "session_id", "left")
     credits = converting.select(
         F.inline(
             F.array(
@@ -336,68 +347,48 @@ def page_absorption_probability(events: DataFrame) -> DataFrame:
     )
 
 
+def stage_steps(events: DataFrame, spec: FunnelSpec, bucket_minutes: int = DEFAULT_BUCKET_MINUTES) -> DataFrame:
+    """Per session and time bucket, ``steps``: its distinct (event_time, place) in order.
+
+    ``place`` counts the stages of ``spec`` from 1.  Buckets without a matching event have no steps.
+    """
+    places = F.array(*[F.when(s.matches(), F.lit(i)) for i, s in enumerate(spec.stages, 1)])
+    rows = events.where(F.col("session_id").isNotNull()).select(
+        "session_id",
+        "event_time",
+        time_bucket("event_time", bucket_minutes).alias("_bucket"),
+        F.explode_outer(F.filter(places, lambda p: p.isNotNull())).alias("place"),
+    )
+    step = F.when(F.col("event_time").isNotNull() & F.col("place").isNotNull(), F.struct("event_time", "place"))
+    return rows.groupBy("session_id", "_bucket").agg(F.array_sort(F.collect_set(step)).alias("steps"))
+
+
 def ordered_funnel(events: DataFrame, spec: FunnelSpec) -> DataFrame:
     """A strict funnel: stage k counts only after stage k-1 was reached, in time.
 
     A session reaches stage 1 at its earliest stage-1 event and stage k at
-    its earliest stage-k event at or after it reached stage k-1.  One join
-    round per stage carries the reach time forward; each round joins one
-    row per session to that stage's (session, time) pairs, and the join is
-    planned by Spark with adaptive skew handling for a hot session.
+    its earliest stage-k event at or after it reached stage k-1.  Each time
+    bucket of a session is reduced to where it leads from every possible
+    stage; a session's buckets are then chained in order, so no task holds all
+    events of a huge session.
     """
-    rows = events.where(F.col("session_id").isNotNull())
-    all_sessions = rows.agg(F.count_distinct("session_id").alias("n"))
-    # The stage events are read once and checkpointed (reliably, to the
-    # shared checkpoint folder): every round reads them, and the plan of the
-    # later rounds would otherwise repeat the whole scan.
-    checkpoint_dir(events.sparkSession)
-    any_stage = F.lit(False)
-    for s in spec.stages:
-        any_stage = any_stage | s.matches()
-    matched = rows.where(any_stage).select(
-        "session_id",
-        "event_time",
-        F.inline(
-            F.array(*[F.struct(F.when(s.matches(), F.lit(s.index)).alias("_stage")) for s in spec.stages])
-        ),
-    ).where(F.col("_stage").isNotNull()).distinct().checkpoint()
-    stage_times = {
-        s.index: matched.where(F.col("_stage") == s.index).select("session_id", "event_time") for s in spec.stages
-    }
-    first = spec.stages[0]
-    # Each round is checkpointed too, so round k reads round k-1's result
-    # instead of recomputing every earlier round.
-    reached = stage_times[first.index].groupBy("session_id").agg(F.min("event_time").alias("t")).checkpoint()
-    counts = [reached.agg(F.count(F.lit(1)).alias("sessions")).select(F.lit(first.index).alias("stage_index"), "sessions")]
-    for s in spec.stages[1:]:
-        reached = (
-            stage_times[s.index]
-            .join(reached, "session_id")
-            .where(F.col("event_time") >= F.col("t"))
-            .groupBy("session_id")
-            .agg(F.min("event_time").alias("t"))
-            .checkpoint()
-        )
-        counts.append(reached.agg(F.count(F.lit(1)).alias("sessions")).select(F.lit(s.index).alias("stage_index"), "sessions"))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    labels = F.create_map(*[x for s in spec.stages for x in (F.lit(s.index), F.lit(s.label))])
-    withn = out.select(
-        F.col("stage_index").cast("int").alias("stage_index"),
-        labels[F.col("stage_index")].alias("stage"),
-        F.col("sessions").cast("long").alias("sessions"),
-        F.coalesce(all_sessions.select("n").scalar(), F.lit(0)).alias("all_sessions"),
-    )
-    w = Window.orderBy("stage_index")
-    prev = F.lag("sessions").over(w)
-    return withn.select(
-        "stage_index",
-        "stage",
-        "sessions",
-        safe_rate("sessions", "all_sessions").alias("conversion_rate"),
-        F.when(prev.isNotNull(), safe_rate(prev - F.col("sessions"), prev)).alias("drop_rate_from_previous"),
+
+    def advance(reached: Column, step: Column) -> Column:
+        return F.transform(reached, lambda at: F.when(step["place"] == at + 1, at + 1).otherwise(at))
+
+    stay = F.array(*[F.lit(i) for i in range(len(spec.stages) + 1)])
+    leads = stage_steps(events, spec).select("session_id", "_bucket", F.aggregate("steps", stay, advance).alias("leads"))
+    chains = leads.groupBy("session_id").agg(F.array_sort(F.collect_list(F.struct("_bucket", "leads"))).alias("chain"))
+    reached = chains.select(F.aggregate("chain", F.lit(0), lambda at, bucket: F.get(bucket["leads"], at)).alias("reached"))
+    totals = reached.agg(
+        F.count(F.lit(1)).alias("all_sessions"),
+        *[F.count_if(F.col("reached") >= i).alias(f"_n{i}") for i in range(1, len(spec.stages) + 1)],
     )
+    rows = [
+        F.struct(F.lit(s.index).alias("stage_index"), F.lit(s.label).alias("stage"), F.col(f"_n{i}").alias("sessions"))
+        for i, s in enumerate(spec.stages, 1)
+    ]
+    return with_rates(totals.select("all_sessions", F.inline(F.array(*rows)))).select(*FUNNEL_COLUMNS)
 
 
 PATH_SEPARATOR = " > "
@@ -463,26 +454,35 @@ def top_session_paths(events: DataFrame, k: int = 20, bucket_minutes: int = DEFA
 def stage_dwell_times(events: DataFrame, spec: FunnelSpec, accuracy: int = 10_000) -> DataFrame:
     """Per adjacent stage pair: sessions that went on to the next stage, and how long it took.
 
-    A session's time at a stage is its first matching event.  For each pair
-    (i, i+1) the sessions reaching i+1 at or after i give the elapsed
-    seconds; the median and 90th percentile come from Spark's quantile
-    sketch (rank error 1/``accuracy``).  One aggregate per session, then one
-    global aggregate over sessions -- no per-pair shuffle.
+    The time runs from a session's first event of a stage to its first event
+    of the next stage at or after that; earlier visits to the next stage do not
+    count.  The median and 90th percentile come from Spark's quantile sketch
+    (rank error 1/``accuracy``).  Each time bucket of a session is reduced to a
+    few times before they meet.
     """
-    firsts = (
-        events.where(F.col("session_id").isNotNull())
-        .groupBy("session_id")
-        .agg(*[F.min(F.when(s.matches(), F.col("event_time"))).alias(f"_t{s.index}") for s in spec.stages])
-    )
     pairs = list(zip(spec.stages, spec.stages[1:]))
 
-    def took(a, b):
-        ta, tb = F.col(f"_t{a.index}"), F.col(f"_t{b.index}")
-        return F.when(tb >= ta, seconds_between(ta, tb))
-
-    stats = firsts.agg(
-        *[F.count(took(a, b)).alias(f"_n{a.index}") for a, b in pairs],
-        *[F.percentile_approx(took(a, b), [0.5, 0.9], accuracy).alias(f"_q{a.index}") for a, b in pairs],
+    def earliest(place: int, since: Column | None = None) -> Column:
+        fits = lambda s: (s["place"] == place) if since is None else (s["place"] == place) & (s["event_time"] >= since)
+        return F.array_min(F.transform(F.filter("steps", fits), lambda s: s["event_time"]))
+
+    places = range(1, len(spec.stages) + 1)
+    buckets = stage_steps(events, spec).select("session_id", "steps", *[earliest(p).alias(f"_t{p}") for p in places])
+    whole = Window.partitionBy("session_id")
+    buckets = buckets.select(
+        *buckets.columns,
+        *[F.min(f"_t{p}").over(whole).alias(f"_from{p}") for p in places[:-1]],
+        *[earliest(p + 1, F.col(f"_t{p}")).alias(f"_after{p}") for p in places[:-1]],
+    )
+    later = lambda p: F.when(F.col(f"_t{p + 1}") >= F.col(f"_from{p}"), F.col(f"_t{p + 1}"))
+    reached = buckets.groupBy("session_id").agg(
+        *[F.min(f"_from{p}").alias(f"_from{p}") for p in places[:-1]],
+        *[F.min(F.least(later(p), F.col(f"_after{p}"))).alias(f"_next{p}") for p in places[:-1]],
+    )
+    took = {a.index: seconds_between(f"_from{p}", f"_next{p}") for p, (a, _) in enumerate(pairs, 1)}
+    stats = reached.agg(
+        *[F.count(t).alias(f"_n{i}") for i, t in took.items()],
+        *[F.percentile_approx(t, [0.5, 0.9], accuracy).alias(f"_q{i}") for i, t in took.items()],
     )
     rows = F.inline(
         F.array(

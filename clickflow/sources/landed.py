@@ -22,7 +22,7 @@ LINE_COLUMNS = ["file_name", "line_no", "line", "landed_at"]
 TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{6}$"
 INTEGER_PATTERN = r"^[+-]?\d+$"
 _RAW = [f"f{i}" for i in range(len(CSV_FIELDS))]
-_CSV_SCHEMA = ", ".join(f"{c} STRING" for c in _RAW) + ", _malformed STRING"
+_CSV_SCHEMA = ", ".join(f"{c} STRING" for c in _RAW) + ", _end STRING, _malformed STRING"
 _CSV_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_malformed", "quote": '"', "escape": '"'}
 
 PARSED_COLUMNS = [
@@ -57,7 +57,8 @@ def read_landed_files(spark: SparkSession, folder: str, landed_at: Column | None
 
 
 def _split(line: Column) -> Column:
-    return F.from_csv(line, _CSV_SCHEMA, _CSV_OPTIONS)
+    """The line's fields, with a field ``end`` added; a quote left open swallows that field."""
+    return F.from_csv(F.concat(line, F.lit(",end")), _CSV_SCHEMA, _CSV_OPTIONS)
 
 
 def _strip_cr(c: Column) -> Column:
@@ -123,7 +124,7 @@ def parse_with_header(lines: DataFrame) -> DataFrame:
         "line",
         "landed_at",
         "_h",
-        F.col("_r")["_malformed"].alias("_malformed"),
+        (F.col("_r")["_malformed"].isNull() & F.col("_r")["_end"].eqNullSafe("end")).alias("_whole"),
         *[field(n).alias(f"_{n}") for n in CSV_FIELDS],
     )
     ts_ok = F.col("_timestamp").rlike(TIMESTAMP_PATTERN) & F.col("_timestamp").try_cast(TimestampNTZType()).isNotNull()
@@ -132,7 +133,7 @@ def parse_with_header(lines: DataFrame) -> DataFrame:
     )
     meta_ok = F.col("_metadata").isNull() | is_json_object("_metadata")
     problem = (
-        F.when(F.col("_malformed").isNotNull() | F.col("_h").isNull(), F.lit("fields"))
+        F.when(~F.col("_whole") | F.col("_h").isNull(), F.lit("fields"))
         .when(~F.coalesce(ts_ok, F.lit(False)), F.lit("timestamp"))
         .when(~F.coalesce(user_ok, F.lit(False)), F.lit("user_id"))
         .when(~F.coalesce(meta_ok, F.lit(False)), F.lit("metadata"))

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime, timedelta
 
 import duckdb
 import numpy as np
 import pytest
 
-from clickflow.model import PURCHASE_JOURNEY
+from clickflow.model import EVENT_SCHEMA, PURCHASE_JOURNEY
 from clickflow.operators import funnel as fn
 from clickflow.operators import sessions, trends
 from clickflow.sources import tables
@@ -109,13 +110,35 @@ def test_stage_dwell_times_within_rank_error(spark, root):
     events = tables.click_events(spark, root)
     got = {r.stage_index: r for r in sessions.stage_dwell_times(events, PURCHASE_JOURNEY).collect()}
     assert sorted(got) == list(range(1, 8))
-    firsts = duckdb.sql(f"""
-        SELECT session_id,
-          min(event_time) FILTER (WHERE page = 'homepage' AND action = 'page_view') AS a,
-          min(event_time) FILTER (WHERE page = 'category_page' AND action = 'page_view') AS b
-        FROM '{root}/click_events.parquet' WHERE session_id IS NOT NULL GROUP BY 1""").fetchall()
-    d = np.array([(b - a).total_seconds() for _, a, b in firsts if a is not None and b is not None and b >= a])
+    took = duckdb.sql(f"""
+        WITH e AS (SELECT session_id, event_time, page FROM '{root}/click_events.parquet'
+                   WHERE session_id IS NOT NULL AND action = 'page_view'),
+        a AS (SELECT session_id, min(event_time) AS since FROM e WHERE page = 'homepage' GROUP BY 1)
+        SELECT since, min(event_time) FROM a JOIN e USING (session_id)
+        WHERE page = 'category_page' AND event_time >= since GROUP BY session_id, since""").fetchall()
+    d = np.array([(b - a).total_seconds() for a, b in took])
     row = got[1]
     assert row.sessions == len(d)
     for q, v in ((0.5, row.median_seconds), (0.9, row.p90_seconds)):
         assert (d < v).mean() <= q + 0.01 and (d <= v).mean() >= q - 0.01
+
+
+def test_order_of_stages_across_time_buckets(spark):
+    # Made-up sessions: "back" sees the category page before the homepage and again an hour later;
+    # "early" only before it; "tie" at the same moment; "quick" within one bucket, twice.
+    seen = [
+        ("back", "category_page", 0), ("back", "homepage", 5), ("back", "category_page", 65), ("back", "product_page", 66),
+        ("early", "category_page", 0), ("early", "homepage", 30), ("early", "product_page", 40),
+        ("tie", "homepage", 7), ("tie", "category_page", 7),
+        ("quick", "homepage", 1), ("quick", "category_page", 3), ("quick", "category_page", 4), ("quick", "product_page", 2),
+    ]
+    rows = [
+        (f"e{i}", s, 1, datetime(2024, 1, 1, 10) + timedelta(minutes=m), page, "page_view", "mobile", "direct", None, None)
+        for i, (s, page, m) in enumerate(seen)
+    ]
+    events = spark.createDataFrame(rows + rows[:5], EVENT_SCHEMA)
+    strict = [r.sessions for r in sessions.ordered_funnel(events, PURCHASE_JOURNEY).orderBy("stage_index").collect()]
+    assert strict == [4, 3, 1, 0, 0, 0, 0, 0]
+    dwell = {r.stage_index: (r.sessions, r.median_seconds, r.p90_seconds) for r in sessions.stage_dwell_times(events, PURCHASE_JOURNEY).collect()}
+    assert dwell[1] == (3, 120.0, 3600.0)
+    assert dwell[2][0] == 2 and dwell[3] == (0, None, None)

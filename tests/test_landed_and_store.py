@@ -201,3 +201,15 @@ def test_command_line_runs_the_report_job_once(spark, folder):
     run_reports.main([folder, out])
     assert store_jobs.read_report(spark, out, "funnel").count() == 8
     assert store_jobs.read_report(spark, out, "device").count() >= 1
+
+
+def test_a_quote_left_open_in_the_last_field_is_a_bad_line(spark):
+    # Made-up lines whose last field is the device.
+    header = "event_id,session_id,user_id,timestamp,page,action,traffic_source,metadata,device"
+    start = "e,s,1,2024-01-01 10:00:00.000000,homepage,page_view,direct,{},"
+    ends = ['"mobi', '"mobile"', "mobile", "", "mobile,x", '"a ""b"""']
+    rows = [("f", i, text, datetime(2024, 1, 1)) for i, text in enumerate([header] + [start + e for e in ends], 1)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, line string, landed_at timestamp_ntz")
+    found = [(r.problem, r.device) for r in landed.parse_lines(lines).orderBy("line_no").collect()]
+    assert [p for p, _ in found] == ["fields", None, None, None, "fields", None]
+    assert [d for p, d in found if p is None] == ["mobile", "mobile", None, 'a "b"']

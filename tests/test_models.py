@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clickflow.model import PURCHASE_JOURNEY
+from clickflow.model import EVENT_SCHEMA, PURCHASE_JOURNEY
 from clickflow.operators import models
+from clickflow.operators.orders import user_rollup
 from clickflow.sources import tables
 
 
@@ -45,3 +47,40 @@ def test_forecast_covers_the_next_week(events):
     assert all(r.purchase_sessions >= 0 for r in rows)
     days = [r.forecast_date for r in rows]
     assert all((b - a).days == 1 for a, b in zip(days, days[1:]))
+
+
+def test_forecast_history_makes_up_for_late_arrivals(spark):
+    start = datetime(2024, 1, 1, 12)
+    rows = []
+    # Made-up purchases: ten sessions a day, of which one in five arrives two days later; the store begins on the fifth day.
+    for day in range(30):
+        for i in range(10):
+            at = start + timedelta(days=day)
+            arrived = at + timedelta(days=2 if i % 5 == 0 else 0)
+            if start + timedelta(days=4) <= arrived <= start + timedelta(days=29):
+                rows.append((f"e{day}-{i}", f"s{day}-{i}", i, at, "payment_page", "purchase", "mobile", "direct", None, arrived))
+    events = spark.createDataFrame(rows, EVENT_SCHEMA)
+    history = {r.event_date.isoformat(): r for r in models.daily_purchasing_sessions(events).collect()}
+    assert min(history) == "2024-01-05" and max(history) == "2024-01-29"
+    assert all(abs(r.purchase_sessions - 10) < 0.5 for r in history.values())
+    ahead = models.conversion_forecast(events).orderBy("day_ahead").collect()
+    assert ahead[0].forecast_date.isoformat() == "2024-01-31"
+    assert all(abs(r.purchase_sessions - 10) < 0.5 for r in ahead)
+
+
+def test_clusters_count_the_revenue_of_each_order_once(events):
+    of_clusters = models.shopper_features(events).agg(F.sum("revenue")).first()[0]
+    assert abs(of_clusters - float(user_rollup(events).agg(F.sum("revenue")).first()[0])) < 0.01
+
+
+def test_early_features_do_not_depend_on_the_outcome(spark):
+    # Made-up sessions: the same start, then a late purchase, none, and one within the early window.
+    view = lambda s, i, minute, page="homepage", action="page_view": (
+        f"{s}{i}", s, 1, datetime(2024, 1, 1, 10, minute), page, action, "mobile", "direct", None, datetime(2024, 1, 1, 11))
+    rows = [view(s, i, i) for s in ("late", "none", "soon") for i in range(5)]
+    rows += [view("late", 9, 12, "payment_page", "purchase"), view("soon", 9, 3, "payment_page", "purchase")]
+    found = models.session_early_features(spark.createDataFrame(rows, EVENT_SCHEMA), PURCHASE_JOURNEY, 10)
+    found = {r.session_id: r.asDict() for r in found.collect()}
+    assert found.keys() == {"late", "none"}
+    assert found["late"].pop("converted") and not found["none"].pop("converted")
+    assert {**found["late"], "session_id": ""} == {**found["none"], "session_id": ""}
