@@ -1,12 +1,14 @@
 """Structured Streaming jobs that keep exact all-time counts and stores current.
 
 Exact distinct-session counts on a stream are kept as Spark state: each
-event is turned into *counter rows* ``(key..., session_id)``, duplicates
-are dropped by the state store (``dropDuplicates``), and the survivors are
-counted.  Nothing is dropped for lateness -- there is no watermark -- so the
-state holds one entry per (counter, session) for good; use the RocksDB
-state store provider for large streams.  A checkpoint makes every query
-resume after a stop without losing or double counting a batch.
+event is turned into *counter rows* ``(key..., session_id)``, and the state
+remembers in which batch each of them was first seen.  New ones are added to
+the stored counts.  Counter rows are aggregated before the shuffle, so a
+session with very many events sends one row per task.  Nothing is dropped for
+lateness -- there is no watermark -- so the state holds one entry per (counter,
+session) for good; use the RocksDB state store provider for large streams.  A
+checkpoint makes every query resume after a stop without losing or double
+counting a batch.
 
 Results leave each micro-batch through ``foreachBatch`` as a new committed
 version (``clickflow.sources.storage``) keyed by the batch id, so a replayed
@@ -23,8 +25,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
     DateType,
     DecimalType,
-    IntegerType,
-    LongType,
     StringType,
     StructField,
     StructType,
@@ -36,6 +36,7 @@ from clickflow.operators import funnel as fn
 from clickflow.operators import kpis, segments
 from clickflow.operators.orders import decoded
 from clickflow.operators.segments import is_purchase
+from clickflow.plans.store_jobs import REPORT_CSV, run_reports
 from clickflow.sources import landed, storage
 
 DEFAULT_TRIGGER = "60 seconds"
@@ -100,64 +101,53 @@ def segment_counters(events: DataFrame) -> DataFrame:
     return rows.where(F.col("session_id").isNotNull() | (F.col("measure") == "seen"))
 
 
-def distinct_counts(counters: DataFrame, keys: list[str]) -> DataFrame:
-    """Exact distinct sessions per key, kept in streaming state."""
-    return (
-        counters.dropDuplicates([*keys, "session_id"])
-        .groupBy(*keys)
-        .agg(F.count("session_id").cast("long").alias("sessions"))
-    )
+def memberships(counters: DataFrame) -> DataFrame:
+    """Distinct counter rows touched by each trigger; ``_new`` is true in the first trigger that sees one."""
+    seen = counters.withColumn("_batch_time", F.current_timestamp()).groupBy(*counters.columns)
+    touched = seen.agg(F.min("_batch_time").alias("_first"), F.max("_batch_time").alias("_last"))
+    return touched.select(*counters.columns, (F.col("_first") == F.col("_last")).alias("_new"))
 
 
 # --- published snapshots ------------------------------------------------------
 
 
-def publish_counts(
-    counts: DataFrame, root: str, name: str, checkpoint: str, trigger: dict | None = None
-) -> StreamingQuery:
-    """After each trigger, write the complete count table as a new version."""
+def add_new_sessions(batch: DataFrame, root: str, name: str, version: str) -> None:
+    """Add a batch's new memberships to the stored counts per key; a replayed batch adds nothing."""
+    spark = batch.sparkSession
+    if storage.committed(spark, root, name, version):
+        return
+    keys = [c for c in batch.columns if c not in ("session_id", "_new")]
+    counts = batch.where("_new").groupBy(*keys).agg(F.count("session_id").alias("sessions"))
+    try:
+        stored = storage.read_latest(spark, root, name)
+        counts = stored.unionByName(counts).groupBy(*keys).agg(F.sum("sessions").alias("sessions"))
+    except FileNotFoundError:
+        pass
+    storage.write_version(counts, root, name, version)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        storage.write_version(batch, root, name, _version(batch_id))
 
-    return _start(counts.writeStream.outputMode("complete").foreachBatch(write), checkpoint, trigger)
-
-
-def upsert_counts(
-    counts: DataFrame, root: str, name: str, keys: list[str], checkpoint: str, trigger: dict | None = None
-) -> StreamingQuery:
-    """After each trigger, replace the rows of the keys that changed (update mode)."""
+def publish_counts(members: DataFrame, root: str, name: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """After each trigger, write the count table with the trigger's new sessions as a new version."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        version = _version(batch_id)
-        spark = batch.sparkSession
-        if storage.committed(spark, root, name, version):
-            return
-        try:
-            old = storage.read_latest(spark, root, name)
-            merged = old.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-        except FileNotFoundError:
-            merged = batch
-        storage.write_version(merged, root, name, version)
+        add_new_sessions(batch, root, name, _version(batch_id))
 
-    return _start(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
+    return _start(members.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
 
 
 def live_stage_counts(stream: DataFrame, spec: FunnelSpec) -> DataFrame:
     """Exact all-time sessions in total (stage 0) and per stage."""
-    return distinct_counts(stage_counters(stream, spec), ["stage_index"])
+    return memberships(stage_counters(stream, spec))
 
 
 def live_segment_counts(stream: DataFrame) -> DataFrame:
     """Exact all-time sessions and conversions per device and traffic-source value."""
-    return distinct_counts(segment_counters(stream), ["dimension", "segment_value", "measure"])
+    return memberships(segment_counters(stream))
 
 
 def live_daily_counts(stream: DataFrame, spec: FunnelSpec) -> DataFrame:
     """Exact sessions per event date and stage; late events update past dates."""
-    return distinct_counts(
-        stage_counters(stream, spec, [F.to_date("event_time").alias("event_date")]), ["event_date", "stage_index"]
-    )
+    return memberships(stage_counters(stream, spec, [F.to_date("event_time").alias("event_date")]))
 
 
 def stage_count_table(spark: SparkSession, counts: DataFrame, spec: FunnelSpec) -> DataFrame:
@@ -269,51 +259,6 @@ def order_revenue_table(orders: DataFrame) -> DataFrame:
     )
 
 
-# --- daily table merged batch by batch -------------------------------------------
-
-
-DAILY_SCHEMA = StructType(
-    [
-        StructField("event_date", DateType()),
-        StructField("stage_index", IntegerType()),
-        StructField("sessions", LongType()),
-    ]
-)
-
-
-def merge_daily_increments(
-    stream: DataFrame, spec: FunnelSpec, root: str, name: str, checkpoint: str, trigger: dict | None = None
-) -> StreamingQuery:
-    """Maintain a per-(event_date, stage_index) table by merging each batch into it.
-
-    The state store drops (date, stage, session) memberships already
-    counted, so each batch carries only new memberships; their counts are
-    added to the stored table's rows for the same keys (an upsert).  Late
-    rows correct past dates.  A replayed batch is skipped by its version.
-    """
-    counters = stage_counters(stream, spec, [F.to_date("event_time").alias("event_date")])
-    fresh = counters.dropDuplicates(["event_date", "stage_index", "session_id"])
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        version = _version(batch_id)
-        spark = batch.sparkSession
-        if storage.committed(spark, root, name, version):
-            return
-        inc = batch.groupBy("event_date", "stage_index").agg(F.count("session_id").cast("long").alias("sessions"))
-        try:
-            old = storage.read_latest(spark, root, name)
-        except FileNotFoundError:
-            old = spark.createDataFrame([], DAILY_SCHEMA)
-        merged = (
-            old.unionByName(inc)
-            .groupBy("event_date", "stage_index")
-            .agg(F.sum("sessions").cast("long").alias("sessions"))
-        )
-        storage.write_version(merged, root, name, version)
-
-    return _start(fresh.writeStream.outputMode("append").foreachBatch(write), checkpoint, trigger)
-
-
 # --- live reports ---------------------------------------------------------------
 
 
@@ -326,7 +271,7 @@ def live_report_counters(stream: DataFrame, spec: FunnelSpec) -> DataFrame:
     sg = segment_counters(stream).select(
         F.col("dimension").alias("kind"), F.col("segment_value").alias("k1"), F.col("measure").alias("k2"), "session_id"
     )
-    return distinct_counts(st.unionByName(sg), ["kind", "k1", "k2"])
+    return memberships(st.unionByName(sg))
 
 
 def reports_from_counts(spark: SparkSession, counts: DataFrame, spec: FunnelSpec) -> dict[str, DataFrame]:
@@ -361,19 +306,21 @@ def reports_from_counts(spark: SparkSession, counts: DataFrame, spec: FunnelSpec
 def publish_live_reports(
     stream: DataFrame, spec: FunnelSpec, root: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Republish all four reports after each trigger from exact all-time counts."""
-    counts = live_report_counters(stream, spec)
+    """Republish all four reports after each trigger from exact all-time counts.
+
+    The reports are CSV like those of the batch job, so one reader serves both.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        snap = batch.persist()
-        try:
-            for name, df in reports_from_counts(spark, snap, spec).items():
-                storage.write_version(df.coalesce(1), root, name, _version(batch_id))
-        finally:
-            snap.unpersist()
+        spark, version = batch.sparkSession, _version(batch_id)
+        add_new_sessions(batch, root, "live_counts", version)
+        reports = reports_from_counts(spark, storage.read_latest(spark, root, "live_counts"), spec)
+        storage.write_version(reports.pop("funnel_numbers").coalesce(1), root, "funnel_numbers", version)
+        for name, report in reports.items():
+            storage.write_version(report.coalesce(1), root, name, version, fmt="csv", **REPORT_CSV)
 
-    return _start(counts.writeStream.outputMode("complete").foreachBatch(write), checkpoint, trigger)
+    members = live_report_counters(stream, spec)
+    return _start(members.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
 
 
 # --- landed files as a stream ------------------------------------------------------
@@ -440,8 +387,6 @@ def schedule_reports(
     job, with its shared session rollup) and publishes them under the
     trigger's batch id, so a replayed trigger is skipped.
     """
-    from clickflow.plans.store_jobs import run_reports
-
     def rerun(batch: DataFrame, batch_id: int) -> None:
         run_reports(spark.read.schema(EVENT_SCHEMA).parquet(store), spec, root, run_id=_version(batch_id))
 

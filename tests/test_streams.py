@@ -74,7 +74,7 @@ def test_daily_upsert_dedup_and_orders_follow_each_file(spark):
         seen = part if seen is None else seen.unionByName(part)
         stream = live.read_event_stream(spark, landing)
         for q in (
-            live.merge_daily_increments(stream, SPEC, work, "daily", work + "/ck1", ONCE),
+            live.publish_counts(live.live_daily_counts(stream, SPEC), work, "daily", work + "/ck1", ONCE),
             live.append_new(live.dedup_stream(stream), work, "clean", work + "/ck2", ONCE),
             live.append_new(live.order_stream(stream), work, "orders", work + "/ck3", ONCE),
         ):
@@ -94,3 +94,24 @@ def test_daily_upsert_dedup_and_orders_follow_each_file(spark):
             storage.read_all(spark, work, "orders", live.ORDER_SCHEMA)).collect()]
         expected = orders.revenue_actual(seen).first()
         assert sum(o for o, _ in got) == expected.orders
+
+
+def test_live_reports_read_like_batch_reports(spark):
+    from clickflow.plans.store_jobs import read_report, run_reports
+
+    events = small_events(spark)
+    work = tempfile.mkdtemp(prefix="clickflow-live-")
+    for ids in FILES:
+        events.where(F.col("event_id").isin(ids)).write.mode("append").parquet(work + "/landing")
+        stream = live.read_event_stream(spark, work + "/landing")
+        live.publish_live_reports(stream, SPEC, work + "/live", work + "/ck", ONCE).awaitTermination()
+    run_reports(events, SPEC, work + "/batch")
+    for name in ("funnel", "bottlenecks", "device", "traffic_source"):
+        of_stream, of_batch = (sorted(map(str, read_report(spark, f"{work}/{kind}", name).collect())) for kind in ("live", "batch"))
+        assert of_stream == of_batch and of_batch
+
+
+def test_counter_rows_are_reduced_before_they_are_shuffled(spark):
+    members = live.memberships(live.stage_counters(small_events(spark), SPEC))
+    plan = members._jdf.queryExecution().sparkPlan().toString()
+    assert "partial_min" in plan
