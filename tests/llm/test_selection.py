@@ -74,6 +74,32 @@ def test_contexts_of_known_numbers_find_others(spark):
     assert {i: [tuple(e) for e in found] for i, found in extra.items()} == {30: [("phone", 15, 26)]}
 
 
+def test_contexts_find_identifiers_of_several_words_or_without_digits(spark):
+    # all numbers and addresses are made up for the test
+    hidden = [
+        ("phone", "please call me ", "020 7946 0958"), ("phone", "please call me ", "(017) 555-7713"),
+        ("card", "charge my card ", "4111 1111 1111 1112"),
+        ("email", "write to ", "jane.doe@intranet"), ("email", "write to ", "jane.doe at example.org"), ("email", "write to ", "jane dot doe [at] example dot org"),
+    ]
+    texts = [f"{before}{value} today" for _, before, value in hidden] + ["please call me 020 7946 0958 10.0.0.1"]
+    texts += [f"please call me +1 555 0{i:03d} 77 today" for i in range(40)] + [f"write to someone{i}@example.org today" for i in range(40)]
+    texts += [f"charge my card 4111 1111 1111 {n} today" for n in ("1111", "1129", "1137", "1145", "1152", "1160", "1178", "1186", "1194", "1202")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    extra = {r.doc_id: [tuple(e) for e in r.extra] for r in personal_data.personal_data(docs).where("extra is not null").collect()}
+    wanted = {i: [(kind, len(before), len(before + value))] for i, (kind, before, value) in enumerate(hidden)}
+    assert extra == wanted | {len(hidden): [("phone", 15, 28)]}
+
+
+def test_found_values_make_further_contexts(spark):
+    # invented numbers: no number after "ring" has a plus, but most are known from "call me"
+    texts = [f"please call me +1 555 0{i:03d} 77 today" for i in range(200)]
+    texts += [f"please call me 020 7946 09{i} today" for i in range(10, 18)] + [f"so ring 020 7946 09{i} today" for i in range(10, 18)]
+    texts += ["so ring 020 7946 0999 today"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    extra = {r.doc_id: [tuple(e) for e in r.extra] for r in personal_data.personal_data(docs).where("extra is not null").collect()}
+    assert extra == {i: [("phone", 15, 28)] for i in range(200, 208)} | {i: [("phone", 8, 21)] for i in range(208, 217)}
+
+
 def test_url_rules_and_model(spark):
     urls = ["http://a.org/x", "HTTP://WWW.Example.ORG/es/1?q#f", "https://example.org/en/12", "http://b.com/de/", "http://xorg/", "http://a.org", "no url", "", None]
     urls += [f"http://s{i}.org/good/{i}" for i in range(200)] + [f"http://s{i}.com/de/bad/{i}" for i in range(200)]
