@@ -1,16 +1,20 @@
-"""Removing passages that an earlier document already holds, by suffix order.
+"""Removing passages that an earlier document already holds, by sorted windows.
 
 A byte goes when it lies in a string of ``LENGTH`` bytes that also starts in a document with a
-smaller id.  In the order of all suffixes, equal beginnings stand together, so the
-longest earlier match of a position (its longest previous factor) is with the next
-suffix above or below it that comes from a smaller id.
+smaller id.  So each window of ``LENGTH`` bytes needs only the smallest id that holds it: windows are put in
+order, and the first of a run of equal ones tells it.  How far a match reaches beyond the window does not
+matter, since the next windows tell that themselves.
 
-A suffix order of a whole corpus would move every byte many times.  Here only
-suffixes that can match meet: each window of ``LENGTH`` bytes is known by the smallest hash among
+An order of all windows of a corpus would move every byte many times.  Here only
+windows that can match meet: each is known by its mark, the smallest hash among
 its stretches of ``STRETCH`` bytes.  Equal windows have equal marks, and neighbouring windows mostly share one, so
 a document has one mark for about sixteen bytes.  First the marks alone are compared.  Then the text
-around marks found in several documents is brought together by mark and put in suffix order.
+around marks found in several documents is brought together by mark and put in order.
 Marks and texts travel in packed arrays, dealt into buckets of bounded size.
+
+A passage can stand in a large part of all documents.  So each slice of texts is first compared in itself, and
+sends a mark or a piece of text once, however many of its documents hold it.  Marks that are common in a
+sample can have as many different surroundings; their windows are dealt one by one, each by its own hash.
 """
 
 from __future__ import annotations
@@ -31,6 +35,8 @@ LENGTH, STRETCH = 50, 20
 #: Text whose marks meet in one bucket, on average.
 BUCKET_BYTES = 16 << 20
 SLICE_BYTES = 1 << 20
+#: A mark is common from so many documents on, as far as a sample of so many bytes can tell.
+COMMON_DOCS, SAMPLE_BYTES, LEAST_SAMPLED = 1 << 14, 16 << 20, 20
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 #: By number of bytes: what moves a hash past so many more.
 POWERS = {n: np.uint64(pow(int(FACTOR), n, 1 << 64)) for n in (1, 2, 4, 8)}
@@ -101,6 +107,36 @@ def _by_bucket(marks: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarra
         yield int(bucket[order[head]]), rows
 
 
+def _compared(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Keys and ids in order, the rows with the smallest id of each key, and all rows whose key has several ids."""
+    order = np.lexsort((ids, keys))
+    keys, ids = keys[order], ids[order]
+    heads = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else NO_IDS
+    sizes = np.diff(np.append(heads, len(keys)))
+    return keys, ids, heads, np.flatnonzero(np.repeat(ids[heads] != ids[heads + sizes - 1], sizes))
+
+
+def _common_marks(texts: DataFrame, size: int) -> np.ndarray:
+    """Keys of marks that very many documents hold, told from a sample; their number is bounded by its size."""
+    parts = size // SAMPLE_BYTES + 1
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = 0
+            for part in text_slices(pc.fill_null(batch.column("text"), ""), SLICE_BYTES):
+                ids = batch.column("doc_id").slice(at, len(part)).to_numpy()
+                at += len(part)
+                marks, text, _, _ = _marks(*_joined(part))
+                pairs = np.unique(np.stack([_keys(marks), ids[text]]), axis=1)
+                keys, docs = np.unique(pairs[0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(docs)], names=["key", "docs"])
+
+    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) == 0)
+    docs = sample.mapInArrow(mark, "key long, docs long").groupBy("key").agg(F.sum("docs").alias("docs"))
+    common = docs.where(F.col("docs") >= max(LEAST_SAMPLED, COMMON_DOCS // parts)).select("key").toPandas()
+    return np.sort(common["key"].to_numpy(np.int64))
+
+
 def _repeated_marks(texts: DataFrame, buckets: int) -> DataFrame:
     """Per document (several rows each) the keys of its marks that another document has too."""
 
@@ -111,32 +147,34 @@ def _repeated_marks(texts: DataFrame, buckets: int) -> DataFrame:
                 ids = batch.column("doc_id").slice(at, len(part)).to_numpy()
                 at += len(part)
                 marks, text, _, _ = _marks(*_joined(part))
-                rows = [(b, _packed(_keys(marks[r]), KEY_BYTES), _packed(ids[text[r]])) for b, r in _by_bucket(marks, buckets)] if len(marks) else []
-                yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], names=["bucket", "keys", "ids"])
+                marks, owners, first, shared = _compared(marks, ids[text])
+                pack = lambda r: (_packed(_keys(marks[r]), KEY_BYTES), _packed(owners[r]))
+                rows = [(b, False, *pack(first[r])) for b, r in _by_bucket(marks[first], buckets)] if len(marks) else []
+                if len(shared):
+                    rows.append((int(marks[shared[0]] % np.uint64(buckets)), True, *pack(shared)))
+                yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], names=["bucket", "shared", "keys", "ids"])
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        keys = np.concatenate([_unpacked(k, KEY_BYTES) for k in group["keys"]])
-        ids = np.concatenate([_unpacked(i) for i in group["ids"]])
-        order = np.lexsort((ids, keys))
-        keys, ids = keys[order], ids[order]
-        heads = np.flatnonzero(np.diff(keys, prepend=-1))
-        sizes = np.diff(np.append(heads, len(keys)))
-        shared = np.repeat(ids[heads] != ids[heads + sizes - 1], sizes)
-        keys, ids = keys[shared], ids[shared]
+        keys = [_unpacked(k, KEY_BYTES) for k in group["keys"]]
+        ids = [_unpacked(i) for i in group["ids"]]
+        known = np.repeat(group["shared"].to_numpy(bool), [len(k) for k in keys])
+        keys, ids = np.concatenate(keys), np.concatenate(ids)
+        open_keys, open_ids, _, shared = _compared(keys[~known], ids[~known])
+        keys, ids = np.append(keys[known], open_keys[shared]), np.append(ids[known], open_ids[shared])
         order = np.argsort(ids, kind="stable")
         keys, ids = keys[order], ids[order]
         heads = np.flatnonzero(np.append(True, ids[1:] != ids[:-1])) if len(ids) else NO_IDS
         return pd.DataFrame({"doc_id": ids[heads], "keys": [k.tobytes() for k in np.split(keys, heads[1:])] if len(ids) else []})
 
-    types = [pa.int32(), pa.binary(), pa.binary()]
-    marked = texts.mapInArrow(mark, "bucket int, keys binary, ids binary")
+    types = [pa.int32(), pa.bool_(), pa.binary(), pa.binary()]
+    marked = texts.mapInArrow(mark, "bucket int, shared boolean, keys binary, ids binary")
     return marked.groupBy("bucket").applyInPandas(compare, "doc_id long, keys binary")
 
 
 def earlier_windows(segments: list[bytes], ids: np.ndarray) -> list[np.ndarray]:
     """For each segment the offsets of its windows that also stand in a segment with a smaller id.
 
-    All windows are put in suffix order, equal ones by id.  The previous smaller id of a
+    All windows are put in order, equal ones by id.  The smallest id of a
     window is then found at the head of its run of equal windows, or the window is new.
     """
     counts = np.array([len(s) - LENGTH + 1 for s in segments])
@@ -157,16 +195,38 @@ def earlier_windows(segments: list[bytes], ids: np.ndarray) -> list[np.ndarray]:
     return np.split(offset[known], np.searchsorted(owner[known], np.arange(1, len(segments))))
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """Byte ranges of texts that an earlier document holds: doc_id, starts and ends (exclusive), in no order, overlapping.
-
-    ``docs`` has doc_id and text.  Documents without such ranges are left out, and so are rows without an id.
-    Rows that repeat an id count as one document and share their ranges, so ids should be distinct.
+def _one_by_one(raw: np.ndarray, rows: tuple[np.ndarray, ...], common: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Rows of ``_marks``, where those with a common mark are replaced by their single windows, marked by their own hash."""
+    marks, text, first, count = rows
+    split = np.isin(_keys(marks), common)
+    if not split.any():
+        return rows
+    times = count[split]
+    begins = np.repeat(first[split] - np.cumsum(times) + times, times) + np.arange(times.sum())
+    powers = np.array([pow(int(FACTOR), n, 1 << 64) for n in range(LENGTH)], np.uint64)
+    hashes = np.zeros(len(begins), np.uint64)
+    for n, power in enumerate(powers):
+        hashes += (raw[begins + n].astype(np.uint64) + np.uint64(1)) * power
+    hashes = (hashes ^ (hashes >> np.uint64(32))) * FACTOR
+    single = hashes, np.repeat(text[split], times), begins, np.ones(len(begins), np.int64)
+    return tuple(np.append(a[~split], b) for a, b in zip(rows, single))
+
+
+def _seen_before(segments: list[bytes], ids: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Which segments equal one with a smaller id; ``order`` sorts them by id."""
+    holder: dict[bytes, int] = {}
+    seen = np.zeros(len(segments), bool)
+    for row, doc in zip(order.tolist(), ids[order].tolist()):
+        seen[row] = holder.setdefault(segments[row], doc) < doc
+    return seen
+
+
+def _segments(texts: DataFrame, repeated: DataFrame, buckets: int, common: np.ndarray) -> DataFrame:
+    """Text around the repeated marks (doc_id, keys), packed by bucket.
+
+    Of equal pieces in a slice only those of the smallest id are sent.  The others are known to be repeats, and
+    travel as places without keys and text.
     """
-    texts = docs.select("doc_id", "text").where("doc_id is not null")
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = size // BUCKET_BYTES + 1
-    repeated = _repeated_marks(texts, buckets).groupBy("doc_id").agg(F.collect_list("keys").alias("keys"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -180,47 +240,63 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 bounds = np.searchsorted(text, np.arange(len(part) + 1))
                 keys = _keys(marks)
                 shared = np.concatenate([np.isin(keys[a:b], w) for a, b, w in zip(bounds, bounds[1:], wanted)])
-                marks, text, first, count = marks[shared], text[shared], first[shared], count[shared]
-                data, rows = raw.tobytes(), []
-                for bucket, r in _by_bucket(marks, buckets) if len(marks) else ():
-                    pieces = b"".join([data[a : a + n + LENGTH - 1] for a, n in zip(first[r].tolist(), count[r].tolist())])
-                    rows.append((bucket, _packed(_keys(marks[r]), KEY_BYTES), _packed(ids[text[r]]), _packed(first[r] - starts[text[r]]), _packed(count[r]), pieces))
+                marks, text, first, count = _one_by_one(raw, (marks[shared], text[shared], first[shared], count[shared]), common)
+                data, owners, places = raw.tobytes(), ids[text], first - starts[text]
+                pieces = [data[a : a + n + LENGTH - 1] for a, n in zip(first.tolist(), count.tolist())]
+                seen = _seen_before(pieces, owners, np.argsort(owners, kind="stable"))
+                fresh, known, rows = np.flatnonzero(~seen), np.flatnonzero(seen), []
+                for bucket, r in _by_bucket(marks[fresh], buckets) if len(fresh) else ():
+                    r = fresh[r]
+                    rows.append((bucket, _packed(_keys(marks[r]), KEY_BYTES), _packed(owners[r]), _packed(places[r]), _packed(count[r]), b"".join([pieces[i] for i in r.tolist()])))
+                if len(known):
+                    rows.append((int(marks[known[0]] % np.uint64(buckets)), b"", _packed(owners[known]), _packed(places[known]), _packed(count[known]), b""))
                 yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], names=names)
 
+    names = ["bucket", "keys", "ids", "starts", "counts", "pieces"]
+    types = [pa.int32()] + [pa.binary()] * 5
+    schema = "bucket int, keys binary, ids binary, starts binary, counts binary, pieces binary"
+    return texts.join(repeated, "doc_id").select("doc_id", "text", "keys").mapInArrow(cut, schema)
+
+
+def repeated_spans(docs: DataFrame) -> DataFrame:
+    """Byte ranges of texts that an earlier document holds: doc_id, starts and ends (exclusive), in no order, overlapping.
+
+    ``docs`` has doc_id and text.  Documents without such ranges are left out, and so are rows without an id.
+    Rows that repeat an id count as one document and share their ranges, so ids should be distinct.
+    """
+    texts = docs.select("doc_id", "text").where("doc_id is not null")
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = size // BUCKET_BYTES + 1
+    repeated = _repeated_marks(texts, buckets).groupBy("doc_id").agg(F.collect_list("keys").alias("keys"))
+
     def compare(group: pd.DataFrame) -> pd.DataFrame:
+        known = group["keys"].map(len) == 0
+        places = [np.concatenate([NO_IDS, *(_unpacked(x) for x in group.loc[known, c])]) for c in ("ids", "starts", "counts")]
+        done = pd.DataFrame({"doc_id": places[0], "start": places[1], "end": places[1] + places[2] + LENGTH - 1})
+        group = group[~known]
+        if group.empty:
+            return done
         keys = np.concatenate([_unpacked(k, KEY_BYTES) for k in group["keys"]])
         ids, starts, counts = (np.concatenate([_unpacked(x) for x in group[c]]) for c in ("ids", "starts", "counts"))
         data, ends = b"".join(group["pieces"]), np.cumsum(counts + LENGTH - 1)
-        order = np.lexsort((starts, ids, keys))
-        holder: dict[bytes, int] = {}
-        found_ids, found_starts, found_ends, open_rows, open_segments = [], [], [], [], []
-        for row in order.tolist():
-            end, doc = int(ends[row]), int(ids[row])
-            segment = data[end - int(counts[row]) - LENGTH + 1 : end]
-            if holder.setdefault(segment, doc) < doc:
-                found_ids.append(doc)
-                found_starts.append(int(starts[row]))
-                found_ends.append(int(starts[row]) + len(segment))
-            else:
-                open_rows.append(row)
-                open_segments.append(segment)
+        segments = [data[end - n - LENGTH + 1 : end] for end, n in zip(ends.tolist(), counts.tolist())]
+        seen = _seen_before(segments, ids, np.argsort(ids, kind="stable"))
+        found_ids, found_starts = ids[seen].tolist(), starts[seen].tolist()
+        found_ends = (starts + counts + LENGTH - 1)[seen].tolist()
+        open_rows = np.flatnonzero(~seen)
         alone = keys[open_rows]
         _, which, times = np.unique(alone, return_inverse=True, return_counts=True)
         several = np.flatnonzero(times[which] > 1)
         if len(several):
-            rows = np.array(open_rows)[several]
-            for row, offsets in zip(rows, earlier_windows([open_segments[i] for i in several], ids[rows])):
+            rows = open_rows[several]
+            for row, offsets in zip(rows, earlier_windows([segments[i] for i in rows], ids[rows])):
                 for run in np.split(offsets, np.flatnonzero(np.diff(offsets) > 1) + 1) if len(offsets) else ():
                     found_ids.append(int(ids[row]))
                     found_starts.append(int(starts[row] + run[0]))
                     found_ends.append(int(starts[row] + run[-1]) + LENGTH)
-        return pd.DataFrame({"doc_id": found_ids, "start": found_starts, "end": found_ends}, dtype="int64")
+        return pd.concat([done, pd.DataFrame({"doc_id": found_ids, "start": found_starts, "end": found_ends}, dtype="int64")])
 
-    names = ["bucket", "keys", "ids", "starts", "counts", "pieces"]
-    types = [pa.int32()] + [pa.binary()] * 5
-    schema = "bucket int, keys binary, ids binary, starts binary, counts binary, pieces binary"
-    segments = texts.join(repeated, "doc_id").select("doc_id", "text", "keys").mapInArrow(cut, schema)
-    spans = segments.groupBy("bucket").applyInPandas(compare, "doc_id long, start long, end long")
+    spans = _segments(texts, repeated, buckets, _common_marks(texts, size)).groupBy("bucket").applyInPandas(compare, "doc_id long, start long, end long")
     return spans.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
 
 

@@ -6,7 +6,9 @@ import re
 from itertools import combinations
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from clickflow.llm import repeated_passages
 from clickflow.llm.components import components
 from clickflow.llm.exact_dedup import equal_texts, without_copies
 from clickflow.llm.near_dedup import bitmap, near_copies, without_near_copies
@@ -66,6 +68,33 @@ def test_passages_of_earlier_documents_are_removed(spark):
     assert {r.doc_id: bytes(r.kept) for r in without_repeats(docs).collect()} == expected
 
 
+def test_common_marks_are_compared_by_window(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "COMMON_DOCS", 20)
+    phrase = "subscribe to our letter now"  # shorter than a window, in ever other surroundings
+    texts = [f"{i * 7919 % 1000:030d} {phrase} {i * 104729 % 1000:030d}" for i in range(300)]
+    texts += [f"x{t[5:85]}" for t in texts[::3]] + texts[::7]
+    docs = spark.createDataFrame([(i, t, "en", "a", "x", 1) for i, t in enumerate(texts)], SCHEMA)
+    assert len(repeated_passages._common_marks(docs, 1)) > 0
+    seen, expected = {}, {}
+    for i, text in enumerate(texts):
+        removed = set()
+        for at in range(len(text) - LENGTH + 1):
+            if seen.setdefault(text[at : at + LENGTH], i) < i:
+                removed.update(range(at, at + LENGTH))
+        expected[i] = "".join(c for at, c in enumerate(text) if at not in removed)
+    assert {r.doc_id: r.kept.decode() for r in without_repeats(docs).collect()} == expected
+
+
+def test_copies_send_their_text_once(spark):
+    text = "a passage that stands in every document, word for word, and is longer than one window " * 3
+    docs = spark.createDataFrame([(i, text) for i in range(4000)], "doc_id long, text string").coalesce(1)
+    repeated = repeated_passages._repeated_marks(docs, 1).groupBy("doc_id").agg(F.collect_list("keys").alias("keys"))
+    assert repeated.count() == 4000
+    segments = repeated_passages._segments(docs, repeated, 1, np.zeros(0, np.int64))
+    assert 0 < segments.agg(F.sum(F.octet_length("pieces"))).first()[0] < 100 * len(text)
+    assert without_repeats(docs).where("octet_length(kept) > 0").select("doc_id").collect() == [(0,)]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     chain = [(i, i + 1) for i in range(20)]
     star = [(100, 101 + i) for i in range(20)]
