@@ -1,14 +1,13 @@
 """URL filter: host and path rules, and a character language model for the rest.
 
 Rules decide the urls they fit.  Those urls also teach two models, one of accepted and one
-of rejected urls: each gives the chance of a character after the three before it,
+of rejected urls: each gives the chance of a character after the five before it,
 smoothed towards shorter contexts.  A url without a rule is judged by the mean log ratio of
 both chances over its characters.  The border between the verdicts is set on a fifth of the
 ruled urls that the models did not see.
 
-Everything is counted with DataFrame operations.  Characters are folded to 32 symbols, so
-the model has at most 32**4 (a million) rows whatever the number of urls, and is sent to
-every task.
+Everything is counted with DataFrame operations.  Characters are taken as they are, so the
+model grows with the urls; it is a table like any other, joined by its stretches of characters.
 """
 
 from __future__ import annotations
@@ -23,11 +22,10 @@ from clickflow.llm.tables import saved
 from clickflow.sources.tables import read_table
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-EDGE = "^"
-ORDER = 4
+EDGE = "\x02"
+ORDER = 6
 #: Weight of the shorter context's chance, in observations.
 SMOOTHING = 4.0
-SYMBOLS = 32
 
 
 @dataclass(frozen=True)
@@ -68,10 +66,8 @@ def with_rule(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
 
 
 def _grams(url: Column) -> Column:
-    """All stretches of ORDER symbols of a url, its edges marked."""
-    folded = F.translate(url, UPPER + "123456789", LOWER + "000000000")
-    folded = F.regexp_replace(folded, r"[^a-z0./\-]", "*")
-    marked = F.concat(F.lit(EDGE * (ORDER - 1)), folded, F.lit(EDGE))
+    """All stretches of ORDER characters of a url, its edges marked."""
+    marked = F.concat(F.lit(EDGE * (ORDER - 1)), url, F.lit(EDGE))
     return F.transform(F.sequence(F.lit(1), F.length(marked) - (ORDER - 1)), lambda i: marked.substr(i, F.lit(ORDER)))
 
 
@@ -85,24 +81,24 @@ def character_model(urls: DataFrame) -> DataFrame:
         grams.groupBy("gram").agg(F.count_if("teaches").alias("accepted"), F.count_if(~F.col("teaches")).alias("rejected")),
         "url-grams",
     )
-    total = counts.agg(F.sum("accepted"), F.sum("rejected")).first()
-
-    def chance(kind: str, total: int) -> Column:
-        p = F.lit(1.0 / SYMBOLS)
-        for n in range(1, ORDER + 1):
-            seen = F.sum(kind).over(Window.partitionBy(F.col("gram").substr(ORDER - n + 1, n)))
-            context = F.sum(kind).over(Window.partitionBy(F.col("gram").substr(ORDER - n + 1, n - 1))) if n > 1 else F.lit(total)
-            p = (seen + SMOOTHING * p) / (context + SMOOTHING)
-        return p
-
-    ratio = F.log(chance("accepted", total[0] or 0)) - F.log(chance("rejected", total[1] or 0))
-    return counts.select("gram", ratio.alias("ratio"))
+    chances = None
+    for n in range(1, ORDER + 1):
+        ends = counts.groupBy(F.right("gram", F.lit(n)).alias("gram")).agg(F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected"))
+        # as many rows as characters follow the same context
+        context = Window.partitionBy(F.left("gram", F.lit(n - 1)))
+        if n == 1:
+            ends = ends.withColumns({f"p_{kind}": 1.0 / F.count("*").over(context) for kind in ("accepted", "rejected")})
+        else:
+            ends = ends.withColumn("shorter", F.right("gram", F.lit(n - 1))).join(chances.withColumnRenamed("gram", "shorter"), "shorter")
+        chance = lambda kind: (F.col(kind) + SMOOTHING * F.col(f"p_{kind}")) / (F.sum(kind).over(context) + SMOOTHING)
+        chances = ends.select("gram", *[chance(kind).alias(f"p_{kind}") for kind in ("accepted", "rejected")])
+    return chances.select("gram", (F.log("p_accepted") - F.log("p_rejected")).alias("ratio"))
 
 
 def url_scores(urls: DataFrame, model: DataFrame) -> DataFrame:
-    """Mean log ratio of each distinct url over its characters: above 0, it reads like an accepted one."""
-    grams = urls.select("url", F.explode(_grams(F.col("url"))).alias("gram"))
-    return grams.join(F.broadcast(model), "gram").groupBy("url").agg(F.avg("ratio").alias("score"))
+    """Mean log ratio of each url (url_id, url) over its characters: above 0, it reads like an accepted one."""
+    grams = urls.select("url_id", F.explode(_grams(F.col("url"))).alias("gram"))
+    return grams.join(model, "gram").groupBy("url_id").agg(F.avg("ratio").alias("score"))
 
 
 def _border(scores: DataFrame) -> float:
@@ -125,9 +121,9 @@ def judged(pages: DataFrame, rules: Sequence[UrlRule] = DEFAULT_RULES) -> DataFr
     ruled = with_rule(with_host_and_path(pages.select("page_id", "url")), rules)
     urls = ruled.where("url is not null").groupBy("url").agg(F.first("allows").alias("allows"))
     seen = F.xxhash64("url") % 5 != 0
-    urls = saved(urls.withColumn("teaches", F.when(seen, F.col("allows"))), "urls")
+    urls = saved(urls.withColumns({"teaches": F.when(seen, F.col("allows")), "url_id": F.monotonically_increasing_id()}), "urls")
     model = saved(character_model(urls), "url-model")
-    scores = saved(url_scores(urls, model).join(urls, "url"), "url-scores")
+    scores = saved(url_scores(urls, model).join(urls, "url_id"), "url-scores")
     border = _border(scores.where("allows is not null and teaches is null"))
     allow = F.coalesce("allows", F.col("score") >= border, F.lit(False))
     return ruled.join(scores.select("url", "score"), "url", "left").select(

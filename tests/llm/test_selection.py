@@ -113,6 +113,14 @@ def test_url_rules_and_model(spark):
     assert [found[i].verdict for i in (0, 1, 2, 3, 8, 409, 410)] == ["allow", "block", "block", "block", "block", "allow", "block"]
 
 
+def test_url_model_tells_digits_and_signs_apart(spark):
+    # made-up urls: accepted and rejected ones differ in one digit and one sign only
+    urls = [f"http://s{i}.org/de/v2?q" for i in range(200)] + [f"http://s{i}.com/de/v7_q" for i in range(200)]
+    pages = spark.createDataFrame(list(enumerate([*urls, "http://new.net/de/v2?q", "http://new.net/de/v7_q"])), "page_id long, url string")
+    found = url_filter.judged(pages).where("page_id >= 400").orderBy("page_id").collect()
+    assert [r.verdict for r in found] == ["allow", "block"] and found[0].score > found[1].score
+
+
 def test_nearest_vectors_and_unusable_ones(spark):
     draw = np.random.default_rng(3)
     vectors = draw.normal(size=(600, 16)).astype(np.float32)
