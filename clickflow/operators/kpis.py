@@ -112,12 +112,13 @@ def funnel_layout(funnel: DataFrame) -> DataFrame:
     )
 
 
-def bottleneck_layout(transitions: DataFrame) -> DataFrame:
-    """Stage transitions in the published bottleneck layout."""
-    return transitions.select(
+def bottleneck_layout(transitions: DataFrame, display: bool = False) -> DataFrame:
+    """Stage transitions in the published bottleneck layout; for display, without the numeric rate."""
+    layout = transitions.select(
         F.col("transition").alias("Transition"),
         F.col("sessions_lost").alias("Sessions_Lost"),
         percent("drop_rate").alias("Drop_Rate"),
         F.col("drop_rate").alias("Drop_Rate_Numeric"),
         F.col("severity").alias("Severity"),
     )
+    return layout.drop("Drop_Rate_Numeric") if display else layout

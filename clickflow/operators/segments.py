@@ -106,12 +106,12 @@ def rank_segments(segments: DataFrame, column: str) -> DataFrame:
     return known.select(F.row_number().over(w).cast("int").alias("rank"), *known.columns)
 
 
-def segment_layout(dim_conversion: DataFrame) -> DataFrame:
-    """Published device and traffic-source layout with display labels and percent text."""
+def segment_layout(dim_conversion: DataFrame, display: bool = False) -> DataFrame:
+    """Published device and traffic-source layout with labels and percent text; for display, without the numeric rate."""
     label = F.when(F.col("dimension") == "device", device_label("segment_value")).otherwise(
         source_label("segment_value")
     )
-    return dim_conversion.select(
+    layout = dim_conversion.select(
         F.col("dimension").alias("report"),
         "segment_value",
         label.alias("label"),
@@ -120,3 +120,4 @@ def segment_layout(dim_conversion: DataFrame) -> DataFrame:
         percent("conversion_rate").alias("conversion_rate_text"),
         "conversion_rate",
     )
+    return layout.drop("conversion_rate") if display else layout

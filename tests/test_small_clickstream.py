@@ -35,6 +35,14 @@ def test_drop_from_previous_and_layout(events):
     assert [r.Drop_Rate_to_Next for r in layout] == ["N/A", "33.3%", "0.0%", "50.0%", "-100.0%", "50.0%", "0.0%", "0.0%"]
 
 
+def test_layouts_for_display_leave_out_numeric_rates(events):
+    transitions, conversion = fn.transitions(fn.funnel(events, SPEC)), segments.dimension_conversion(events)
+    shown = kpis.bottleneck_layout(transitions, display=True)
+    assert shown.columns == ["Transition", "Sessions_Lost", "Drop_Rate", "Severity"] and shown.count() == 7
+    full = segments.segment_layout(conversion)
+    assert segments.segment_layout(conversion, display=True).columns == [c for c in full.columns if c != "conversion_rate"]
+
+
 def test_bottleneck_order(events):
     ranked = fn.rank_bottlenecks(fn.transitions(fn.funnel(events, SPEC))).orderBy("rank").collect()
     assert [r.stage_index for r in ranked] == [3, 5, 1, 2, 6, 7, 4]
