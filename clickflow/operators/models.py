@@ -169,8 +169,9 @@ def daily_purchasing_sessions(events: DataFrame) -> DataFrame:
     Events reach the store late, so its newest dates are incomplete, and so are
     those before it began to receive.  How late purchases arrive tells what share
     of each date's the store can hold; the count is divided by that share.
-    Dates of which less than half can have arrived tell too little and are left out, which also
-    leaves out broken clocks.  The last day of arrivals is still under way, so its arrivals are not counted.
+    Every date of which a part can have arrived is kept, however small that part and even if it brought no
+    purchase; its share tells how much to rely on it.  A date longer before the first arrival than any purchase is known to take, or after
+    the last one, comes from a broken clock and has no such part.  The last day of arrivals is still under way, so its arrivals are not counted.
     """
     arrived = F.to_date("ingested_at")
     days = events.agg(F.min(arrived).alias("first"), F.max(arrived).alias("last"))
@@ -183,17 +184,29 @@ def daily_purchasing_sessions(events: DataFrame) -> DataFrame:
         .groupBy("event_date", F.datediff("_arrived", "event_date").alias("_delay"))
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    delays = purchases.where((F.col("event_date") >= first) & (F.col("_delay") >= 0)).groupBy("_delay").agg(F.sum("_n").alias("_n"))
+    timely = purchases.where((F.col("event_date") >= first) & (F.col("_delay") >= 0))
+    # Recent dates cannot show long delays yet, so each delay is set against the purchases of dates old enough to show it.
+    none = F.lit(0).cast("long")
+    steps = timely.select(F.col("_delay"), "_n", F.col("_n").alias("_change")).unionAll(
+        timely.select(F.datediff(last, "event_date"), none, -F.col("_n"))
+    )
+    steps = steps.groupBy("_delay").agg(F.sum("_n").alias("_late"), F.sum("_change").alias("_change"))
+    by_delay = Window.orderBy("_delay")
+    steps = steps.withColumn("_part", F.col("_late") / (F.sum("_change").over(by_delay) + 1)).where("_late > 0")
+    sooner = F.coalesce(F.product(1 - F.col("_part")).over(by_delay.rowsBetween(1, Window.unboundedFollowing)), F.lit(1.0))
+    delays = steps.select("_delay", (F.col("_part") * sooner).alias("_n"))
+    longest = delays.agg(F.max("_delay").alias("_longest")).select("_longest").scalar()
     delays = delays.agg(F.collect_list(F.struct("_delay", "_n")).alias("_delays")).select("_delays").scalar()
-    total = lambda rows: F.aggregate(rows, F.lit(0).cast("long"), lambda n, d: n + d["_n"])
+    total = lambda rows: F.aggregate(rows, F.lit(0.0), lambda n, d: n + d["_n"])
     possible = F.filter(
         "_delays",
         lambda d: (d["_delay"] >= F.datediff("_first", "event_date")) & (d["_delay"] < F.datediff("_last", "event_date")),
     )
-    daily = purchases.groupBy("event_date").agg(F.sum("_n").alias("_n"))
-    daily = daily.select("*", delays.alias("_delays"), first.alias("_first"), last.alias("_last"))
+    dates = days.select(F.explode(F.sequence(F.date_sub("first", longest), F.date_sub("last", 1))).alias("event_date"))
+    daily = dates.join(purchases.groupBy("event_date").agg(F.sum("_n").alias("_n")), "event_date", "left")
+    daily = daily.select("event_date", F.coalesce("_n", F.lit(0)).alias("_n"), delays.alias("_delays"), first.alias("_first"), last.alias("_last"))
     shares = daily.select("event_date", "_n", F.try_divide(total(possible), total(F.col("_delays"))).alias("arrived_share"))
-    return shares.where("arrived_share >= 0.5").select("event_date", (F.col("_n") / F.col("arrived_share")).alias("purchase_sessions"), "arrived_share")
+    return shares.where("arrived_share > 0").select("event_date", (F.col("_n") / F.col("arrived_share")).alias("purchase_sessions"), "arrived_share")
 
 
 def _calendar_features(df: DataFrame, origin) -> DataFrame:

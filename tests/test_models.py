@@ -61,13 +61,29 @@ def test_forecast_history_makes_up_for_late_arrivals(spark):
                 rows.append((f"e{day}-{i}", f"s{day}-{i}", i, at, "payment_page", "purchase", "mobile", "direct", None, arrived))
     events = spark.createDataFrame(rows, EVENT_SCHEMA)
     history = {r.event_date.isoformat(): r for r in models.daily_purchasing_sessions(events).collect()}
-    assert min(history) == "2024-01-05" and max(history) == "2024-01-29"
+    assert min(history) == "2024-01-03" and max(history) == "2024-01-29"
     assert all(abs(r.purchase_sessions - 10) < 0.5 for r in history.values())
     ahead = models.conversion_forecast(events).orderBy("day_ahead").collect()
     assert ahead[0].forecast_date.isoformat() == "2024-01-31"
     assert all(abs(r.purchase_sessions - 10) < 0.5 for r in ahead)
 
 
+def test_forecast_history_keeps_dates_without_purchases(spark):
+    start, rows = datetime(2024, 1, 1, 12), []
+    # Made-up purchases: every second day has four, one of them arriving three days late; one clock stands at 1970.
+    for day in range(0, 20, 2):
+        for i in range(4):
+            at = start + timedelta(days=day)
+            arrived = at + timedelta(days=3 if i == 0 else 0)
+            if arrived >= start + timedelta(days=5):
+                rows.append((f"e{day}-{i}", f"s{day}-{i}", i, at, "payment_page", "purchase", "mobile", "direct", None, arrived))
+    rows.append(("old", "old", 1, datetime(1970, 1, 1), "payment_page", "purchase", "mobile", "direct", None, start + timedelta(days=9)))
+    history = models.daily_purchasing_sessions(spark.createDataFrame(rows, EVENT_SCHEMA)).orderBy("event_date").collect()
+    days = [(r.event_date - start.date()).days for r in history]
+    assert days == list(range(days[0], 21)) and days[0] < 5
+    assert all((r.purchase_sessions == 0) == (day % 2 == 1 or day == 20) for day, r in zip(days, history) if day > 4)
+
+
 def test_clusters_count_the_revenue_of_each_order_once(events):
     of_clusters = models.shopper_features(events).agg(F.sum("revenue")).first()[0]
     assert abs(of_clusters - float(user_rollup(events).agg(F.sum("revenue")).first()[0])) < 0.01
