@@ -97,10 +97,10 @@ class FlatGraph:
         _, met, inside = self._beam(queries, width, own, least)
         row, point = np.nonzero(inside)
         while len(row):
-            reached = (row[:, None] * len(self.points) + self.neighbours[point]).ravel()
-            reached = np.unique(reached[~met.ravel()[reached]])
-            met.ravel()[reached] = True
-            row, point = np.divmod(reached, len(self.points))
+            reached = np.zeros_like(met)
+            reached[row[:, None], self.neighbours[point]] = True
+            row, point = np.nonzero(reached & ~met)
+            met |= reached
             scores = np.einsum("nd,nd->n", self.points[point], queries[row])
             row, point = row[scores >= least], point[scores >= least]
             inside[row, point] = True

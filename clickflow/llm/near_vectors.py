@@ -26,7 +26,8 @@ from clickflow.llm.tables import saved
 from clickflow.sources.tables import read_table
 
 LEAST_COSINE = 0.93
-SHARD_ROWS = 4096
+#: Searching one graph costs far less than visiting several, so shards are as large as a task's memory allows.
+SHARD_ROWS = 8192
 MOST_CENTRES = 32
 ASKING_ROWS = 8192
 #: How far a vector looks beyond its nearest centre, as a share of the distance at which no vector in range
