@@ -172,10 +172,13 @@ def whitening_report(spark: SparkSession, root: str) -> DataFrame:
     if model is None or not len(model.values):
         return spark.createDataFrame([], columns)
     shares = F.array(*[F.lit(float(v / model.trace)) for v in model.values])
-    rows = grid.select(
-        "vec_id",
+    # The inner row is made by a generator of its own, or the deviation would be computed for every component.
+    once = F.struct(
         squared_deviation(F.col("grid"), model).try_cast("long").alias("deviation"),
-        F.posexplode(whitened(F.col("grid"), model)).alias("at", "whitened"),
+        whitened(F.col("grid"), model).alias("components"),
+    )
+    rows = grid.select("vec_id", F.inline(F.array(once))).select(
+        "vec_id", "deviation", F.posexplode("components").alias("at", "whitened")
     )
     return rows.select(
         "vec_id",
