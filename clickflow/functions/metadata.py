@@ -3,24 +3,25 @@
 ``from_json`` with a fixed struct schema decodes JSON escapes and reads
 prices as exact decimals.  A text is a valid payload only when it is one
 JSON object and nothing else.  Spark's JSON reader stops after the first
-value, so the text is checked wrapped in brackets: as a JSON array it must
-hold exactly one non-NULL object, which rejects trailing content such as
-``{}}`` as well as arrays, scalars and empty text.  Single quotes and NaN,
-which the reader would otherwise tolerate, are switched off.
+value, so each text is parsed once as the first element of an array whose
+second element carries the text's hash: only a text that is one whole value
+leaves two elements and lets the reader get to its hash.  Single quotes and
+NaN, which the reader would otherwise tolerate, are switched off.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from clickflow.model import METADATA_SCHEMA
 
 VALID = "valid"
 INVALID = "invalid"
-# Any object fits this schema; only the shape of the text is checked.
-_PROBE_SCHEMA = "array<struct<_probe:string>>"
-_FIELD_SCHEMA = "struct<_value:struct<_probe:string>,_end:int>"
+_END = StructField("_end", LongType())
+# Read as a double, which takes JSON numbers only; a decimal also takes quoted text.
+_PAYLOAD_FIELDS = [StructField(f.name, DoubleType()) if f.name == "order_total" else f for f in METADATA_SCHEMA]
 _STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -28,14 +29,27 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _parsed(text: Column, fields: list[StructField]) -> Column:
+    """The text and its hash, parsed as the two elements of one array."""
+    end = F.concat(F.lit(',{"_end":'), F.xxhash64(text).cast("string"), F.lit("}]"))
+    return F.from_json(F.concat(F.lit("["), text, end), ArrayType(StructType([*fields, _END])), _STRICT)
+
+
+def _is_whole(text: Column, parsed: Column) -> Column:
+    """True when ``parsed`` shows one object, False when not, NULL for a NULL text."""
+    whole = (F.size(parsed) == 2) & parsed[0].isNotNull() & (parsed[1]["_end"] == F.xxhash64(text))
+    return F.when(text.isNotNull(), F.coalesce(whole, F.lit(False)))
+
+
+def _payload(element: Column) -> Column:
+    exact = element["order_total"].try_cast("decimal(18,2)").alias("order_total")
+    return F.struct(*[exact if f.name == "order_total" else element[f.name].alias(f.name) for f in METADATA_SCHEMA])
+
+
 def is_json_object(text: Column | str = "metadata") -> Column:
     """True when the text is one JSON object, False when not, NULL for NULL."""
     t = _col(text)
-    wrapped = F.from_json(F.concat(F.lit("["), t, F.lit("]")), _PROBE_SCHEMA, _STRICT)
-    # A parser stops at a bracket that closes early; a field after the text shows that it got past it.
-    field = F.from_json(F.concat(F.lit('{"_value":'), t, F.lit(',"_end":1}')), _FIELD_SCHEMA, _STRICT)
-    strict = (F.size(wrapped) == 1) & wrapped[0].isNotNull() & field["_value"].isNotNull() & (field["_end"] == 1)
-    return F.when(t.isNotNull(), F.coalesce(strict, F.lit(False)))
+    return _is_whole(t, _parsed(t, []))
 
 
 def metadata_state(text: Column | str = "metadata") -> Column:
@@ -46,9 +60,29 @@ def metadata_state(text: Column | str = "metadata") -> Column:
 
 
 def decode_metadata(text: Column | str = "metadata") -> Column:
-    """The payload as a struct; NULL unless the text is one JSON object."""
+    """The payload as a struct; NULL unless the text is one JSON object.
+
+    ``order_total`` is NULL unless it is a JSON number; its cents are exact up to 90 trillion.
+    """
     t = _col(text)
-    return F.when(is_json_object(t), F.from_json(t, METADATA_SCHEMA))
+    parsed = _parsed(t, _PAYLOAD_FIELDS)
+    return F.when(_is_whole(t, parsed), _payload(parsed[0]))
+
+
+def with_payload(rows: DataFrame, text: str = "metadata", state: str = "state", payload: str = "m") -> DataFrame:
+    """Add ``metadata_state`` and ``decode_metadata`` of the ``text`` column.
+
+    The JSON is parsed inside a generator, so filters on the payload are not
+    pushed below it and the text is parsed once per row, not once per use.
+    """
+    t, parsed = F.col(text), F.col("_parsed")
+    once = rows.select("*", F.inline(F.array(F.struct(_parsed(t, _PAYLOAD_FIELDS).alias("_parsed")))))
+    whole = _is_whole(t, parsed)
+    return once.select(
+        *rows.columns,
+        F.when(whole, F.lit(VALID)).when(t.isNotNull(), F.lit(INVALID)).alias(state),
+        F.when(whole, _payload(parsed[0])).alias(payload),
+    )
 
 
 def line_amount(price: Column, quantity: Column) -> Column:

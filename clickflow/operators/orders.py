@@ -13,8 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickflow.functions.metadata import computed_total, is_json_object, line_amount, metadata_state
-from clickflow.model import METADATA_SCHEMA
+from clickflow.functions.metadata import computed_total, line_amount, metadata_state, with_payload
 from clickflow.operators.segments import is_purchase
 
 
@@ -30,15 +29,8 @@ def _first_copy(rows: DataFrame, key: list[str], tie: list[Column], keep: list[s
 
 
 def decoded(events: DataFrame) -> DataFrame:
-    """Events with ``state`` and the decoded payload struct ``m``.
-
-    The JSON is parsed inside a generator, so filters on the payload are not
-    pushed below it and the text is parsed once per row, not once per use.
-    """
-    checked = events.select("*", F.inline(F.array(F.struct(is_json_object("metadata").alias("_ok")))))
-    payload = F.when(F.col("_ok"), F.from_json(F.col("metadata"), METADATA_SCHEMA))
-    state = F.when(F.col("_ok"), F.lit("valid")).when(F.col("metadata").isNotNull(), F.lit("invalid"))
-    return checked.select(*events.columns, F.inline(F.array(F.struct(state.alias("state"), payload.alias("m")))))
+    """Events with ``state`` and the decoded payload struct ``m``."""
+    return with_payload(events)
 
 
 def metadata_decode(events: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from itertools import product
 
 from pyspark.sql import functions as F
 
-from clickflow.functions import device_label, parse_percent, percent, repaired_action, source_label
+from clickflow.functions import decode_metadata, device_label, parse_percent, percent, repaired_action, source_label
+from clickflow.functions.metadata import with_payload
 from clickflow.model import ACTIONS, PAGES
 from clickflow.operators import funnel as fn
 from clickflow.sources.csv_store import format_timestamp
@@ -91,3 +92,10 @@ def test_an_absent_event_store_has_no_events(spark, tmp_path):
     from clickflow.plans.store_jobs import stored_events
 
     assert stored_events(spark, str(tmp_path)).count() == 0
+
+
+def test_only_numbers_are_order_totals(spark):
+    texts = ['{"order_total":70.07}', '{"order_total":"70.07"}', '{"order_total":1e300}', '{"order_total":12}', "{},{}"]
+    decoded = with_payload(spark.createDataFrame([(t,) for t in texts], "metadata string"))
+    assert [str(r.m.order_total) if r.m else r.state for r in decoded.collect()] == ["70.07", "None", "None", "12.00", "invalid"]
+    assert [r[0] and str(r[0].order_total) for r in decoded.select(decode_metadata()).collect()] == ["70.07", "None", "None", "12.00", None]
