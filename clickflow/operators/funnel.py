@@ -156,6 +156,31 @@ def funnel(events: DataFrame, spec: FunnelSpec, where: Column | None = None) ->
     return with_rates(counts).select(*FUNNEL_COLUMNS)
 
 
+def funnel_change(events: DataFrame, spec: FunnelSpec, is_new: Column) -> DataFrame:
+    """The funnel over all events beside its counts without the new ones, from one pass over the sessions."""
+    pairs = _pairs([spec])
+    known = [F.bool_or(Stage(0, "", p, a).matches() & ~is_new).alias(f"_known_{i}") for i, (p, a) in enumerate(pairs)]
+    flags, names = session_flags(events, spec, extra=known)
+    has = F.col("session_id").isNotNull()
+    totals = flags.agg(
+        F.sum("_rows").alias("rows"),
+        F.count_if(has).alias("all_sessions"),
+        *[F.count_if(has & F.col(n)).alias(f"_sessions_{i}") for i, n in enumerate(names.values())],
+        *[F.count_if(has & F.col(f"_known_{i}")).alias(f"_before_{i}") for i in range(len(pairs))],
+    )
+    stages = [
+        F.struct(
+            F.lit(s.index).cast("int").alias("stage_index"),
+            F.lit(s.label).alias("stage"),
+            F.col(f"_before_{pairs.index((s.page, s.action))}").alias("sessions_before"),
+            F.col(f"_sessions_{pairs.index((s.page, s.action))}").alias("sessions"),
+        )
+        for s in spec.stages
+    ]
+    counts = totals.where(F.col("rows") > 0).select("all_sessions", F.inline(F.array(*stages)))
+    return with_rates(counts).drop("all_sessions")
+
+
 def funnel_by_segment(events: DataFrame, spec: FunnelSpec, column: str) -> DataFrame:
     """The funnel separately for each non-NULL value of ``column``.
 

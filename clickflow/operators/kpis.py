@@ -6,6 +6,7 @@ sessions, the KPI divides purchasing sessions by first-stage sessions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
 
@@ -98,13 +99,14 @@ def kpi_period_change(
     )
 
 
-def funnel_layout(funnel: DataFrame) -> DataFrame:
-    """The funnel in its published layout; the first drop cell reads N/A.
+def funnel_layout(funnel: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The funnel in its published layout, after the columns ``by``; the first drop cell reads N/A.
 
     ``Drop_Rate_to_Next`` holds the drop from the previous stage, as the
     published reports always have.
     """
     return funnel.select(
+        *by,
         F.col("stage").alias("Stage"),
         F.col("sessions").alias("Sessions"),
         percent("conversion_rate").alias("Conversion_Rate_from_Start"),
@@ -112,9 +114,10 @@ def funnel_layout(funnel: DataFrame) -> DataFrame:
     )
 
 
-def bottleneck_layout(transitions: DataFrame, display: bool = False) -> DataFrame:
+def bottleneck_layout(transitions: DataFrame, display: bool = False, by: Sequence[str] = ()) -> DataFrame:
     """Stage transitions in the published bottleneck layout; for display, without the numeric rate."""
     layout = transitions.select(
+        *by,
         F.col("transition").alias("Transition"),
         F.col("sessions_lost").alias("Sessions_Lost"),
         percent("drop_rate").alias("Drop_Rate"),

@@ -255,13 +255,13 @@ def order_id_reuse(events: DataFrame) -> DataFrame:
 def order_revenue_rows(events: DataFrame, key: list[str] | None = None) -> DataFrame:
     """Converting purchases with a numeric order_total, one copy per ``key``.
 
-    The kept copy is the earliest ingested_at, then the smallest order_total.
+    The kept copy is the earliest ingested_at, then the smallest order_total, then the earliest event_time.
     """
     key = key or ["event_id"]
     d = decoded(events.where(is_purchase()))
     rows = d.where(F.col("m")["order_total"].isNotNull()).withColumn("order_total", F.col("m")["order_total"])
     keep = [c for c in ["user_id", "session_id", "event_time", "order_total"] if c not in key]
-    return _first_copy(rows, key, [F.col("order_total")], keep)
+    return _first_copy(rows, key, [F.col("order_total"), F.col("event_time")], keep)
 
 
 def revenue_actual(events: DataFrame) -> DataFrame:
@@ -306,8 +306,35 @@ def daily_revenue(events: DataFrame) -> DataFrame:
     )
 
 
+def refunds_without_order(events: DataFrame, refunds: DataFrame) -> DataFrame:
+    """The refund_id of every refund whose event_id is no converting order's."""
+    orders = order_revenue_rows(events).select("event_id")
+    return refunds.distinct().join(orders, "event_id", "left_anti").select("refund_id")
+
+
+def net_revenue(events: DataFrame, refunds: DataFrame) -> DataFrame:
+    """Per order date: orders, refunded orders, and revenue before and after refunds, whenever they were paid.
+
+    Refunds are summed per order before the join, so several refunds never multiply an order.
+    """
+    paid_back = refunds.distinct().groupBy("event_id").agg(F.coalesce(F.sum("amount_cents"), F.lit(0)).alias("cents"))
+    orders = order_revenue_rows(events).join(paid_back, "event_id", "left")
+    daily = orders.groupBy(F.to_date("event_time").alias("order_date")).agg(
+        F.count("*").alias("orders"),
+        F.count("cents").alias("refunded_orders"),
+        _zero_money(F.sum("order_total")).alias("gross_revenue"),
+        _zero_money(F.sum("cents").cast("decimal(20,0)") / 100).alias("refunded"),
+    )
+    return daily.withColumn("net_revenue", (F.col("gross_revenue") - F.col("refunded")).cast("decimal(18,2)"))
+
+
 def user_rollup(events: DataFrame) -> DataFrame:
     """Per shopper: events, sessions, purchasing sessions, revenue, first and last activity."""
+    return shopper_totals(events).drop("converted")
+
+
+def shopper_totals(events: DataFrame) -> DataFrame:
+    """The columns of ``user_rollup`` and ``converted``, true for a purchase in a session without id, too."""
     users = events.where(F.col("user_id").isNotNull())
     activity = (
         users.groupBy("user_id", "session_id")
@@ -324,6 +351,7 @@ def user_rollup(events: DataFrame) -> DataFrame:
             F.count_if(F.col("session_id").isNotNull() & F.col("_p")).cast("long").alias("purchase_sessions"),
             F.min("_first").alias("first_event_time"),
             F.max("_last").alias("last_event_time"),
+            F.bool_or(F.coalesce("_p", F.lit(False))).cast("int").alias("converted"),
         )
     )
     revenue = (
@@ -339,6 +367,7 @@ def user_rollup(events: DataFrame) -> DataFrame:
         _zero_money(F.col("revenue")).alias("revenue"),
         "first_event_time",
         "last_event_time",
+        "converted",
     )
 
 

@@ -91,37 +91,85 @@ def latest_complete_reports(funnel: DataFrame, bottlenecks: DataFrame, segments:
     )
 
 
-def _extreme(rows: DataFrame, subject: str, rate: str, finding: str, best: bool) -> DataFrame:
-    r = F.col(rate)
-    order = F.struct(-r if best else r, F.col(subject))
-    return rows.agg(F.min_by(F.struct(F.col(subject).alias("subject"), r.alias("rate")), order).alias("_x")).select(
-        F.lit(finding).alias("finding"), F.col("_x")["subject"].alias("subject"), F.col("_x")["rate"].alias("rate")
-    )
+def latest_complete_run(funnel: DataFrame, bottlenecks: DataFrame, segments: DataFrame) -> int | None:
+    """The run_id of the complete run published last; None when there is none."""
+    runs = run_completeness(funnel, bottlenecks, segments).where("complete")
+    return runs.agg(F.max_by("run_id", F.struct("published_at", "run_id"))).first()[0]
 
 
 def dashboard_insights(funnel: DataFrame, bottlenecks: DataFrame, segments: DataFrame) -> DataFrame:
-    """Five findings of the latest complete run: top bottleneck, best/worst device and source."""
-    runs = run_completeness(funnel.distinct(), bottlenecks.distinct(), segments.distinct())
-    chosen = (
-        runs.where(F.col("complete"))
-        .agg(F.max_by("run_id", F.struct("published_at", "run_id")).alias("run_id"))
-        .scalar()
-    )
-    b = bottlenecks.distinct().where(F.col("run_id") == chosen)
-    s = segments.distinct().where(F.col("run_id") == chosen)
-    dev = s.where(F.col("report") == "device")
-    src = s.where(F.col("report") == "traffic_source")
-    parts = [
-        _extreme(b, "transition", "drop_rate_numeric", "top_bottleneck", True),
-        _extreme(dev, "segment", "conversion_rate_numeric", "best_device", True),
-        _extreme(dev, "segment", "conversion_rate_numeric", "worst_device", False),
-        _extreme(src, "segment", "conversion_rate_numeric", "best_source", True),
-        _extreme(src, "segment", "conversion_rate_numeric", "worst_source", False),
+    """Five findings of the latest complete run: top bottleneck, best/worst device and source.
+
+    The run is chosen first, so that its id reaches the scans as a filter.
+    """
+    chosen = F.lit(latest_complete_run(funnel, bottlenecks, segments)).cast("long")
+    subject, rate = F.col("subject"), F.col("rate")
+    rated = (
+        bottlenecks.where(F.col("run_id") == chosen)
+        .select(F.lit("bottleneck").alias("report"), F.col("transition").alias("subject"), F.col("drop_rate_numeric").alias("rate"))
+        .unionByName(
+            segments.where(F.col("run_id") == chosen).select(
+                "report", F.col("segment").alias("subject"), F.col("conversion_rate_numeric").alias("rate")
+            )
+        )
+    )
+    highest = F.min_by(F.struct(subject, rate), F.struct(-rate, subject))
+    lowest = F.min_by(F.struct(subject, rate), F.struct(rate, subject))
+    findings = {
+        "top_bottleneck": ("bottleneck", highest),
+        "best_device": ("device", highest),
+        "worst_device": ("device", lowest),
+        "best_source": ("traffic_source", highest),
+        "worst_source": ("traffic_source", lowest),
+    }
+    ends = rated.groupBy("report").agg(highest.alias("highest"), lowest.alias("lowest"))
+    rows = [
+        F.struct(F.lit(name).alias("finding"), F.lit(report).alias("of"), F.col("highest" if end is highest else "lowest").alias("found"))
+        for name, (report, end) in findings.items()
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.where(F.col("subject").isNotNull()).select("finding", "subject", "rate", chosen.alias("run_id"))
+    found = ends.select("report", F.inline(F.array(*rows))).where((F.col("report") == F.col("of")) & F.col("found.subject").isNotNull())
+    return found.select("finding", "found.subject", "found.rate", chosen.alias("run_id"))
+
+
+def dashboard_tables(funnel: DataFrame, bottlenecks: DataFrame, segments: DataFrame, spec: FunnelSpec) -> DataFrame:
+    """The four tables of the latest complete run as the dashboard shows them, one ``panel`` each, with positions.
+
+    The funnel keeps its stage order, unknown labels last; bottlenecks and sources go from the highest
+    rate down, devices by label.  Ties go to the smaller label.
+    """
+    chosen = F.lit(latest_complete_run(funnel, bottlenecks, segments)).cast("long")
+    none = F.lit(None)
+
+    def panel(rows: DataFrame, name, label: str, order, sessions: str, conversions, rate: str, severity) -> DataFrame:
+        return rows.where(F.col("run_id") == chosen).distinct().select(
+            name.alias("panel"),
+            F.col(label).alias("label"),
+            order.cast("double").alias("place"),
+            F.col(sessions).alias("sessions"),
+            conversions.cast("long").alias("conversions"),
+            F.col(rate).alias("rate"),
+            severity.cast("string").alias("severity"),
+        )
+
+    by_rate = F.when(F.col("report") == "traffic_source", -F.col("conversion_rate_numeric")).otherwise(0.0)
+    stage = F.coalesce(stage_position(F.col("stage"), spec), F.lit(2**31))
+    rows = (
+        panel(funnel, F.lit("funnel"), "stage", stage, "sessions", none, "conversion_rate_from_start", none)
+        .unionByName(panel(bottlenecks, F.lit("bottleneck"), "transition", -F.col("drop_rate_numeric"), "sessions_lost", none, "drop_rate", F.col("severity")))
+        .unionByName(panel(segments, F.col("report"), "segment", by_rate, "sessions", F.col("conversions"), "conversion_rate", none))
+    )
+    position = F.row_number().over(Window.partitionBy("panel").orderBy("place", "label"))
+    return rows.select("panel", position.alias("position"), "label", "sessions", "conversions", "rate", "severity")
+
+
+def segment_display(shown: DataFrame, panel: str) -> DataFrame:
+    """The device or traffic-source panel of ``dashboard_tables`` under the dashboard's own column names."""
+    names = {
+        "device": ["Device", "Total_Sessions", "Conversions", "Conversion_Rate"],
+        "traffic_source": ["Traffic_Source", "Sessions", "Conversions", "Conversion_Rate"],
+    }
+    rows = shown.where(F.col("panel") == panel).orderBy("position")
+    return rows.select("label", "sessions", "conversions", "rate").toDF(*names[panel])
 
 
 def reconcile(funnel: DataFrame, bottlenecks: DataFrame) -> DataFrame:
@@ -219,8 +267,7 @@ def published_kpis(
 
 def report_history_trend(funnel: DataFrame, stage_label: str = PURCHASE_JOURNEY.last.label) -> DataFrame:
     """Daily trend of the stored purchase conversion across report runs."""
-    text = F.regexp_replace(F.col("conversion_rate_from_start"), " ", "")
-    rate = F.split(text, "%", 2)[0].try_cast("double") / F.lit(100.0)
+    rate = parse_percent("conversion_rate_from_start")
     rows = funnel.where(F.col("stage") == F.lit(stage_label)).distinct()
     return rows.groupBy(F.to_date("published_at").alias("publish_date")).agg(
         F.count_distinct("run_id").cast("long").alias("runs"),

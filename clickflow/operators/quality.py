@@ -228,13 +228,38 @@ def event_dedup(events: DataFrame) -> DataFrame:
     """Each event_id once: the copy with the earliest ingested_at.
 
     Ties go to the copy that is smallest on the remaining columns in order,
-    NULL after any value.  ``min_by`` is partially aggregated, so the choice
-    costs one shuffle of the (few) candidate rows per event id.
+    NULL after any value.  The minimum of one struct both chooses the copy and
+    carries its values, so each value crosses the one shuffle once.
     """
-    tie = []
-    for c in DEDUP_ORDER:
-        tie += [F.col(c).isNull(), F.col(c)]
-    order = F.struct(F.col("ingested_at").isNull(), F.col("ingested_at"), *tie)
-    keep = [c for c in EVENT_COLUMNS if c != "event_id"]
-    picked = events.groupBy("event_id").agg(F.min_by(F.struct(*[F.col(c) for c in keep]), order).alias("_k"))
-    return picked.select("event_id", *[F.col("_k")[c].alias(c) for c in keep])
+    order = ["ingested_at", *DEDUP_ORDER]
+    marked = [x for c in order for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))]
+    picked = events.groupBy("event_id").agg(F.min(F.struct(*marked)).alias("_k"))
+    return picked.select("event_id", *[F.col("_k")[c].alias(c) for c in EVENT_COLUMNS if c != "event_id"])
+
+
+def unified(value: Column | str) -> Column:
+    """A device or source without leading and trailing spaces, lower-cased; NULL when nothing is left."""
+    text = F.lower(F.trim(value))
+    return F.when(text != "", text)
+
+
+def clean_events(events: DataFrame) -> DataFrame:
+    """One readable row per event_id, with one spelling per device and source and no impossible actions.
+
+    Rows whose metadata is not one JSON object are left out first, so an event with a
+    readable copy stays.  Cleaning clean events changes nothing.
+    """
+    readable = event_dedup(events.where(F.coalesce(is_json_object("metadata"), F.lit(True))))
+    return readable.select(
+        "event_id",
+        "session_id",
+        "user_id",
+        "event_time",
+        F.to_date("event_time").alias("event_date"),
+        "page",
+        repaired_action("page", "action").alias("action"),
+        unified("device").alias("device"),
+        unified("traffic_source").alias("traffic_source"),
+        "metadata",
+        "ingested_at",
+    )

@@ -106,12 +106,13 @@ def rank_segments(segments: DataFrame, column: str) -> DataFrame:
     return known.select(F.row_number().over(w).cast("int").alias("rank"), *known.columns)
 
 
-def segment_layout(dim_conversion: DataFrame, display: bool = False) -> DataFrame:
+def segment_layout(dim_conversion: DataFrame, display: bool = False, by: Sequence[str] = ()) -> DataFrame:
     """Published device and traffic-source layout with labels and percent text; for display, without the numeric rate."""
     label = F.when(F.col("dimension") == "device", device_label("segment_value")).otherwise(
         source_label("segment_value")
     )
     layout = dim_conversion.select(
+        *by,
         F.col("dimension").alias("report"),
         "segment_value",
         label.alias("label"),

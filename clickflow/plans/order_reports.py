@@ -61,6 +61,13 @@ def daily_revenue_report(spark: SparkSession, root: str) -> DataFrame:
     return od.daily_revenue(_events(spark, root))
 
 
+def net_revenue_report(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per order date net of refunds; refunds that belong to no order are also listed."""
+    events, refunds = _events(spark, root), tables.refunds(spark, root)
+    storage.write_version(od.refunds_without_order(events, refunds), storage.work_dir(spark, "refunds"), "without-order")
+    return od.net_revenue(events, refunds)
+
+
 def user_rollup_report(spark: SparkSession, root: str) -> DataFrame:
     return od.user_rollup(_events(spark, root))
 
@@ -235,6 +242,18 @@ SELECT s.event_date, s.sessions::BIGINT AS sessions, s.ps::BIGINT AS purchase_se
 FROM s LEFT JOIN d USING (event_date)
 """
 
+NET_REVENUE_SQL = _REVENUE_ORDERS + """,
+b AS (SELECT event_id, coalesce(sum(amount_cents), 0) AS cents FROM (SELECT DISTINCT * FROM refunds) GROUP BY 1),
+d AS (
+  SELECT CAST(event_time AS DATE) AS order_date, count(*) AS orders, count(cents) AS refunded_orders,
+    sum(order_total) AS gross, coalesce(sum(cents), 0)::DECIMAL(18,2) / 100 AS refunded
+  FROM r LEFT JOIN b USING (event_id) GROUP BY 1)
+SELECT order_date, orders::BIGINT AS orders, refunded_orders::BIGINT AS refunded_orders,
+  CAST(gross AS DECIMAL(18,2)) AS gross_revenue, CAST(refunded AS DECIMAL(18,2)) AS refunded,
+  CAST(CAST(gross AS DECIMAL(18,2)) - CAST(refunded AS DECIMAL(18,2)) AS DECIMAL(18,2)) AS net_revenue
+FROM d
+"""
+
 USER_ROLLUP_SQL = f"""
 WITH {_DECODED},
 r AS (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickflow.model import funnel_spec
 from clickflow.operators import published as pb
-from clickflow.sources import tables
+from clickflow.sources import storage, tables
 
 
 def published_report_read_report(spark: SparkSession, root: str) -> DataFrame:
@@ -32,6 +32,19 @@ def dashboard_insights_report(spark: SparkSession, root: str) -> DataFrame:
     return pb.dashboard_insights(*_three(spark, root))
 
 
+def write_dashboard_tables(shown: DataFrame, out: str) -> None:
+    """Write the device and traffic-source tables as the dashboard page reads them."""
+    for panel in ("device", "traffic_source"):
+        storage.write_version(pb.segment_display(shown, panel).coalesce(1), out, panel, fmt="csv", header="true")
+
+
+def dashboard_tables_report(spark: SparkSession, root: str) -> DataFrame:
+    """The four tables of the dashboard page in display form, from the latest complete report run."""
+    shown = pb.dashboard_tables(*_three(spark, root), funnel_spec(tables.funnel_steps(spark, root)))
+    write_dashboard_tables(shown, storage.work_dir(spark, "dashboard"))
+    return shown
+
+
 def latest_complete_reports_report(spark: SparkSession, root: str) -> DataFrame:
     return pb.latest_complete_reports(*_three(spark, root))
 
@@ -187,3 +200,23 @@ SELECT CAST(published_at AS DATE) AS publish_date, count(DISTINCT run_id)::BIGIN
   sum(sessions)::BIGINT AS purchase_sessions, avg(r) AS mean_rate, min(r) AS min_rate, max(r) AS max_rate
 FROM p GROUP BY 1
 """
+
+DASHBOARD_TABLES_SQL = f"""
+WITH {_RUNS},
+chosen AS (SELECT run_id FROM runs WHERE complete ORDER BY published_at DESC, run_id DESC LIMIT 1),
+st AS (SELECT stage_label, min(stage_index) AS place FROM funnel_steps WHERE funnel_name = 'purchase_journey' GROUP BY 1),
+x AS (
+  SELECT DISTINCT 'funnel' AS panel, stage AS label, coalesce(st.place, 1000000)::DOUBLE AS place, sessions,
+    NULL::BIGINT AS conversions, conversion_rate_from_start AS rate, NULL AS severity
+  FROM published_funnel LEFT JOIN st ON stage = stage_label WHERE run_id = (SELECT run_id FROM chosen)
+  UNION ALL
+  SELECT DISTINCT 'bottleneck', transition, -drop_rate_numeric, sessions_lost, NULL, drop_rate, severity
+  FROM published_bottlenecks WHERE run_id = (SELECT run_id FROM chosen)
+  UNION ALL
+  SELECT DISTINCT report, segment, CASE WHEN report = 'device' THEN 0 ELSE -conversion_rate_numeric END,
+    sessions, conversions, conversion_rate, NULL
+  FROM published_segments WHERE run_id = (SELECT run_id FROM chosen))
+SELECT panel, CAST(row_number() OVER (PARTITION BY panel ORDER BY place, label) AS INT) AS position, label, sessions,
+  conversions, rate, severity
+FROM x
+"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickflow.operators import comparisons
 from clickflow.operators import segments as sg
 from clickflow.sources import tables
 
@@ -20,6 +21,11 @@ def device_source_conversion_report(spark: SparkSession, root: str) -> DataFrame
     return sg.conversion(tables.click_events(spark, root), ["device", "traffic_source"])
 
 
+def conversion_change_drivers_report(spark: SparkSession, root: str) -> DataFrame:
+    """Each week's change in conversion by traffic source: its mix and its rate effect."""
+    return comparisons.conversion_change_drivers(tables.click_events(spark, root))
+
+
 def segment_values_report(spark: SparkSession, root: str) -> DataFrame:
     return sg.segment_values(tables.click_events(spark, root))
 
@@ -104,3 +110,29 @@ SELECT 'traffic_source', traffic_source,
   sessions, conversions, printf('%.1f%%', conversion_rate * 100), conversion_rate
 FROM t
 """
+
+CONVERSION_CHANGE_DRIVERS_SQL = """
+WITH ranked AS (
+  SELECT session_id, event_time, traffic_source,
+    row_number() OVER (PARTITION BY session_id ORDER BY event_time, event_id, traffic_source NULLS LAST) AS n,
+    bool_or(page = 'payment_page' AND action = 'purchase') OVER (PARTITION BY session_id) AS converted
+  FROM click_events WHERE session_id IS NOT NULL),
+w AS (
+  SELECT CAST(date_trunc('week', event_time) AS DATE) AS week, coalesce(traffic_source, '<none>') AS source,
+    count(*) AS n, count(*) FILTER (WHERE converted) AS c
+  FROM ranked WHERE n = 1 GROUP BY ALL),
+t AS (SELECT week, sum(n) AS n, sum(c) / sum(n) AS r FROM w GROUP BY 1),
+k AS (SELECT now.week, now.n, now.r, old.week AS week0, old.n AS n0, old.r AS r0 FROM t now JOIN t old ON old.week + 7 = now.week),
+p AS (
+  SELECT k.*, s.source, coalesce(a.n, 0) AS sn, coalesce(a.c, 0) AS sc, coalesce(b.n, 0) AS sn0, coalesce(b.c, 0) AS sc0
+  FROM k JOIN (SELECT DISTINCT source FROM w) s ON true
+  LEFT JOIN w a ON a.week = k.week AND a.source = s.source
+  LEFT JOIN w b ON b.week = k.week0 AND b.source = s.source
+  WHERE a.n IS NOT NULL OR b.n IS NOT NULL),
+q AS (SELECT *, CASE WHEN sn0 = 0 THEN r0 ELSE sc0 / sn0 END AS before FROM p)
+SELECT week, nullif(source, '<none>') AS traffic_source, sn0::BIGINT AS sessions_before, sn::BIGINT AS sessions,
+  sc0::BIGINT AS conversions_before, sc::BIGINT AS conversions,
+  (sn / n - sn0 / n0) * (before - r0) AS mix_effect,
+  CASE WHEN sn = 0 THEN 0.0 ELSE sn / n * (sc / sn - before) END AS rate_effect
+FROM q
+"""

@@ -148,12 +148,20 @@ def merge_candidates(landed_events: DataFrame, held_ids: DataFrame) -> DataFrame
     return first.join(held, "event_id", "left_anti")
 
 
-def merge_into_store(landed_events: DataFrame, store_parts: list[str], delta: str) -> DataFrame:
+def append_new(events: DataFrame, store: str) -> None:
+    """Append the events whose event_id ``store`` does not hold yet; the store is created on the first run."""
+    held = _read_or_none(events.sparkSession, store)
+    if held is not None:
+        events = events.join(held.select("event_id"), "event_id", "left_anti").select(*events.columns)
+    events.write.mode("append").parquet(store)
+
+
+def merge_into_store(landed_events: DataFrame, store_parts: list[str], delta: str, run: str | None = None) -> DataFrame:
     """Upsert landed events into a store made of ``store_parts`` plus ``delta``.
 
     Only events whose id no part holds are appended to ``delta``; stored
     rows never change.  Running it again inserts nothing.  Returns the rows
-    appended by this run.
+    appended by this run, those of an earlier attempt with the same ``run`` id included.
     """
     spark = landed_events.sparkSession
     parts = [spark.read.parquet(p).select("event_id") for p in store_parts]
@@ -163,7 +171,7 @@ def merge_into_store(landed_events: DataFrame, store_parts: list[str], delta: st
     held = parts[0]
     for p in parts[1:]:
         held = held.unionByName(p)
-    run = storage.new_version()
+    run = run or storage.new_version()
     inserted = merge_candidates(landed_events, held).withColumn("merge_run", F.lit(run))
     inserted.write.mode("append").parquet(delta)
     return spark.read.parquet(delta).where(F.col("merge_run") == run).select(*MERGE_COLUMNS)

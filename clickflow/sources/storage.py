@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
@@ -85,7 +86,13 @@ def latest_path(spark: SparkSession, root: str, name: str) -> str | None:
 
 
 def write_version(
-    df: DataFrame, root: str, name: str, version: str | None = None, fmt: str = "parquet", **options
+    df: DataFrame,
+    root: str,
+    name: str,
+    version: str | None = None,
+    fmt: str = "parquet",
+    partition_by: Sequence[str] = (),
+    **options,
 ) -> str | None:
     """Write ``df`` as a new version of ``name`` and commit it.
 
@@ -99,7 +106,7 @@ def write_version(
         return None
     attempt = "a" + uuid.uuid4().hex
     path = os.path.join(root, name, DATA, f"version=v{version}", f"attempt={attempt}")
-    df.write.format(fmt).options(**options).save(path)
+    df.write.format(fmt).options(**options).partitionBy(*partition_by).save(path)
     commit(spark, root, name, version, path, attempt)
     return path
 
@@ -115,8 +122,18 @@ def read_latest(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
     return reader.load(path)
 
 
-def read_all(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
-    """Every committed version of ``name`` together (an append-only log).
+def read_latest_per(spark: SparkSession, root: str, name: str, schema, key: str) -> DataFrame:
+    """For each value of ``key``, its rows from the latest committed version that holds the value.
+
+    So a version that covers only some values (a rerun of single dates) replaces just those.
+    """
+    rows = read_all(spark, root, name, schema, versioned=True)
+    latest = rows.groupBy(key).agg(F.max("version").alias("version"))
+    return rows.join(latest, [key, "version"]).select(*spark.createDataFrame([], schema).columns)
+
+
+def read_all(spark: SparkSession, root: str, name: str, schema, versioned: bool = False) -> DataFrame:
+    """Every committed version of ``name`` together (an append-only log), on request with its ``version``.
 
     The data folder is read as one partitioned table and kept to the
     committed (version, attempt) pairs by a semi-join with the commit table,
@@ -126,7 +143,7 @@ def read_all(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
     empty = spark.createDataFrame([], schema)
     c = _commits(spark, root, name)
     if c is None:
-        return empty
+        return empty.withColumn("version", F.lit("")) if versioned else empty
     data = spark.read.schema(empty.schema).parquet(os.path.join(root, name, DATA))
     done = c.select(F.concat(F.lit("v"), F.col("version")).alias("version"), "attempt")
-    return data.join(done, ["version", "attempt"], "left_semi").select(*empty.columns)
+    return data.join(done, ["version", "attempt"], "left_semi").select(*empty.columns, *["version"] * versioned)

@@ -19,6 +19,7 @@ FUNNEL_STEPS = "funnel_steps"
 PUBLISHED_FUNNEL = "published_funnel"
 PUBLISHED_BOTTLENECKS = "published_bottlenecks"
 PUBLISHED_SEGMENTS = "published_segments"
+REFUNDS = "refunds"
 
 
 def table_path(root: str, name: str) -> str:
@@ -52,3 +53,7 @@ def published_bottlenecks(spark: SparkSession, root: str) -> DataFrame:
 
 def published_segments(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, PUBLISHED_SEGMENTS)
+
+
+def refunds(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, REFUNDS)

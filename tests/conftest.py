@@ -16,6 +16,7 @@ TABLES = [
     "published_funnel",
     "published_bottlenecks",
     "published_segments",
+    "refunds",
 ]
 
 
