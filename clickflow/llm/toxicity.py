@@ -27,6 +27,8 @@ BUCKET_BITS = 20
 SHORTEST, LONGEST = 4, 6
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 TOXIC_FROM = 0.3
+#: Rows whose features are unpacked at a time while a model is fitted.
+FIT_ROWS = 2048
 
 
 @dataclass(frozen=True)
@@ -117,20 +119,27 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, features:
 
     rows = texts.mapInPandas(encode, "held binary, is_toxic boolean").toPandas()
     held = np.frombuffer(b"".join(rows.held), np.uint8).reshape(len(rows), -1)
-    scaled = np.unpackbits(held, axis=1, count=features).astype(np.float32) * ratio[chosen].astype(np.float32)
-    weights, intercept = _logistic_regression(scaled, rows.is_toxic.to_numpy(np.float32), prior)
+    weights, intercept = _logistic_regression(held, ratio[chosen], rows.is_toxic.to_numpy(np.float32), prior)
     return ToxicityModel(chosen, weights * ratio[chosen], intercept)
 
 
 def _logistic_regression(
-    x: np.ndarray, y: np.ndarray, intercept: float, penalty: float = 1e-3, steps: int = 150, rate: float = 0.02
+    held: np.ndarray, scale: np.ndarray, y: np.ndarray, intercept: float, penalty: float = 1e-3, steps: int = 150, rate: float = 0.02
 ) -> tuple[np.ndarray, float]:
-    """L2-penalised logistic regression by Adam over all rows at once."""
-    w = np.append(np.zeros(x.shape[1]), intercept)
+    """L2-penalised logistic regression by Adam over all rows, whose features are the bits of ``held`` times ``scale``.
+
+    The bits are unpacked in blocks of rows, and the scale is applied to the weights, so all features never stand in memory.
+    """
+    w = np.append(np.zeros(len(scale)), intercept)
     mean, square = np.zeros_like(w), np.zeros_like(w)
     for step in range(1, steps + 1):
-        error = (_sigmoid(x @ w[:-1].astype(np.float32) + w[-1]) - y) / len(y)
-        gradient = np.append(error.astype(np.float32) @ x + penalty * w[:-1], error.sum())
+        scaled, summed, total = (w[:-1] * scale).astype(np.float32), np.zeros(len(scale)), 0.0
+        for at in range(0, len(y), FIT_ROWS):
+            x = np.unpackbits(held[at : at + FIT_ROWS], axis=1, count=len(scale)).astype(np.float32)
+            error = (_sigmoid(x @ scaled + w[-1]) - y[at : at + FIT_ROWS]) / len(y)
+            summed += error.astype(np.float32) @ x
+            total += error.sum()
+        gradient = np.append(summed * scale + penalty * w[:-1], total)
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.99 * square + 0.01 * gradient**2
         w -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
