@@ -174,7 +174,8 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     buckets = saved(in_bands.join(shared, "bucket"), "shared-buckets")
     hubs = buckets.groupBy("member").agg(F.sum("members").alias("hub"))
     buckets = saved(buckets.drop("members").join(hubs, "member"), "ranked-buckets")
-    candidates = buckets.select(F.col("member").alias("doc_id")).distinct()
+    # Written first, so that Spark knows how few they are before it joins them with the texts.
+    candidates = saved(buckets.select(F.col("member").alias("doc_id")).distinct(), "candidate-ids")
     signed_candidates = saved(firsts.select("doc_id", "size", "registers", "bits", "bitmap").join(candidates, "doc_id", "left_semi"), "candidates")
     texts = docs.join(candidates, "doc_id", "left_semi").select("doc_id", text_of().alias("text"))
     texts = saved(texts, "candidate-texts")
