@@ -36,7 +36,7 @@ def text_slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[pa.A
 
 
 class DistinctWords:
-    """Encodes texts, keeping the ids of up to ``most_words`` distinct words.
+    """Encodes texts, keeping the ids of the first ``most_words`` distinct words.
 
     ``encode`` turns a list of texts into lists of ids.  ``opens_word`` says for each id
     whether its token starts with a blank.  ``first_is_bare``: the first word of a text is
@@ -59,9 +59,8 @@ class DistinctWords:
     def _ids_of_words(self, words: list[str]) -> list[bytes]:
         known = self._known
         new = [w for w in words if w not in known]
-        if len(known) + len(new) > self._most_words:
-            known.clear()
-            new = words
+        # A full table stays as it is: the words met first are the common ones.
+        added = known if len(known) + len(new) <= self._most_words else {}
         lead = " " if self._first_is_bare else ""
         joined = [lead + " ".join(new[i : i + WORDS_PER_CALL]) for i in range(0, len(new), WORDS_PER_CALL)]
         at = 0
@@ -70,9 +69,9 @@ class DistinctWords:
             starts = np.flatnonzero(self._opens_word[packed]) * 4
             raw, ends = packed.tobytes(), [*starts[1:].tolist(), len(packed) * 4]
             for start, end in zip(starts.tolist(), ends):
-                known[new[at]] = raw[start:end]
+                added[new[at]] = raw[start:end]
                 at += 1
-        return [known[w] for w in words]
+        return [known[w] if w in known else added[w] for w in words]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, and how many each text has."""
