@@ -1,20 +1,21 @@
-"""Removing passages that an earlier document already holds, by sorted windows.
+"""Removing passages that an earlier document already holds, by longest previous factors.
 
 A byte goes when it lies in a string of ``LENGTH`` bytes that also starts in a document with a
-smaller id.  So each window of ``LENGTH`` bytes needs only the smallest id that holds it: windows are put in
-order, and the first of a run of equal ones tells it.  How far a match reaches beyond the window does not
-matter, since the next windows tell that themselves.
+smaller id.  With all suffixes in order, the longest match of a suffix in an earlier document is that with the
+previous or the next suffix, in this order, of an earlier document: no other one shares more bytes with it.  So
+each suffix is compared with these two places only, as far as ``LENGTH`` bytes.
 
-An order of all windows of a corpus would move every byte many times.  Here only
-windows that can match meet: each is known by its mark, the smallest hash among
-its stretches of ``STRETCH`` bytes.  Equal windows have equal marks, and neighbouring windows mostly share one, so
+An order of all suffixes of a corpus would move every byte many times.  Here only
+strings that can match meet: each is known by its mark, the smallest hash among
+its stretches of ``STRETCH`` bytes.  Equal strings have equal marks, and neighbouring ones mostly share one, so
 a document has one mark for about sixteen bytes.  First the marks alone are compared.  Then the text
 around marks found in several documents is brought together by mark and put in order.
-Marks and texts travel in packed arrays, dealt into buckets of bounded size.
+Marks, texts and results travel in packed arrays, dealt by mark into buckets and by document into parts of
+bounded size.
 
 A passage can stand in a large part of all documents.  So each slice of texts is first compared in itself, and
 sends a mark or a piece of text once, however many of its documents hold it.  Marks that are common in a
-sample can have as many different surroundings; their windows are dealt one by one, each by its own hash.
+sample can have as many different surroundings; their strings are dealt one by one, each by its own hash.
 """
 
 from __future__ import annotations
@@ -35,8 +36,8 @@ LENGTH, STRETCH = 50, 20
 #: Text whose marks meet in one bucket, on average.
 BUCKET_BYTES = 16 << 20
 SLICE_BYTES = 1 << 20
-#: A mark is common from so many documents on, as far as a sample of so many bytes can tell.
-COMMON_DOCS, SAMPLE_BYTES, LEAST_SAMPLED = 1 << 14, 16 << 20, 20
+#: A mark is common from so many documents on, as far as a sample of ``BUCKET_BYTES`` can tell.
+COMMON_DOCS, LEAST_SAMPLED = 1 << 14, 20
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 #: By number of bytes: what moves a hash past so many more.
 POWERS = {n: np.uint64(pow(int(FACTOR), n, 1 << 64)) for n in (1, 2, 4, 8)}
@@ -116,9 +117,8 @@ def _compared(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys, ids, heads, np.flatnonzero(np.repeat(ids[heads] != ids[heads + sizes - 1], sizes))
 
 
-def _common_marks(texts: DataFrame, size: int) -> np.ndarray:
-    """Keys of marks that very many documents hold, told from a sample; their number is bounded by its size."""
-    parts = size // SAMPLE_BYTES + 1
+def _common_marks(texts: DataFrame, parts: int) -> np.ndarray:
+    """Keys of marks that very many documents hold, told from one in ``parts`` documents; their number is bounded by its size."""
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,8 +137,29 @@ def _common_marks(texts: DataFrame, size: int) -> np.ndarray:
     return np.sort(common["key"].to_numpy(np.int64))
 
 
-def _repeated_marks(texts: DataFrame, buckets: int) -> DataFrame:
-    """Per document (several rows each) the keys of its marks that another document has too."""
+def _part_count(wanted: int) -> int:
+    """The next prime, so that ids with a regular step still spread over all parts."""
+    while any(wanted % n == 0 for n in range(2, int(wanted**0.5) + 1)):
+        wanted += 1
+    return wanted
+
+
+def _by_part(ids: np.ndarray, parts: int, *columns: np.ndarray) -> pd.DataFrame:
+    """Rows of ids and numbers packed by part, in the order of the ids."""
+    order = np.lexsort((ids, ids % parts))
+    ids, columns = ids[order], [c[order] for c in columns]
+    part = ids % parts
+    heads = np.flatnonzero(np.diff(part, prepend=-1))
+    packed = [[x.tobytes() for x in np.split(c, heads[1:])] if len(heads) else [] for c in (ids, *columns)]
+    return pd.DataFrame({"part": part[heads], "ids": packed[0]} | {f"column_{i}": c for i, c in enumerate(packed[1:])})
+
+
+def _column(packed: pa.Table, name: str) -> np.ndarray:
+    return np.concatenate([NO_IDS, *(np.frombuffer(x, np.int64) for x in packed.column(name).to_pylist())])
+
+
+def _repeated_marks(texts: DataFrame, buckets: int, parts: int) -> DataFrame:
+    """The keys of marks that several documents have, with the ids of these documents, packed by part."""
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -160,22 +181,26 @@ def _repeated_marks(texts: DataFrame, buckets: int) -> DataFrame:
         known = np.repeat(group["shared"].to_numpy(bool), [len(k) for k in keys])
         keys, ids = np.concatenate(keys), np.concatenate(ids)
         open_keys, open_ids, _, shared = _compared(keys[~known], ids[~known])
-        keys, ids = np.append(keys[known], open_keys[shared]), np.append(ids[known], open_ids[shared])
-        order = np.argsort(ids, kind="stable")
-        keys, ids = keys[order], ids[order]
-        heads = np.flatnonzero(np.append(True, ids[1:] != ids[:-1])) if len(ids) else NO_IDS
-        return pd.DataFrame({"doc_id": ids[heads], "keys": [k.tobytes() for k in np.split(keys, heads[1:])] if len(ids) else []})
+        return _by_part(np.append(ids[known], open_ids[shared]), parts, np.append(keys[known], open_keys[shared]))
 
     types = [pa.int32(), pa.bool_(), pa.binary(), pa.binary()]
     marked = texts.mapInArrow(mark, "bucket int, shared boolean, keys binary, ids binary")
-    return marked.groupBy("bucket").applyInPandas(compare, "doc_id long, keys binary")
+    return marked.groupBy("bucket").applyInPandas(compare, "part long, ids binary, column_0 binary")
+
+
+def _previous_smaller(values: np.ndarray) -> np.ndarray:
+    """For each place the nearest place before it with a smaller value, or -1."""
+    found, places = np.arange(len(values)) - 1, np.arange(len(values))
+    while len(places := places[(found[places] >= 0) & (values[found[places]] >= values[places])]):
+        found[places] = found[found[places]]  # all between there and here are no smaller either
+    return found
 
 
-def earlier_windows(segments: list[bytes], ids: np.ndarray) -> list[np.ndarray]:
-    """For each segment the offsets of its windows that also stand in a segment with a smaller id.
+def earlier_suffixes(segments: list[bytes], ids: np.ndarray) -> list[np.ndarray]:
+    """For each segment the offsets whose longest previous factor has ``LENGTH`` bytes or more.
 
-    All windows are put in order, equal ones by id.  The smallest id of a
-    window is then found at the head of its run of equal windows, or the window is new.
+    Suffixes are ordered by their first ``LENGTH`` bytes.  A previous factor starts in a segment with a smaller
+    id; the previous and the next such suffix in the order share the longest.
     """
     counts = np.array([len(s) - LENGTH + 1 for s in segments])
     owner = np.repeat(np.arange(len(segments)), counts)
@@ -183,15 +208,18 @@ def earlier_windows(segments: list[bytes], ids: np.ndarray) -> list[np.ndarray]:
     begins = np.cumsum([0] + [len(s) for s in segments[:-1]])[owner] + offset
     raw = np.frombuffer(b"".join(segments), np.uint8)
     words = -(-LENGTH // 8)
-    windows = np.zeros((len(begins), words * 8), np.uint8)
-    windows[:, :LENGTH] = np.lib.stride_tricks.sliding_window_view(raw, LENGTH)[begins]
-    windows = windows.view(">u8").astype(np.uint64)
-    order = np.lexsort((ids[owner], *windows.T[::-1]))
-    ordered = windows[order]
-    new = np.append(True, (ordered[1:] != ordered[:-1]).any(axis=1))
-    heads = np.flatnonzero(new)
-    first = ids[owner[order[heads]]][np.cumsum(new) - 1]
-    known = np.sort(order[first < ids[owner[order]]])
+    suffixes = np.zeros((len(begins), words * 8), np.uint8)
+    suffixes[:, :LENGTH] = np.lib.stride_tricks.sliding_window_view(raw, LENGTH)[begins]
+    suffixes = suffixes.view(">u8").astype(np.uint64)
+    order = np.lexsort(suffixes.T[::-1])
+    suffixes, holder = suffixes[order], ids[owner[order]]
+    before = _previous_smaller(holder)
+    after = len(order) - 1 - _previous_smaller(holder[::-1])[::-1]
+    matches = np.zeros(len(order), bool)
+    for near in (before, after):
+        there = np.flatnonzero((near >= 0) & (near < len(order)))
+        matches[there] |= (suffixes[there] == suffixes[near[there]]).all(axis=1)
+    known = np.sort(order[matches])
     return np.split(offset[known], np.searchsorted(owner[known], np.arange(1, len(segments))))
 
 
@@ -222,18 +250,21 @@ def _seen_before(segments: list[bytes], ids: np.ndarray, order: np.ndarray) -> n
 
 
 def _segments(texts: DataFrame, repeated: DataFrame, buckets: int, common: np.ndarray) -> DataFrame:
-    """Text around the repeated marks (doc_id, keys), packed by bucket.
+    """Text around the ``repeated`` marks, packed by bucket; both sides meet by part.
 
     Of equal pieces in a slice only those of the smallest id are sent.  The others are known to be repeats, and
     travel as places without keys and text.
     """
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+    def cut(texts: pa.Table, repeated: pa.Table) -> pa.Table:
+        owners_of, keys_of = _column(repeated, "ids"), _column(repeated, "column_0")
+        order = np.argsort(owners_of, kind="stable")
+        owners_of, keys_of, rows = owners_of[order], keys_of[order], []
+        for batch in texts.to_batches() if len(order) else ():
             at = 0
             for part in text_slices(pc.fill_null(batch.column("text"), ""), SLICE_BYTES):
                 ids = batch.column("doc_id").slice(at, len(part)).to_numpy()
-                wanted = [np.frombuffer(b"".join(k), np.int64) for k in batch.column("keys").slice(at, len(part)).to_pylist()]
+                wanted = [keys_of[a:b] for a, b in zip(np.searchsorted(owners_of, ids), np.searchsorted(owners_of, ids, side="right"))]
                 at += len(part)
                 raw, starts, ends = _joined(part)
                 marks, text, first, count = _marks(raw, starts, ends)
@@ -244,38 +275,40 @@ def _segments(texts: DataFrame, repeated: DataFrame, buckets: int, common: np.nd
                 data, owners, places = raw.tobytes(), ids[text], first - starts[text]
                 pieces = [data[a : a + n + LENGTH - 1] for a, n in zip(first.tolist(), count.tolist())]
                 seen = _seen_before(pieces, owners, np.argsort(owners, kind="stable"))
-                fresh, known, rows = np.flatnonzero(~seen), np.flatnonzero(seen), []
+                fresh, known = np.flatnonzero(~seen), np.flatnonzero(seen)
                 for bucket, r in _by_bucket(marks[fresh], buckets) if len(fresh) else ():
                     r = fresh[r]
                     rows.append((bucket, _packed(_keys(marks[r]), KEY_BYTES), _packed(owners[r]), _packed(places[r]), _packed(count[r]), b"".join([pieces[i] for i in r.tolist()])))
                 if len(known):
                     rows.append((int(marks[known[0]] % np.uint64(buckets)), b"", _packed(owners[known]), _packed(places[known]), _packed(count[known]), b""))
-                yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], names=names)
+        return pa.Table.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], names=names)
 
     names = ["bucket", "keys", "ids", "starts", "counts", "pieces"]
     types = [pa.int32()] + [pa.binary()] * 5
     schema = "bucket int, keys binary, ids binary, starts binary, counts binary, pieces binary"
-    return texts.join(repeated, "doc_id").select("doc_id", "text", "keys").mapInArrow(cut, schema)
+    return texts.groupBy("part").cogroup(repeated.groupBy("part")).applyInArrow(cut, schema)
+
+
+def _in_parts(docs: DataFrame, parts: int) -> DataFrame:
+    return docs.select(F.pmod("doc_id", F.lit(parts)).cast("long").alias("part"), "doc_id", "text").where("doc_id is not null")
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """Byte ranges of texts that an earlier document holds: doc_id, starts and ends (exclusive), in no order, overlapping.
+def repeated_spans(docs: DataFrame, buckets: int, parts: int) -> DataFrame:
+    """Byte ranges of texts that an earlier document holds, overlapping, packed by part: ids, starts and ends (exclusive).
 
-    ``docs`` has doc_id and text.  Documents without such ranges are left out, and so are rows without an id.
-    Rows that repeat an id count as one document and share their ranges, so ids should be distinct.
+    ``docs`` has doc_id and text.  Rows without an id are left out.  Rows that repeat an id count as
+    one document and share their ranges, so ids should be distinct.
     """
-    texts = docs.select("doc_id", "text").where("doc_id is not null")
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = size // BUCKET_BYTES + 1
-    repeated = _repeated_marks(texts, buckets).groupBy("doc_id").agg(F.collect_list("keys").alias("keys"))
+    texts = _in_parts(docs, parts)
+    repeated = _repeated_marks(texts, buckets, parts)
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         known = group["keys"].map(len) == 0
         places = [np.concatenate([NO_IDS, *(_unpacked(x) for x in group.loc[known, c])]) for c in ("ids", "starts", "counts")]
-        done = pd.DataFrame({"doc_id": places[0], "start": places[1], "end": places[1] + places[2] + LENGTH - 1})
+        done = places[0], places[1], places[1] + places[2] + LENGTH - 1
         group = group[~known]
         if group.empty:
-            return done
+            return _by_part(done[0], parts, *done[1:])
         keys = np.concatenate([_unpacked(k, KEY_BYTES) for k in group["keys"]])
         ids, starts, counts = (np.concatenate([_unpacked(x) for x in group[c]]) for c in ("ids", "starts", "counts"))
         data, ends = b"".join(group["pieces"]), np.cumsum(counts + LENGTH - 1)
@@ -289,15 +322,16 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         several = np.flatnonzero(times[which] > 1)
         if len(several):
             rows = open_rows[several]
-            for row, offsets in zip(rows, earlier_windows([segments[i] for i in rows], ids[rows])):
+            for row, offsets in zip(rows, earlier_suffixes([segments[i] for i in rows], ids[rows])):
                 for run in np.split(offsets, np.flatnonzero(np.diff(offsets) > 1) + 1) if len(offsets) else ():
                     found_ids.append(int(ids[row]))
                     found_starts.append(int(starts[row] + run[0]))
                     found_ends.append(int(starts[row] + run[-1]) + LENGTH)
-        return pd.concat([done, pd.DataFrame({"doc_id": found_ids, "start": found_starts, "end": found_ends}, dtype="int64")])
+        found = [np.append(a, np.array(b, np.int64)) for a, b in zip(done, (found_ids, found_starts, found_ends))]
+        return _by_part(found[0], parts, *found[1:])
 
-    spans = _segments(texts, repeated, buckets, _common_marks(texts, size)).groupBy("bucket").applyInPandas(compare, "doc_id long, start long, end long")
-    return spans.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+    segments = _segments(texts, repeated, buckets, _common_marks(texts, buckets))
+    return segments.groupBy("bucket").applyInPandas(compare, "part long, ids binary, column_0 binary, column_1 binary")
 
 
 def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -309,29 +343,41 @@ def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """Per document: doc_id, n_bytes, the byte ranges removed, and the bytes that stay."""
+    """Per document: doc_id, n_bytes, the byte ranges removed, and the bytes that stay.
 
-    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                rows = []
-                for doc_id, text, starts, ends in zip(*(c.to_pylist() for c in part.columns)):
-                    raw = (text or "").encode("utf-8")
-                    cuts = list(zip(*(x.tolist() for x in merged(np.array(starts), np.array(ends))))) if starts else []
-                    places = [0, *(x for cut in cuts for x in cut), len(raw)]
-                    kept = b"".join(raw[a:b] for a, b in zip(places[::2], places[1::2]))
-                    rows.append({"doc_id": doc_id, "n_bytes": len(raw), "removed": [{"start": a, "end": b} for a, b in cuts], "kept": kept})
-                yield pa.RecordBatch.from_pylist(rows, schema=schema)
+    A missing text counts as an empty one.  Rows without an id keep their whole text.
+    """
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = size // BUCKET_BYTES + 1
+    parts = _part_count(buckets)
+
+    def remove(texts: pa.Table, spans: pa.Table) -> pa.Table:
+        ids, starts, ends = (_column(spans, c) for c in ("ids", "column_0", "column_1"))
+        order = np.argsort(ids, kind="stable")
+        ids, starts, ends = ids[order], starts[order], ends[order]
+        tables = []
+        for batch in texts.select(["doc_id", "text"]).to_batches():
+            owners = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            ranges = zip(np.searchsorted(ids, owners), np.searchsorted(ids, owners, side="right"))
+            rows = []
+            for doc_id, text, (a, b) in zip(owners.tolist(), batch.column("text"), ranges):
+                raw = memoryview(text.as_buffer()) if text.is_valid else memoryview(b"")
+                cuts = list(zip(*(x.tolist() for x in merged(starts[a:b], ends[a:b])))) if a < b else []
+                places = [0, *(x for cut in cuts for x in cut), len(raw)]
+                kept = b"".join([raw[x:y] for x, y in zip(places[::2], places[1::2])])
+                rows.append({"doc_id": doc_id, "n_bytes": len(raw), "removed": [{"start": x, "end": y} for x, y in cuts], "kept": kept})
+            tables.append(pa.Table.from_pylist(rows, schema=schema))
+        return pa.concat_tables(tables) if tables else schema.empty_table()
 
     span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
     schema = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("removed", pa.list_(span)), ("kept", pa.binary())])
-    # read just as repeated_spans reads them, so that Spark moves the texts once
-    texts = docs.select("doc_id", "text").where("doc_id is not null")
-    joined = texts.join(repeated_spans(docs), "doc_id", "left").select("doc_id", "text", "starts", "ends")
-    no_places = F.lit(None).cast("array<bigint>")
-    joined = joined.unionAll(docs.where("doc_id is null").select("doc_id", "text", no_places, no_places))
-    return joined.mapInArrow(remove, "doc_id long, n_bytes long, removed array<struct<start: bigint, end: bigint>>, kept binary")
+    types = "doc_id long, n_bytes long, removed array<struct<start: bigint, end: bigint>>, kept binary"
+    # the texts are dealt just as repeated_spans deals them, so that Spark moves them once
+    spans = repeated_spans(docs, buckets, parts)
+    found = _in_parts(docs, parts).groupBy("part").cogroup(spans.groupBy("part")).applyInArrow(remove, types)
+    whole = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    none = F.array().cast("array<struct<start: bigint, end: bigint>>")
+    return found.unionAll(docs.where("doc_id is null").select(F.col("doc_id").cast("long"), F.octet_length(whole).cast("long"), none, whole))
 
 
 def repeated_passage_report(spark: SparkSession, root: str) -> DataFrame:

@@ -88,13 +88,21 @@ def test_common_marks_are_compared_by_window(spark, monkeypatch):
 def test_copies_send_their_text_once(spark):
     text = "a passage that stands in every document, word for word, and is longer than one window " * 3
     docs = spark.createDataFrame([(i, text) for i in range(4000)], "doc_id long, text string").coalesce(1)
-    repeated = repeated_passages._repeated_marks(docs, 1).groupBy("doc_id").agg(F.collect_list("keys").alias("keys"))
-    assert repeated.count() == 4000
-    segments = repeated_passages._segments(docs, repeated, 1, np.zeros(0, np.int64))
+    texts = repeated_passages._in_parts(docs, 1)
+    repeated = repeated_passages._repeated_marks(texts, 1, 1)
+    assert repeated.count() == 1
+    segments = repeated_passages._segments(texts, repeated, 1, np.zeros(0, np.int64))
     assert 0 < segments.agg(F.sum(F.octet_length("pieces"))).first()[0] < 100 * len(text)
     assert without_repeats(docs).where("octet_length(kept) > 0").select("doc_id").collect() == [(0,)]
 
 
+def test_nearest_smaller_places():
+    draw = np.random.default_rng(2)
+    for values in (draw.integers(0, 9, 200), np.arange(50), np.arange(50)[::-1], np.zeros(70, int), np.zeros(0, int)):
+        plain = [max((j for j in range(i) if values[j] < values[i]), default=-1) for i in range(len(values))]
+        assert repeated_passages._previous_smaller(values).tolist() == plain
+
+
 def test_components_of_a_chain_and_a_star(spark):
     chain = [(i, i + 1) for i in range(20)]
     star = [(100, 101 + i) for i in range(20)]
