@@ -34,7 +34,7 @@ from clickflow.llm.tables import documents
 
 LENGTH, STRETCH = 50, 20
 #: Text whose marks meet in one bucket, on average.
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 8 << 20
 SLICE_BYTES = 1 << 20
 #: A mark is common from so many documents on, as far as a sample of ``BUCKET_BYTES`` can tell.
 COMMON_DOCS, LEAST_SAMPLED = 1 << 14, 20
@@ -210,16 +210,18 @@ def earlier_suffixes(segments: list[bytes], ids: np.ndarray) -> list[np.ndarray]
     words = -(-LENGTH // 8)
     suffixes = np.zeros((len(begins), words * 8), np.uint8)
     suffixes[:, :LENGTH] = np.lib.stride_tricks.sliding_window_view(raw, LENGTH)[begins]
-    suffixes = suffixes.view(">u8").astype(np.uint64)
+    suffixes = suffixes.view(np.uint64).byteswap(inplace=True)  # numbers in the order of their bytes
     order = np.lexsort(suffixes.T[::-1])
-    suffixes, holder = suffixes[order], ids[owner[order]]
+    holder = ids[owner[order]]
     before = _previous_smaller(holder)
     after = len(order) - 1 - _previous_smaller(holder[::-1])[::-1]
-    matches = np.zeros(len(order), bool)
-    for near in (before, after):
-        there = np.flatnonzero((near >= 0) & (near < len(order)))
-        matches[there] |= (suffixes[there] == suffixes[near[there]]).all(axis=1)
-    known = np.sort(order[matches])
+    as_before, as_after = before >= 0, after < len(order)
+    after[~as_after] = 0
+    for word in suffixes.T:
+        ordered = word[order]
+        as_before &= ordered == ordered[before]
+        as_after &= ordered == ordered[after]
+    known = np.sort(order[as_before | as_after])
     return np.split(offset[known], np.searchsorted(owner[known], np.arange(1, len(segments))))
 
 
