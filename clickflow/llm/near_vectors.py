@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickflow.llm.components import components
-from clickflow.llm.flat_graph import BEAM, QUERY_BLOCK, FlatGraph
+from clickflow.llm.flat_graph import BEAM, DEGREE, QUERY_BLOCK, FlatGraph
 from clickflow.llm.neighbours import usable
 from clickflow.llm.tables import saved
 from clickflow.sources.tables import read_table
@@ -173,6 +173,8 @@ def _audited_width(graph: FlatGraph, queries: np.ndarray, own: np.ndarray, least
         if (_inside(graph, queries[some], own[some], least, width) & real).sum() >= LEAST_RECALL * real.sum():
             break
         width *= 2
+        if width * DEGREE >= len(graph.points):  # so wide a search meets most points, at a higher price than comparing all
+            return len(graph.points)
     return width
 
 
