@@ -22,7 +22,6 @@ from clickflow.operators.funnel import FUNNEL_COLUMNS, funnel, with_rates
 from clickflow.operators.sequences import DEFAULT_BUCKET_MINUTES, consecutive_pairs, running_position, time_bucket
 from clickflow.operators.segments import is_purchase
 
-END = "end"
 CONFIRMATION = "order_confirmation"
 
 
@@ -264,7 +263,7 @@ def _ordered_page_rows(events: DataFrame, tie: list[str] = ORDER_PREFIX) -> Data
 def page_moves(events: DataFrame, with_end: bool = False, bucket_minutes: int = DEFAULT_BUCKET_MINUTES) -> DataFrame:
     """Page-to-page moves (session_id, from_page, to_page) in event order.
 
-    With ``with_end``, each session's last row also moves to the ``end`` state.
+    With ``with_end``, each session's last row is a move too: ``leaves`` is true there, and to_page NULL.
     """
     paired = consecutive_pairs(
         _ordered_page_rows(events),
@@ -280,9 +279,9 @@ def page_moves(events: DataFrame, with_end: bool = False, bucket_minutes: int =
     if not with_end:
         return inner
     ends = paired.where(F.col("is_last")).select(
-        "session_id", F.col("page").alias("from_page"), F.lit(END).alias("to_page")
+        "session_id", F.col("page").alias("from_page"), F.lit(None).cast("string").alias("to_page"), F.lit(True).alias("leaves")
     )
-    return inner.unionByName(ends)
+    return inner.withColumn("leaves", F.lit(False)).unionByName(ends)
 
 
 def next_page_transitions(events: DataFrame) -> DataFrame:
@@ -302,13 +301,13 @@ _ABSORPTION_SCHEMA = StructType([StructField("page", StringType()), StructField(
 
 
 def _absorb(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Least non-negative solution of p = P p with p(confirmation) = 1, p(end) = 0."""
-    pages = sorted(set(pdf["from_page"]) | (set(pdf["to_page"]) - {END}))
+    """Least non-negative solution of p = P p with p(confirmation) = 1, and 0 after leaving."""
+    pages = sorted(set(pdf["from_page"]) | set(pdf["to_page"][~pdf["leaves"]]))
     idx = {p: i for i, p in enumerate(pages)}
     n = len(pages)
     counts = np.zeros((n, n + 1))
-    for f, t, c in zip(pdf["from_page"], pdf["to_page"], pdf["moves"]):
-        counts[idx[f], n if t == END else idx[t]] += c
+    for f, t, leaves, c in zip(pdf["from_page"], pdf["to_page"], pdf["leaves"], pdf["moves"]):
+        counts[idx[f], n if leaves else idx[t]] += c
     totals = counts.sum(axis=1, keepdims=True)
     prob = np.divide(counts, totals, out=np.zeros_like(counts), where=totals > 0)[:, :n]
     target = idx.get(CONFIRMATION)
@@ -341,7 +340,7 @@ def page_absorption_probability(events: DataFrame) -> DataFrame:
     linear system in a single grouped pandas task.
     """
     moves = page_moves(events, with_end=True)
-    counts = moves.groupBy("from_page", "to_page").agg(F.count(F.lit(1)).cast("double").alias("moves"))
+    counts = moves.groupBy("from_page", "to_page", "leaves").agg(F.count(F.lit(1)).cast("double").alias("moves"))
     return counts.groupBy(F.lit(0).alias("_all")).applyInPandas(
         lambda pdf: _absorb(pdf), _ABSORPTION_SCHEMA
     )

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from clickflow.model import EVENT_SCHEMA
 from clickflow.operators.sequences import consecutive_pairs, running_position
 from clickflow.operators.sessions import gap_sessions
 
@@ -64,3 +65,13 @@ def test_gap_visits_match_a_sorted_scan(spark, rows):
     assert sorted(zip(got["user_id"], got["visit_index"], got["events"])) == sorted(
         zip(want["user_id"], want["visit"], want["events"])
     )
+
+
+def test_a_page_may_be_named_like_an_exit(spark):
+    from clickflow.operators.sessions import page_absorption_probability
+
+    pages = ["homepage", "end", "order_confirmation"]
+    times = [datetime(2024, 1, 1, hour) for hour in range(3)]
+    rows = [(p, "s", 1, t, p, "page_view", None, None, None, t) for p, t in zip(pages, times)]
+    found = page_absorption_probability(spark.createDataFrame(rows, EVENT_SCHEMA)).collect()
+    assert {r.page: r.probability for r in found} == {p: 1.0 for p in pages}
