@@ -8,8 +8,9 @@ trees at once until they hold enough candidates.  These are ranked by their exac
 The vectors are dealt into shards with a forest each, the queries into blocks; every block visits
 every shard, and the best of all shards are merged.  Equal vectors of a shard stand in its forest
 once, so a vector repeated a million times neither crowds out others nor slows its shard.
-``WANTED`` is high because embeddings without much structure have no good short cuts: on such
-vectors it gives a recall of about 0.95.
+``WANTED`` is high because embeddings without much structure have no good short cuts: on random
+vectors of 64 dimensions, the hardest case, a query then meets about two fifths of a shard and
+finds 0.94 of its true neighbours.  Vectors that stand in groups need far fewer trees.
 """
 
 from __future__ import annotations
@@ -23,11 +24,11 @@ from pyspark.sql import functions as F
 
 from clickflow.sources.tables import read_table
 
-TREES, BITS = 32, 32
+TREES, BITS = 128, 32
 #: Candidates gathered per query over all trees, repeats included, as a share of the shard's vectors.
-WANTED = 0.8
-#: Small shards are searched whole.
-LEAST_WANTED = 20_000
+WANTED = 0.5
+#: Queries that descend together; their ranges in all trees are held at once.
+DESCENDING = 256
 SHARD_ROWS = 8192
 BLOCK_QUERIES = 4096
 
@@ -48,6 +49,10 @@ class PrefixForest:
 
     def candidates(self, queries: np.ndarray, wanted: int) -> Iterator[np.ndarray]:
         """For each query the distinct rows under the longest prefix that gives ``wanted`` in all trees together."""
+        for start in range(0, len(queries), DESCENDING):
+            yield from self._descend(queries[start : start + DESCENDING], wanted)
+
+    def _descend(self, queries: np.ndarray, wanted: int) -> Iterator[np.ndarray]:
         dropped = np.arange(BITS + 1, dtype=np.uint64)
         low, high = [], []
         for planes, strings in zip(self._planes, self._sorted):
@@ -56,8 +61,12 @@ class PrefixForest:
             high.append(np.searchsorted(strings, first + (np.uint64(1) << dropped)))
         enough = sum(h - l for l, h in zip(low, high)) >= wanted
         level = np.where(enough.any(axis=1), enough.argmax(axis=1), BITS)
+        met = np.zeros(len(self._order[0]), dtype=bool)
         for q, at in enumerate(level):
-            yield np.unique(np.concatenate([o[l[q, at] : h[q, at]] for o, l, h in zip(self._order, low, high)]))
+            met[:] = False
+            for order, l, h in zip(self._order, low, high):
+                met[order[l[q, at] : h[q, at]]] = True
+            yield np.flatnonzero(met)
 
 
 def usable(vector: Column) -> Column:
@@ -79,8 +88,9 @@ def _search(k: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
             starts = np.append(0, ends[:-1])
             norms = np.sqrt((distinct**2).sum(axis=1))
             queries = np.stack(asked.embedding.to_numpy()).astype(float)
-            forest = PrefixForest(distinct)
-            for query, query_id, near in zip(queries, asked.vec_id, forest.candidates(queries, max(LEAST_WANTED, int(WANTED * len(distinct))))):
+            # k + 1 rows a tree always hold k distinct vectors besides the query's own
+            wanted = max((k + 1) * TREES, int(WANTED * len(distinct)))
+            for query, query_id, near in zip(queries, asked.vec_id, PrefixForest(distinct).candidates(queries, wanted)):
                 rough = distinct[near] @ query / norms[near]
                 if len(near) > k + 1:
                     cut = np.partition(rough, -k - 1)[-k - 1]

@@ -135,3 +135,23 @@ def test_nearest_vectors_and_unusable_ones(spark):
         cosine[query] = -2
         assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == query] == np.lexsort((np.arange(600), -cosine))[:5].tolist()
     assert {r.query_id for r in found} == set(range(0, 600, 50))
+
+
+def test_prefix_forest_finds_most_neighbours_without_meeting_most_vectors():
+    draw = np.random.default_rng(11)
+    vectors = draw.normal(size=(4000, 64))  # no structure: the hardest case
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosine = unit[:100] @ unit.T
+    cosine[np.arange(100), np.arange(100)] = -2
+    nearest = np.argsort(-cosine, axis=1)[:, :5]
+    met = list(neighbours.PrefixForest(vectors).candidates(vectors[:100], int(neighbours.WANTED * len(vectors))))
+    assert np.mean([np.isin(near, rows).mean() for near, rows in zip(nearest, met)]) >= 0.9
+    assert np.mean([len(rows) for rows in met]) <= 0.5 * len(vectors)
+
+
+def test_a_table_smaller_than_the_wanted_neighbours_is_returned_whole(spark):
+    rows = [(0, [1.0, 0.0]), (1, [1.0, 1.0]), (2, [-1.0, 0.0]), (3, [1.0, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = neighbours.nearest(table, F.col("vec_id") == 0).orderBy("rank")
+    assert [r.vec_id for r in found.collect()] == [3, 1, 2]
+    assert neighbours.nearest(table.limit(0), F.col("vec_id") == 0).collect() == []
