@@ -118,13 +118,13 @@ def cart_items(events: DataFrame) -> DataFrame:
 def converting_orders(events: DataFrame) -> DataFrame:
     """Converting purchases with a products array, one copy per event_id.
 
-    The kept copy is the earliest ingested_at, then the smallest metadata text.
+    The kept copy is the earliest ingested_at, then the smallest metadata text, then the smallest user_id.
     """
     rows = decoded(events.where(is_purchase())).where(F.col("m")["products"].isNotNull())
     return _first_copy(
         rows,
         ["event_id"],
-        [F.col("metadata")],
+        [F.col("metadata"), F.col("user_id").isNull(), F.col("user_id")],
         ["session_id", "user_id", "event_time", "m"],
     )
 
@@ -255,13 +255,15 @@ def order_id_reuse(events: DataFrame) -> DataFrame:
 def order_revenue_rows(events: DataFrame, key: list[str] | None = None) -> DataFrame:
     """Converting purchases with a numeric order_total, one copy per ``key``.
 
-    The kept copy is the earliest ingested_at, then the smallest order_total, then the earliest event_time.
+    The kept copy is the earliest ingested_at, then the smallest order_total, the earliest event_time and
+    the smallest user_id.
     """
     key = key or ["event_id"]
     d = decoded(events.where(is_purchase()))
     rows = d.where(F.col("m")["order_total"].isNotNull()).withColumn("order_total", F.col("m")["order_total"])
     keep = [c for c in ["user_id", "session_id", "event_time", "order_total"] if c not in key]
-    return _first_copy(rows, key, [F.col("order_total"), F.col("event_time")], keep)
+    tie = [F.col("order_total"), F.col("event_time"), F.col("user_id").isNull(), F.col("user_id")]
+    return _first_copy(rows, key, tie, keep)
 
 
 def revenue_actual(events: DataFrame) -> DataFrame:
@@ -312,14 +314,18 @@ def refunds_without_order(events: DataFrame, refunds: DataFrame) -> DataFrame:
     return refunds.distinct().join(orders, "event_id", "left_anti").select("refund_id")
 
 
-def net_revenue(events: DataFrame, refunds: DataFrame) -> DataFrame:
-    """Per order date: orders, refunded orders, and revenue before and after refunds, whenever they were paid.
+def orders_with_refunds(events: DataFrame, refunds: DataFrame) -> DataFrame:
+    """The rows of ``order_revenue_rows`` with ``cents``, all that was paid back for the order; NULL without a refund.
 
     Refunds are summed per order before the join, so several refunds never multiply an order.
     """
     paid_back = refunds.distinct().groupBy("event_id").agg(F.coalesce(F.sum("amount_cents"), F.lit(0)).alias("cents"))
-    orders = order_revenue_rows(events).join(paid_back, "event_id", "left")
-    daily = orders.groupBy(F.to_date("event_time").alias("order_date")).agg(
+    return order_revenue_rows(events).join(paid_back, "event_id", "left")
+
+
+def net_revenue(events: DataFrame, refunds: DataFrame) -> DataFrame:
+    """Per order date: orders, refunded orders, and revenue before and after refunds, whenever they were paid."""
+    daily = orders_with_refunds(events, refunds).groupBy(F.to_date("event_time").alias("order_date")).agg(
         F.count("*").alias("orders"),
         F.count("cents").alias("refunded_orders"),
         _zero_money(F.sum("order_total")).alias("gross_revenue"),

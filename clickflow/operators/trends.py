@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.text import safe_rate, seconds_between
 from clickflow.model import FunnelSpec
+from clickflow.operators.orders import orders_with_refunds
 from clickflow.operators.segments import is_purchase
 
 # log2 of the register count of the HLL sketches: 2^16 registers give a
@@ -89,6 +90,35 @@ def weekly_cohort_retention(events: DataFrame) -> DataFrame:
     )
 
 
+def cohort_lifetime_value(events: DataFrame, refunds: DataFrame) -> DataFrame:
+    """What each weekly shopper cohort has brought in per shopper, net of refunds, by weeks since its first visit.
+
+    Has the rows of ``weekly_cohort_retention``.  A refund corrects the week of its order, whenever it was
+    paid, and shoppers who never bought count in the value per shopper.
+    """
+    shoppers = events.where(F.col("user_id").isNotNull())
+    cohorts = shoppers.groupBy("user_id").agg(_monday(F.min("event_time")).alias("cohort_week"))
+    offset = (F.datediff(_monday("event_time"), "cohort_week") / 7).cast("int")
+    paid_back = F.coalesce(F.sum("cents"), F.lit(0)).cast("decimal(20,0)") / 100
+    earned = (
+        orders_with_refunds(events, refunds)
+        .join(cohorts, "user_id")
+        .groupBy("cohort_week", offset.alias("week_offset"))
+        .agg(F.count("*").alias("orders"), (F.sum("order_total") - paid_back).cast("decimal(18,2)").alias("net"))
+    )
+    weeks = weekly_cohort_retention(events).join(earned, ["cohort_week", "week_offset"], "left")
+    so_far = Window.partitionBy("cohort_week").orderBy("week_offset")
+    net = F.coalesce("net", F.lit(0)).cast("decimal(18,2)")
+    return weeks.select(
+        "cohort_week",
+        "week_offset",
+        "cohort_size",
+        F.coalesce("orders", F.lit(0)).cast("long").alias("orders"),
+        net.alias("net_revenue"),
+        F.sum(net).over(so_far).cast("decimal(18,2)").alias("cumulative_revenue"),
+    ).withColumn("value_per_shopper", F.col("cumulative_revenue").cast("double") / F.col("cohort_size"))
+
+
 def _estimate(c, lg_k: int):
     return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k))
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickflow.model import funnel_spec
 from clickflow.operators import orders as od
 from clickflow.operators import quality as qa
+from clickflow.operators import trends as tr
 from clickflow.sources import storage, tables
 
 
@@ -68,6 +69,11 @@ def net_revenue_report(spark: SparkSession, root: str) -> DataFrame:
     return od.net_revenue(events, refunds)
 
 
+def cohort_lifetime_value_report(spark: SparkSession, root: str) -> DataFrame:
+    """What each weekly shopper cohort has brought in per shopper, net of refunds."""
+    return tr.cohort_lifetime_value(_events(spark, root), tables.refunds(spark, root))
+
+
 def user_rollup_report(spark: SparkSession, root: str) -> DataFrame:
     return od.user_rollup(_events(spark, root))
 
@@ -218,7 +224,7 @@ WITH {_DECODED},
 r AS (
   SELECT * FROM (
     SELECT *, m.order_total AS order_total,
-      row_number() OVER (PARTITION BY event_id ORDER BY ingested_at, m.order_total) AS rn
+      row_number() OVER (PARTITION BY event_id ORDER BY ingested_at, m.order_total, event_time, user_id NULLS LAST) AS rn
     FROM dm WHERE page = 'payment_page' AND action = 'purchase' AND m.order_total IS NOT NULL)
   WHERE rn = 1)
 """
@@ -254,6 +260,24 @@ SELECT order_date, orders::BIGINT AS orders, refunded_orders::BIGINT AS refunded
 FROM d
 """
 
+COHORT_LIFETIME_VALUE_SQL = _REVENUE_ORDERS + """,
+b AS (SELECT event_id, sum(amount_cents) AS cents FROM (SELECT DISTINCT * FROM refunds) GROUP BY 1),
+a AS (SELECT DISTINCT user_id, CAST(date_trunc('week', event_time) AS DATE) AS week FROM click_events WHERE user_id IS NOT NULL),
+c AS (SELECT user_id, min(week) AS cohort_week FROM a GROUP BY 1),
+z AS (SELECT cohort_week, count(*) AS cohort_size FROM c GROUP BY 1),
+w AS (SELECT DISTINCT cohort_week, week FROM a JOIN c USING (user_id)),
+v AS (
+  SELECT cohort_week, CAST(date_trunc('week', event_time) AS DATE) AS week, count(*) AS orders,
+    sum(order_total) - coalesce(sum(cents), 0)::DECIMAL(18,2) / 100 AS net
+  FROM r JOIN c USING (user_id) LEFT JOIN b USING (event_id) GROUP BY 1, 2),
+n AS (
+  SELECT cohort_week, CAST(datediff('day', cohort_week, week) / 7 AS INT) AS week_offset, cohort_size,
+    coalesce(orders, 0)::BIGINT AS orders, CAST(coalesce(net, 0) AS DECIMAL(18,2)) AS net_revenue
+  FROM w JOIN z USING (cohort_week) LEFT JOIN v USING (cohort_week, week))
+SELECT * EXCLUDE s, CAST(s AS DECIMAL(18,2)) AS cumulative_revenue, s::DOUBLE / cohort_size AS value_per_shopper
+FROM (SELECT *, sum(net_revenue) OVER (PARTITION BY cohort_week ORDER BY week_offset) AS s FROM n)
+"""
+
 USER_ROLLUP_SQL = f"""
 WITH {_DECODED},
 r AS (

@@ -65,6 +65,11 @@ def _strip_cr(c: Column) -> Column:
     return F.regexp_replace(c, "\r$", "")
 
 
+def is_filled(line: Column | str) -> Column:
+    """False for blank lines, which hold no event."""
+    return F.trim(_strip_cr(F.col(line) if isinstance(line, str) else line)) != ""
+
+
 def file_lines(files: DataFrame) -> DataFrame:
     """Whole files ``(file_name, landed_at, value)`` as numbered lines with their header.
 
@@ -104,7 +109,7 @@ def parse_with_header(lines: DataFrame) -> DataFrame:
     clean = lines.where(F.col("line_no") > 1).select(
         *LINE_COLUMNS, _strip_cr(F.col("line")).alias("_text"), "_header"
     )
-    data = clean.where(F.trim(F.col("_text")) != "")
+    data = clean.where(is_filled("_text"))
     split = F.struct(
         F.when(F.col("_header").isNotNull(), _split(_strip_cr(F.col("_header")))).alias("_h"),
         _split(F.col("_text")).alias("_r"),
@@ -128,9 +133,8 @@ def parse_with_header(lines: DataFrame) -> DataFrame:
         *[field(n).alias(f"_{n}") for n in CSV_FIELDS],
     )
     ts_ok = F.col("_timestamp").rlike(TIMESTAMP_PATTERN) & F.col("_timestamp").try_cast(TimestampNTZType()).isNotNull()
-    user_ok = F.col("_user_id").isNull() | (
-        F.col("_user_id").rlike(INTEGER_PATTERN) & F.col("_user_id").try_cast("bigint").isNotNull()
-    )
+    user_id = F.when(F.col("_user_id").rlike(INTEGER_PATTERN), F.col("_user_id").try_cast("bigint"))
+    user_ok = F.col("_user_id").isNull() | user_id.isNotNull()
     meta_ok = F.col("_metadata").isNull() | is_json_object("_metadata")
     problem = (
         F.when(~F.col("_whole") | F.col("_h").isNull(), F.lit("fields"))
@@ -145,7 +149,7 @@ def parse_with_header(lines: DataFrame) -> DataFrame:
         problem.alias("problem"),
         F.col("_event_id").alias("event_id"),
         F.col("_session_id").alias("session_id"),
-        F.col("_user_id").try_cast("bigint").alias("user_id"),
+        user_id.alias("user_id"),
         F.col("_timestamp").try_cast(TimestampNTZType()).alias("event_time"),
         F.col("_page").alias("page"),
         F.col("_action").alias("action"),

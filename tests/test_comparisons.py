@@ -10,6 +10,7 @@ from clickflow.model import EVENT_SCHEMA, PURCHASE_JOURNEY
 from clickflow.operators.comparisons import conversion_change_drivers, experiment_readout
 from clickflow.operators.orders import net_revenue, refunds_without_order, revenue_actual
 from clickflow.operators.published import dashboard_insights, dashboard_tables, segment_display
+from clickflow.operators.trends import cohort_lifetime_value
 
 
 def _visit(n, session, day, source, buys=False, user=1, total=None):
@@ -66,6 +67,27 @@ def test_refunds_never_multiply_an_order(spark):
     assert sorted(r.refund_id for r in refunds_without_order(events, refunds).collect()) == [4, 5]
 
 
+def test_cohort_value_counts_everyone_and_corrects_the_week_of_the_order(spark):
+    rows = [
+        _visit(0, "s1", 1, "a", True, 1, 10),  # 1 January 2024 is a Monday
+        _visit(1, "s2", 8, "a", True, 1, 4),
+        _visit(2, "s3", 2, "a", user=2),
+        _visit(3, "s4", 16, "a", user=2),
+        _visit(4, "s5", 9, "a", True, 3, 7),
+        _visit(5, "s6", 9, "a", True, None, 100),
+    ]
+    events = spark.createDataFrame(rows * 2, EVENT_SCHEMA)
+    paid = [(1, "e0", datetime(2024, 1, 20), 1250), (2, "e1", datetime(2024, 1, 20), None)]
+    refunds = spark.createDataFrame(paid * 2, "refund_id long, event_id string, refunded_at timestamp_ntz, amount_cents long")
+    found = {(r.cohort_week.day, r.week_offset): [*map(str, r[2:6]), r.value_per_shopper] for r in cohort_lifetime_value(events, refunds).collect()}
+    assert found == {
+        (1, 0): ["2", "1", "-2.50", "-2.50", -1.25],
+        (1, 1): ["2", "1", "4.00", "1.50", 0.75],
+        (1, 2): ["2", "0", "0.00", "1.50", 0.75],
+        (8, 0): ["1", "1", "7.00", "7.00", 7.0],
+    }
+
+
 def test_dashboard_shows_the_latest_complete_run(spark):
     labels = [s.label for s in PURCHASE_JOURNEY.stages]
     funnel, bottlenecks, segments = [], [], []
