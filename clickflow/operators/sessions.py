@@ -391,19 +391,22 @@ def ordered_funnel(events: DataFrame, spec: FunnelSpec) -> DataFrame:
 
 
 PATH_SEPARATOR = " > "
+#: Pages of a path that are written and compared as one text.
+PIECE_PAGES = 1000
 
 
-def top_session_paths(events: DataFrame, k: int = 20, bucket_minutes: int = DEFAULT_BUCKET_MINUTES) -> DataFrame:
-    """The ``k`` most common collapsed page paths, with their converting sessions.
+def top_session_paths(
+    events: DataFrame, k: int = 20, bucket_minutes: int = DEFAULT_BUCKET_MINUTES, piece_pages: int = PIECE_PAGES
+) -> DataFrame:
+    """The ``k`` most common collapsed page paths, compared exactly, with their converting sessions.
 
     Consecutive equal pages are collapsed by comparing each event with its
     predecessor, and each remaining page gets its position in the session
     (both split by time bucket, so a huge session spreads over many tasks).
-    Sessions are grouped by a fingerprint of their (position, page) pairs
-    -- two 64-bit hash sums and the length, summed by a partial aggregate --
-    so no session's path is ever gathered just to be compared.  Only the
-    candidate groups (the top ``k`` by sessions and any tied with the k-th)
-    have their path spelled out, from one representative session each.
+    A path is then written in pieces of ``piece_pages`` pages.  Nearly all paths are
+    one piece and are counted as text.  Of a longer path, each piece is named after the
+    first session and place that hold the same text, and the names are compared instead.
+    Long paths are spelled out only if they can be among the top ``k``.
     """
     rows = _ordered_page_rows(events, tie=["page"])
     paired = consecutive_pairs(rows, "session_id", ["event_time", "event_id"], ["page", "event_id"], bucket_minutes)
@@ -411,43 +414,54 @@ def top_session_paths(events: DataFrame, k: int = 20, bucket_minutes: int = DEFA
         "session_id", "event_time", "event_id", "page"
     )
     placed = running_position(heads, "session_id", ["event_time", "event_id"], bucket_minutes)
-    h1 = F.xxhash64(F.col("position"), F.col("page")).cast("decimal(38,0)")
-    h2 = F.xxhash64(F.col("page"), F.col("position"), F.lit("path")).cast("decimal(38,0)")
-    per_session = placed.groupBy("session_id").agg(
-        F.count(F.lit(1)).alias("_len"), F.sum(h1).alias("_fp1"), F.sum(h2).alias("_fp2")
+    pieces = (
+        placed.groupBy("session_id", F.floor((F.col("position") - 1) / piece_pages).alias("piece"))
+        .agg(_joined("position", "page").alias("text"))
+        .withColumn("last_piece", F.max("piece").over(Window.partitionBy("session_id")))
     )
     converted = (
         events.where(F.col("session_id").isNotNull())
         .groupBy("session_id")
         .agg(F.bool_or(is_purchase()).alias("_c"))
     )
+    counts = [
+        F.count(F.lit(1)).cast("long").alias("sessions"),
+        F.count_if("_c").cast("long").alias("converting_sessions"),
+    ]
+    ranked = [F.desc("sessions"), F.asc("path")]
+    short = pieces.where(F.col("last_piece") == 0).join(converted, "session_id")
+    short = short.groupBy(F.col("text").alias("path")).agg(*counts).orderBy(*ranked).limit(k)
+    enough = short.agg(F.when(F.count("*") == k, F.min("sessions")).otherwise(0)).scalar()
+
+    long = pieces.where(F.col("last_piece") > 0)
+    same_text = Window.partitionBy("text")
+    named = long.withColumn("name", F.min(F.struct("session_id", "piece")).over(same_text)).groupBy("session_id").agg(
+        F.array_sort(F.collect_list(F.struct("piece", "name"))).alias("names"),
+        F.concat(F.min_by("text", "piece"), F.lit(PATH_SEPARATOR)).alias("start"),
+    )
     groups = (
-        per_session.join(converted, "session_id")
-        .groupBy("_len", "_fp1", "_fp2")
-        .agg(
-            F.count(F.lit(1)).cast("long").alias("sessions"),
-            F.count_if("_c").cast("long").alias("converting_sessions"),
-            F.min("session_id").alias("_rep"),
-        )
+        named.join(converted, "session_id")
+        .groupBy("names")
+        .agg(*counts, F.min("start").alias("start"), F.min("session_id").alias("session_id"))
     )
-    kth = groups.orderBy(F.desc("sessions")).limit(k).agg(F.min("sessions")).scalar()
-    candidates = groups.where(F.col("sessions") >= kth)
+    # paths tied in sessions are ordered by their text, so those that start later than k others are out
+    earliest = F.rank().over(Window.orderBy(F.desc("sessions"), "start"))
+    chosen = groups.where(F.col("sessions") >= enough).drop("names").withColumn("_place", earliest).where(F.col("_place") <= k)
     spelled = (
-        placed.join(candidates.select(F.col("_rep").alias("session_id")), "session_id", "left_semi")
-        .groupBy("session_id")
-        .agg(
-            F.array_join(
-                F.transform(F.array_sort(F.collect_list(F.struct("position", "page"))), lambda x: x["page"]),
-                PATH_SEPARATOR,
-            ).alias("path")
-        )
+        long.join(chosen, "session_id")
+        .groupBy("session_id", "sessions", "converting_sessions")
+        .agg(_joined("piece", "text").alias("path"))
+        .drop("session_id")
     )
-    named = candidates.join(spelled, candidates["_rep"] == spelled["session_id"]).select(
-        "path", "sessions", "converting_sessions"
-    )
-    top = named.orderBy(F.desc("sessions"), F.asc("path")).limit(k)
-    w = Window.orderBy(F.desc("sessions"), F.asc("path"))
-    return top.select(F.row_number().over(w).cast("int").alias("rank"), "path", "sessions", "converting_sessions")
+    top = short.unionByName(spelled).orderBy(*ranked).limit(k)
+    place = F.row_number().over(Window.orderBy(*ranked)).cast("int")
+    return top.select(place.alias("rank"), "path", "sessions", "converting_sessions")
+
+
+def _joined(place: str, text: str) -> Column:
+    """The texts of a group in the order of ``place``, as one path."""
+    ordered = F.array_sort(F.collect_list(F.struct(place, text)))
+    return F.array_join(F.transform(ordered, lambda x: x[text]), PATH_SEPARATOR)
 
 
 def stage_dwell_times(events: DataFrame, spec: FunnelSpec, accuracy: int = 10_000) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from datetime import datetime, timedelta
 
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 
 from clickflow.model import EVENT_SCHEMA
 from clickflow.operators.sequences import consecutive_pairs, running_position
-from clickflow.operators.sessions import gap_sessions
+from clickflow.operators.sessions import gap_sessions, top_session_paths
+from clickflow.sources import tables
 
 
 @pytest.fixture(scope="module")
@@ -75,3 +77,11 @@ def test_a_page_may_be_named_like_an_exit(spark):
     rows = [(p, "s", 1, t, p, "page_view", None, None, None, t) for p, t in zip(pages, times)]
     found = page_absorption_probability(spark.createDataFrame(rows, EVENT_SCHEMA)).collect()
     assert {r.page: r.probability for r in found} == {p: 1.0 for p in pages}
+
+
+@pytest.mark.parametrize("k", [3, 20, 10_000])
+def test_paths_compared_piece_by_piece_equal_paths_compared_whole(spark, data_dir, k):
+    events = tables.click_events(spark, os.path.join(data_dir, "odd"))
+    whole = [tuple(r) for r in top_session_paths(events, k).collect()]
+    assert sorted(tuple(r) for r in top_session_paths(events, k, piece_pages=2).collect()) == sorted(whole)
+    assert len(whole) == k or k == 10_000
