@@ -15,8 +15,8 @@ UNNAMED = "user_id IS NULL AND session_id IS NOT NULL"
 
 def requested_sessions(traces: DataFrame, requests: DataFrame) -> DataFrame:
     """The sessions in which requested shoppers were seen, each with its shoppers."""
-    own = traces.where(F.col("session_id").isNotNull()).join(requests, "user_id", "left_semi")
-    return own.select("session_id", "user_id").distinct()
+    seen = traces.where(F.col("session_id").isNotNull()).select("session_id", "user_id").distinct()
+    return seen.join(requests, "user_id", "left_semi").select("session_id", "user_id")
 
 
 def without_requested(rows: DataFrame, requests: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -43,11 +43,11 @@ def erased_per_request(
 ) -> DataFrame:
     """Per requested shopper: stored events, landed lines and refunds that go; what fits several requests counts for each.
 
-    ``traces`` are the rows of both tables, with ``is_landed``.  Rows without a shopper are counted per session
-    before they meet the session's shoppers.
+    ``traces`` are the rows of both tables, with ``is_landed``.  They are counted per shopper, or per session where
+    the shopper is missing, before they meet the requests.
     """
     counts = [F.count_if(~F.col("is_landed")).alias("stored_events"), F.count_if("is_landed").alias("landed_lines")]
-    own = traces.join(requests, "user_id", "left_semi").groupBy("user_id").agg(*counts)
+    own = traces.groupBy("user_id").agg(*counts).join(requests, "user_id", "left_semi")
     unnamed = traces.where(UNNAMED).groupBy("session_id").agg(*counts).join(sessions, "session_id").drop("session_id")
     rows = own.unionByName(unnamed).groupBy("user_id").agg(*[F.sum(c).alias(c) for c in ("stored_events", "landed_lines")])
     paid = refunds.select("refund_id", "event_id").distinct().join(owners, "event_id")
