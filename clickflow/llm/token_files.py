@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -124,8 +124,12 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     ordered.mapInArrow(bundles, BUNDLE).write.option("compression", "zstd").parquet(path)
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per document of a token file set: doc_id, start (ids of all documents before it), ids."""
+def read_token_files(spark: SparkSession, path: str, digest: Callable[[np.ndarray], int] | None = None) -> DataFrame:
+    """One row per document of a token file set: doc_id, start (ids of all documents before it), ids.
+
+    With ``digest``, n_tokens and digest (of the document's ids) stand in place of the ids, which
+    then never leave the Python process that unpacks them.
+    """
     bundles = spark.read.schema(BUNDLE).parquet(path)
     sizes = F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b)
     shards = bundles.groupBy("shard").agg(F.max(F.col("start_in_shard") + sizes).alias("size"))
@@ -140,19 +144,18 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 start, doc_ids, lengths, block_at, blocks = (batch.column(i)[row].as_py() for i in range(5))
                 ids = np.concatenate([unpack_block(blocks, at) for at in block_at])
                 ends = np.append(0, np.cumsum(lengths))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(doc_ids, pa.int64()),
-                        pa.array(start + ends[:-1], pa.int64()),
-                        pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.astype(np.int32))),
-                    ],
-                    names=["doc_id", "start", "ids"],
-                )
+                columns = {"doc_id": pa.array(doc_ids, pa.int64()), "start": pa.array(start + ends[:-1], pa.int64())}
+                if digest:
+                    columns["n_tokens"] = pa.array(lengths, pa.int64())
+                    columns["digest"] = pa.array([digest(ids[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.int64())
+                else:
+                    columns["ids"] = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.astype(np.int32)))
+                yield pa.RecordBatch.from_pydict(columns)
 
     placed = bundles.join(shards, "shard").select(
         (F.col("shard_start") + F.col("start_in_shard")).alias("start"), "doc_ids", "lengths", "block_at", "blocks"
     )
-    return placed.mapInArrow(unpack, "doc_id long, start long, ids array<int>")
+    return placed.mapInArrow(unpack, "doc_id long, start long, " + ("n_tokens long, digest long" if digest else "ids array<int>"))
 
 
 def token_file_report(spark: SparkSession, root: str, tokenizer_file: str | None = None) -> DataFrame:
@@ -161,11 +164,7 @@ def token_file_report(spark: SparkSession, root: str, tokenizer_file: str | None
     path = work_dir(spark, "token-files")
     write_token_files(documents(spark, root), path, tokenizer_file)
 
-    @F.arrow_udf("long")
-    def checksum(lists: pa.Array) -> pa.Array:
-        bounds, ids = lists.offsets.to_numpy(), lists.values.to_numpy().astype("<u4")
-        return pa.array([zlib.crc32(ids[a:b]) for a, b in zip(bounds[:-1], bounds[1:])], pa.int64())
+    def checksum(ids: np.ndarray) -> int:
+        return zlib.crc32(ids.astype("<u4"))
 
-    return read_token_files(spark, path).select(
-        "doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), checksum("ids").alias("ids_crc32")
-    )
+    return read_token_files(spark, path, checksum).withColumnRenamed("digest", "ids_crc32")

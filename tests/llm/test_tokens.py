@@ -37,6 +37,19 @@ def test_token_files_return_the_ids_in_document_order(spark, tmp_path):
         start += len(ids)
 
 
+def test_token_files_are_summed_up_where_they_are_unpacked(spark, tmp_path):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)
+    token_files.write_token_files(invented_documents(spark), str(tmp_path / "tokens"), file)
+    summed = token_files.read_token_files(spark, str(tmp_path / "tokens"), lambda ids: int(ids.sum()))
+    whole = token_files.read_token_files(spark, str(tmp_path / "tokens")).collect()
+    assert sorted(map(tuple, summed.collect())) == sorted((r.doc_id, r.start, len(r.ids), sum(r.ids)) for r in whole)
+
+
+def test_token_file_report_needs_one_python_process_a_task(spark, data_dir):
+    plan = token_files.token_file_report(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and "EvalPython" not in plan
+
+
 def test_blocks_round_trip_with_exceptions():
     draw = np.random.default_rng(1)
     for ids in (np.array([7]), np.full(4096, 9), draw.integers(0, 50_000, 4096), np.append(draw.integers(0, 9, 4000), 1 << 31)):
